@@ -37,3 +37,8 @@ def percent(part: Column, whole: Column) -> Column:
     ratio = F.try_divide(part.cast("decimal(20,0)") * F.lit(Decimal(100)),
                          whole.cast("decimal(20,0)"))
     return F.coalesce(F.round(ratio, 2), F.lit(Decimal("0.00"))).cast("decimal(5,2)")
+
+
+def or_zero(c: Column) -> Column:
+    """An amount that may be null shown as 0.00, cast to decimal(18,2)."""
+    return money(F.coalesce(c, F.lit(Decimal("0.00"))))
