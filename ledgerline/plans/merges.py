@@ -50,3 +50,17 @@ def upsert_transactions_merge(spark: SparkSession, tables_dir: str) -> DataFrame
     """Merge all card transactions into a stored transactions table; the stored table read back."""
     store = VersionedTable(spark, work_dir(spark, "transactions_store"))
     return merge_transactions(store, tables.card_txns(spark, tables_dir))
+
+
+def first_arrivals(raw_txns: DataFrame) -> DataFrame:
+    """One row per TRANSACTION_ID: the earliest RECEIVED_AT, ties by the other columns ascending."""
+    order = [F.col("RECEIVED_AT")] + [F.col(c) for c in (
+        "CREDIT_CARD_NO", "CUST_SSN", "BRANCH_CODE", "TRANSACTION_TYPE", "TRANSACTION_VALUE",
+        "YEAR", "MONTH", "DAY")]
+    cols = raw_txns.columns
+    return merge.merge_by_key(None, raw_txns, ["TRANSACTION_ID"], order, cols)
+
+
+def dedupe_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resent transactions removed: each TRANSACTION_ID once, as it first arrived."""
+    return first_arrivals(tables.card_txns(spark, tables_dir))
