@@ -64,21 +64,34 @@ def audit_edits(edits: DataFrame, customers: DataFrame) -> DataFrame:
                          outcome.alias("OUTCOME"))
 
 
-def winning_edits(edits: DataFrame) -> DataFrame:
-    """Per SSN: a map from column name to the value of its highest-SEQ valid edit."""
+def valid_edits(edits: DataFrame) -> DataFrame:
+    """Edits whose field names a customer column and whose value converts, with COLUMN_NAME."""
     e = edits.withColumn("COLUMN_NAME", matched_column(F.col("FIELD")))
-    valid = e.where(F.col("COLUMN_NAME").isNotNull()
-                    & converts(F.col("COLUMN_NAME"), F.col("NEW_VALUE")))
-    per_column = valid.groupBy("SSN", "COLUMN_NAME").agg(
-        F.max_by(F.struct(F.col("NEW_VALUE").alias("V")), F.col("SEQ")).alias("W"))
-    return per_column.groupBy(F.col("SSN").alias("EDIT_SSN")).agg(
-        F.map_from_entries(F.collect_list(F.struct("COLUMN_NAME", F.col("W.V")))).alias("EDITS"))
+    return e.where(F.col("COLUMN_NAME").isNotNull()
+                   & converts(F.col("COLUMN_NAME"), F.col("NEW_VALUE")))
 
 
-def apply_edits(customers: DataFrame, edits: DataFrame) -> DataFrame:
-    """Customer rows with winning edits applied; every input row kept once."""
-    wins = winning_edits(edits)
-    joined = customers.join(wins, customers.SSN == wins.EDIT_SSN, "left")
+def rejected_edits(edits: DataFrame) -> DataFrame:
+    """Edits rejected before application, with REASON unknown_field or bad_value."""
+    e = edits.withColumn("COLUMN_NAME", matched_column(F.col("FIELD")))
+    reason = (F.when(F.col("COLUMN_NAME").isNull(), "unknown_field")
+              .when(~converts(F.col("COLUMN_NAME"), F.col("NEW_VALUE")), "bad_value"))
+    return e.withColumn("REASON", reason).where(F.col("REASON").isNotNull()).drop("COLUMN_NAME")
+
+
+def latest_per_column(valid: DataFrame) -> DataFrame:
+    """Per SSN and column: the SEQ and NEW_VALUE of the highest-SEQ valid edit."""
+    best = F.max_by(F.struct("SEQ", "NEW_VALUE"), F.col("SEQ")).alias("W")
+    return (valid.groupBy("SSN", "COLUMN_NAME").agg(best)
+            .select("SSN", "COLUMN_NAME", F.col("W.SEQ").alias("SEQ"),
+                    F.col("W.NEW_VALUE").alias("NEW_VALUE")))
+
+
+def apply_winners(customers: DataFrame, winners: DataFrame) -> DataFrame:
+    """Apply per-(SSN, column) winning values to the customer rows of that SSN."""
+    per_ssn = winners.groupBy(F.col("SSN").alias("EDIT_SSN")).agg(
+        F.map_from_entries(F.collect_list(F.struct("COLUMN_NAME", "NEW_VALUE"))).alias("EDITS"))
+    joined = customers.join(per_ssn, customers.SSN == per_ssn.EDIT_SSN, "left")
     out = []
     for name, dtype in COLUMN_TYPES.items():
         value = F.col("EDITS")[name]
@@ -87,3 +100,8 @@ def apply_edits(customers: DataFrame, edits: DataFrame) -> DataFrame:
         has = F.coalesce(F.map_contains_key(F.col("EDITS"), F.lit(name)), F.lit(False))
         out.append(F.when(has, value).otherwise(F.col(name)).alias(name))
     return joined.select(*out)
+
+
+def apply_edits(customers: DataFrame, edits: DataFrame) -> DataFrame:
+    """Customer rows with winning edits applied; every input row kept once."""
+    return apply_winners(customers, latest_per_column(valid_edits(edits)))

@@ -40,10 +40,11 @@ def read_json_arrays(spark: SparkSession, path: str, schema: StructType) -> Data
     """Read JSON files that each hold one array of records over many lines.
 
     Such a file cannot be split, so parallelism comes from the number of
-    files; omitted fields read as null.
+    files; omitted fields read as null. Files are found in all sub-folders.
     """
     return (spark.read.schema(schema)
             .option("multiLine", True)
+            .option("recursiveFileLookup", True)
             .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
             .option("mode", "FAILFAST")
             .json(path))
