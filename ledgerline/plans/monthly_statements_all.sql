@@ -1,56 +1 @@
--- Billing run over the raw tables (DuckDB dialect): one statement per card
--- with a holder and calendar month with a dated transaction.
-WITH tx AS (
-    SELECT CREDIT_CARD_NO AS CUST_CC_NO, TRANSACTION_VALUE,
-           CASE WHEN "YEAR" BETWEEN 1 AND 9999 AND "MONTH" BETWEEN 1 AND 12
-                     AND "DAY" BETWEEN 1 AND 31
-                     AND "DAY" <= day(last_day(make_date("YEAR"::INT, "MONTH"::INT, 1)))
-                THEN make_date("YEAR"::INT, "MONTH"::INT, "DAY"::INT) END AS TXN_DATE
-    FROM card_txns
-),
-cust AS (
-    SELECT SSN, CREDIT_CARD_NO,
-           array_to_string(list_transform(string_split(lower(trim(FIRST_NAME, ' ')), ' '),
-                           lambda w: upper(w[1]) || w[2:]), ' ') AS FIRST_NAME,
-           array_to_string(list_transform(string_split(lower(trim(LAST_NAME, ' ')), ' '),
-                           lambda w: upper(w[1]) || w[2:]), ' ') AS LAST_NAME,
-           try_strptime(LAST_UPDATED, '%Y-%m-%dT%H:%M:%S.%g%z') AS UPDATED_AT
-    FROM cardholders
-    WHERE CREDIT_CARD_NO IS NOT NULL
-),
-holder AS (
-    SELECT CREDIT_CARD_NO, concat_ws(' ', FIRST_NAME, LAST_NAME) AS CUSTOMER_NAME
-    FROM (
-        SELECT *, row_number() OVER (PARTITION BY CREDIT_CARD_NO
-                                     ORDER BY SSN, UPDATED_AT DESC NULLS LAST,
-                                              FIRST_NAME NULLS FIRST, LAST_NAME NULLS FIRST) AS rn
-        FROM cust)
-    WHERE rn = 1
-),
-monthly AS (
-    SELECT CUST_CC_NO, date_trunc('month', TXN_DATE)::DATE AS PERIOD_START,
-           sum(TRANSACTION_VALUE) AS MONTH_SUM
-    FROM tx
-    WHERE CUST_CC_NO IS NOT NULL AND TXN_DATE IS NOT NULL
-    GROUP BY ALL
-),
-balances AS (
-    SELECT *, coalesce(sum(MONTH_SUM) OVER (PARTITION BY CUST_CC_NO ORDER BY PERIOD_START
-                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS PREV
-    FROM monthly
-),
-stmt AS (
-    SELECT b.CUST_CC_NO, h.CUSTOMER_NAME, b.PERIOD_START,
-           last_day(b.PERIOD_START) AS PERIOD_END,
-           CAST(b.PREV AS DECIMAL(18, 2)) AS PREVIOUS_BALANCE,
-           CAST(coalesce(b.MONTH_SUM, 0) AS DECIMAL(18, 2)) AS CURRENT_CHARGES
-    FROM balances b JOIN holder h ON b.CUST_CC_NO = h.CREDIT_CARD_NO
-)
-SELECT CUST_CC_NO, CUSTOMER_NAME, PERIOD_START, PERIOD_END, PREVIOUS_BALANCE,
-       CURRENT_CHARGES,
-       CAST(PREVIOUS_BALANCE + CURRENT_CHARGES AS DECIMAL(18, 2)) AS NEW_BALANCE,
-       CAST(CASE WHEN PREVIOUS_BALANCE + CURRENT_CHARGES <= 0 THEN 0
-                 ELSE greatest(round((PREVIOUS_BALANCE + CURRENT_CHARGES) * 0.05, 2), 25.00)
-            END AS DECIMAL(18, 2)) AS MIN_PAYMENT,
-       CAST(PERIOD_END + INTERVAL 1 MONTH AS DATE) AS DUE_DATE
-FROM stmt
+SELECT * FROM billing_run
