@@ -24,7 +24,12 @@ def _text(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
+def compose(body: str) -> str:
+    """A complete query: the shared definitions, then ``body`` built on them."""
+    body = body.strip().rstrip(";")
+    return f"{_text(SHARED).strip()}\nSELECT * FROM (\n{body}\n)"
+
+
 def load(name: str) -> str:
     """The complete reference query of one job."""
-    body = _text(name).strip().rstrip(";")
-    return f"{_text(SHARED).strip()}\nSELECT * FROM (\n{body}\n)"
+    return compose(_text(name))
