@@ -22,16 +22,39 @@ def time_id(year: Column, month: Column, day: Column) -> Column:
     """'YYYYMMDD' day key: year digits, then month and day padded to two.
 
     No calendar check is made ('20170230' is kept); null if any part is null.
+    For the usual ranges the key is the number year*10000 + month*100 + day
+    written out, which avoids string padding per row; other values (a zero
+    or negative part, three-digit months or days) are padded piece by piece.
     """
-    return F.concat(year.cast("string"), _pad2(month), _pad2(day))
+    usual = year.between(1, 99_999_999) & month.between(0, 99) & day.between(0, 99)
+    packed = (year * 10000 + month * 100 + day).cast("string")
+    return F.when(usual, packed).otherwise(
+        F.concat(year.cast("string"), _pad2(month), _pad2(day)))
+
+
+def days_in_month(year: Column, month: Column) -> Column:
+    """Length of a month (null when the month is not 1 to 12), leap years included."""
+    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
+    return (F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
+            .when(month.isin(4, 6, 9, 11), F.lit(30))
+            .when(month.between(1, 12), F.lit(31)))
+
+
+def is_calendar_day(year: Column, month: Column, day: Column) -> Column:
+    """Whether the parts name a real day (false when a part is null)."""
+    ok = year.between(1, 9999) & (day >= 1) & (day <= days_in_month(year, month))
+    return F.coalesce(ok, F.lit(False))
 
 
 def calendar_date(year: Column, month: Column, day: Column) -> Column:
     """The date named by the parts, or null when they name no real day."""
-    first = F.when(year.between(1, 9999) & month.between(1, 12),
-                   F.make_date(year.cast("int"), month.cast("int"), F.lit(1)))
-    return F.when(day.between(1, 31) & (day <= F.dayofmonth(F.last_day(first))),
-                  F.date_add(first, (day - 1).cast("int")))
+    return F.when(is_calendar_day(year, month, day),
+                  F.make_date(year.cast("int"), month.cast("int"), day.cast("int")))
+
+
+def calendar_month_key(year: Column, month: Column, day: Column) -> Column:
+    """year*100 + month when the parts name a real day, else null (equals month_key of the date)."""
+    return F.when(is_calendar_day(year, month, day), (year * 100 + month).cast("int"))
 
 
 def month_key(d: Column) -> Column:

@@ -49,5 +49,5 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
         *keep,
         dates.time_id(y, m, d).alias("TIMEID"),
         txn_date.alias("TXN_DATE"),
-        dates.month_key(txn_date).alias("TXN_MONTH"),
+        dates.calendar_month_key(y, m, d).alias("TXN_MONTH"),
     )

@@ -9,19 +9,26 @@ from ..schemas import CUSTOMER_COLUMNS
 from .picking import latest_update_first, pick_one
 
 
-def card_holders(customers: DataFrame) -> DataFrame:
+HOLDER_COLUMNS = ["SSN", "FIRST_NAME", "LAST_NAME", "CUST_STATE", "CUST_ZIP"]
+
+
+def card_holders(customers: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The holder of each card: the customer row with the lowest SSN, then latest update.
 
-    Returns one row per non-null CREDIT_CARD_NO with the holder's customer
-    columns. Remaining ties (repeated rows) fall to the smallest other values.
+    Returns one row per non-null CREDIT_CARD_NO with the holder's ``columns``
+    (default: SSN, names, state and ZIP). Rows still tied after SSN and
+    update time (repeated rows) fall to the smallest names, state and ZIP.
+    Only the needed columns travel through the aggregate.
     """
-    cols = [c for c in CUSTOMER_COLUMNS if c != "CREDIT_CARD_NO"]
+    columns = list(columns or HOLDER_COLUMNS)
+    ties = [c for c in ["FIRST_NAME", "LAST_NAME", "CUST_STATE", "CUST_ZIP"] + columns
+            if c != "SSN"]
+    ties = list(dict.fromkeys(ties))
     return pick_one(
         customers.where(F.col("CREDIT_CARD_NO").isNotNull()),
         keys=["CREDIT_CARD_NO"],
-        order=[F.col("SSN"), latest_update_first(F.col("LAST_UPDATED"))]
-        + [F.col(c) for c in cols if c != "SSN"],
-        payload=cols,
+        order=[F.col("SSN"), latest_update_first(F.col("LAST_UPDATED"))] + [F.col(c) for c in ties],
+        payload=[c for c in columns if c != "CREDIT_CARD_NO"],
     )
 
 
