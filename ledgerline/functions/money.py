@@ -28,7 +28,8 @@ def minimum_payment(balance: Column, rate: Decimal = MIN_PAYMENT_RATE,
                     floor: Decimal = MIN_PAYMENT_FLOOR) -> Column:
     """0.00 when the balance is at most 0, else max(floor, balance*rate rounded half up)."""
     pct = F.round(balance * F.lit(rate), 2)
-    return money(F.when(balance <= 0, F.lit(Decimal("0.00")))
+    return money(F.when(balance.isNull(), F.lit(None))
+                 .when(balance <= 0, F.lit(Decimal("0.00")))
                  .otherwise(F.greatest(pct, F.lit(floor))))
 
 

@@ -30,7 +30,7 @@ def matched_column(field: Column) -> Column:
 
 def _whole_number(value: Column) -> Column:
     t = F.trim(value)
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast(LongType()))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast(LongType()))
 
 
 def converts(column: Column, value: Column) -> Column:

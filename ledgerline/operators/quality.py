@@ -38,7 +38,7 @@ def cardholder_problems(raw_customers: DataFrame) -> DataFrame:
     """Raw cardholder rows with REASONS, every problem found in alphabetical order."""
     problems = F.array_compact(F.array(
         F.when(text.customer_phone(F.col("CUST_PHONE")) == "INVALID", F.lit("bad_phone")),
-        F.when(~F.coalesce(F.col("CUST_ZIP").rlike(r"^[0-9]{5}$"), F.lit(False)), F.lit("bad_zip")),
+        F.when(~F.coalesce(F.col("CUST_ZIP").rlike(r"^[0-9]{5}\z"), F.lit(False)), F.lit("bad_zip")),
         F.when(F.col("CREDIT_CARD_NO").isNull(), F.lit("no_card")),
         F.when(_blank("FIRST_NAME") | _blank("LAST_NAME"), F.lit("no_name")),
     ))
