@@ -2,24 +2,29 @@
 
 A row is kept unless a kept row with the same TRANSACTION_ID arrived at most
 30 days earlier (or at the same instant). The memory is a state table of
-(TRANSACTION_ID, LAST_KEPT) versioned per micro-batch. Each batch:
-
-* ids that appear once in the batch are decided by one join with the state;
-* ids that appear several times (rare: copies inside one batch) are decided
-  in arrival order by a small grouped pandas function over those ids only;
-* the state keeps only ids kept within the last 30 days of the newest
-  arrival, so it stays bounded by the 30-day volume, not the stream length.
+(TRANSACTION_ID, LAST_KEPT) versioned per micro-batch.
+
+Each micro-batch is cut into consecutive slices spanning less than 30 days
+of RECEIVED_AT (usually the whole batch is one slice). Within such a slice
+at most one row per id can be kept: the first row (by arrival, ties by the
+other columns) that comes more than 30 days after the id's last kept row,
+since every later row of the slice lies within 30 days of it. That first
+row is picked with a partial aggregate, so an id with a very large number of
+copies never gathers them in one task. After each slice the state takes the
+kept rows and forgets ids whose last kept row is more than 30 days before the
+slice's end, so it stays bounded by the 30-day volume.
 
 Rows must arrive in RECEIVED_AT order across batches, as the source delivers them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
+from ..operators.picking import pick_one
 from ..schemas import CARD_TXNS
 from .common import BatchState, file_stream, read_batches, run_to_end, write_batch
 
@@ -32,51 +37,42 @@ STATE = StructType([StructField("TRANSACTION_ID", LongType()),
                     StructField("LAST_KEPT", TimestampType())])
 
 
-def keep_in_order_fn(tie_order: list[str], memory_days: int, columns: list[str]):
-    """A grouped-pandas function: one id's rows in arrival order, keeping those more than
-    ``memory_days`` after the last kept one.
-
-    Built inside a function so that it is shipped to executors by value and
-    needs no import of this package there.
-    """
-    def keep(pdf):
-        import pandas as pd
-        pdf = pdf.sort_values(tie_order, na_position="first", kind="mergesort")
-        last = pdf["LAST_KEPT"].iloc[0]
-        last = None if pd.isna(last) else pd.Timestamp(last)
-        flags = []
-        for t in pdf["RECEIVED_AT"]:
-            t = pd.Timestamp(t)
-            ok = last is None or (t - last) > pd.Timedelta(days=memory_days)
-            flags.append(ok)
-            if ok:
-                last = t
-        return pdf[flags][columns]
-    return keep
-
-
-def dedupe_batch(batch: DataFrame, state: DataFrame) -> DataFrame:
-    """Rows of one batch that are kept, given the state left by earlier batches."""
-    cols = batch.columns
-    n = F.count(F.lit(1)).over(Window.partitionBy("TRANSACTION_ID"))
-    joined = batch.withColumn("N", n).join(state, "TRANSACTION_ID", "left")
+def dedupe_slice(rows: DataFrame, state: DataFrame) -> DataFrame:
+    """Kept rows of a slice spanning less than 30 days, given the state before it."""
+    cols = rows.columns
+    joined = rows.join(state, "TRANSACTION_ID", "left")
     gap = F.unix_micros("RECEIVED_AT") - F.unix_micros("LAST_KEPT")
-    single = joined.where((F.col("N") == 1) & (F.col("LAST_KEPT").isNull() | (gap > MEMORY_MICROS)))
-    multi = joined.where(F.col("N") > 1)
-    out_schema = StructType([batch.schema[c] for c in cols])
-    multi_kept = multi.select(*cols, "LAST_KEPT").groupBy("TRANSACTION_ID").applyInPandas(
-        keep_in_order_fn(TIE_ORDER, MEMORY_DAYS, cols), out_schema)
-    return single.select(*cols).unionByName(multi_kept)
+    eligible = joined.where(F.col("LAST_KEPT").isNull() | (gap > MEMORY_MICROS)).select(*cols)
+    return pick_one(eligible, ["TRANSACTION_ID"], [F.col(c) for c in TIE_ORDER]).select(*cols)
 
 
-def next_state(state: DataFrame, kept: DataFrame, newest: object) -> DataFrame:
-    """Latest kept instant per id, forgetting ids kept more than 30 days before ``newest``."""
+def next_state(state: DataFrame, kept: DataFrame, newest_micros: int) -> DataFrame:
+    """Latest kept instant per id, forgetting ids kept more than 30 days before ``newest_micros``."""
     merged = state.unionByName(kept.select("TRANSACTION_ID", F.col("RECEIVED_AT").alias("LAST_KEPT")))
     latest = merged.groupBy("TRANSACTION_ID").agg(F.max("LAST_KEPT").alias("LAST_KEPT"))
-    if newest is None:
-        return latest
-    horizon = F.unix_micros(F.lit(newest)) - F.lit(MEMORY_MICROS)
-    return latest.where(F.unix_micros("LAST_KEPT") >= horizon)
+    return latest.where(F.unix_micros("LAST_KEPT") >= F.lit(newest_micros - MEMORY_MICROS))
+
+
+def dedupe_batch(rows: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Kept rows of one micro-batch and the state after it."""
+    span = rows.agg(F.min(F.unix_micros("RECEIVED_AT")), F.max(F.unix_micros("RECEIVED_AT"))).first()
+    lo, hi = span[0], span[1]
+    if lo is None:
+        return rows.limit(0), state
+    kept_parts = []
+    start = lo
+    while start <= hi:
+        end = start + MEMORY_MICROS  # slice [start, end) spans less than 30 days
+        part = rows.where((F.unix_micros("RECEIVED_AT") >= start) & (F.unix_micros("RECEIVED_AT") < end))
+        kept = dedupe_slice(part, state).checkpoint(eager=True)
+        newest = min(end - 1, hi)
+        state = next_state(state, kept, newest).checkpoint(eager=True)
+        kept_parts.append(kept)
+        start = end
+    out = kept_parts[0]
+    for k in kept_parts[1:]:
+        out = out.unionByName(k)
+    return out, state
 
 
 def start_dedupe(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
@@ -85,11 +81,9 @@ def start_dedupe(spark: SparkSession, source_dir: str, out_dir: str, checkpoint:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
-        newest = rows.agg(F.max("RECEIVED_AT")).first()[0]
-        kept = dedupe_batch(rows, memory.before(batch_id))
+        kept, state = dedupe_batch(rows, memory.before(batch_id))
         write_batch(kept, f"{out_dir}/kept", batch_id)
-        stored = read_batches(spark, f"{out_dir}/kept/batch={batch_id:09d}", CARD_TXNS)
-        memory.write(batch_id, next_state(memory.before(batch_id), stored, newest))
+        memory.write(batch_id, state)
         rows.unpersist()
 
     stream = file_stream(spark, source_dir, CARD_TXNS, files_per_batch)
