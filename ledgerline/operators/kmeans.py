@@ -10,7 +10,6 @@ segment, and every centre is the mean of its members. Only the k centres
 from __future__ import annotations
 
 import logging
-import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -76,7 +75,3 @@ def fixed_point_kmeans(points: DataFrame, features: list[str], k: int, seed: int
         log.warning("k-means stopped after %d rounds without a fixed point", max_rounds)
     final = assign(points, features, centres)
     return final.withColumn("DISTANCE", F.sqrt(F.col("SQ_DIST"))).drop("SQ_DIST")
-
-
-def euclid(a: list[float], b: list[float]) -> float:
-    return math.sqrt(sum((x - y) ** 2 for x, y in zip(a, b)))

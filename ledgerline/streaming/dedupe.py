@@ -64,9 +64,13 @@ def dedupe_batch(rows: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFram
     while start <= hi:
         end = start + MEMORY_MICROS  # slice [start, end) spans less than 30 days
         part = rows.where((F.unix_micros("RECEIVED_AT") >= start) & (F.unix_micros("RECEIVED_AT") < end))
-        kept = dedupe_slice(part, state).checkpoint(eager=True)
-        newest = min(end - 1, hi)
-        state = next_state(state, kept, newest).checkpoint(eager=True)
+        kept = dedupe_slice(part, state)
+        state = next_state(state, kept, min(end - 1, hi))
+        if end <= hi:
+            # More slices follow: fix this slice's results so later slices do
+            # not recompute the whole chain.
+            kept = kept.checkpoint(eager=True)
+            state = state.checkpoint(eager=True)
         kept_parts.append(kept)
         start = end
     out = kept_parts[0]
