@@ -118,3 +118,9 @@ def test_published_transactions_prune_months(spark, sf0001, tmp_path):
     assert "PartitionFilters: [isnotnull(TXN_MONTH" in _plan(month)
     assert month.count() == publishing.clean_transactions(spark, sf0001).where(
         F.col("TXN_MONTH") == 201703).count()
+
+
+def test_lookup_gives_at_most_one_row(spark, sf001):
+    from ledgerline.plans import accounts
+    assert accounts.customer_lookup(spark, sf001).count() == 1
+    assert accounts.customer_lookup(spark, sf001, ssn=1).count() == 0
