@@ -86,6 +86,23 @@ def branch_activity(raw_txns: DataFrame, branches: DataFrame) -> DataFrame:
     return joined.select("BRANCH_CODE", "TXN_COUNT", "TOTAL_VALUE", "BRANCH_CITY", "BRANCH_STATE")
 
 
+def branch_monthly_activity(txns: DataFrame, branches: DataFrame) -> DataFrame:
+    """Per branch code and month: rows, value and refunds, with the branch's city and state.
+
+    Transactions are summed per code and month first; the branch master then
+    joins one row per code (null city and state for codes without a branch).
+    """
+    per_month = (txns.where(F.col("TXN_MONTH").isNotNull())
+                 .groupBy("BRANCH_CODE", "TXN_MONTH")
+                 .agg(F.count(F.lit(1)).alias("TXN_COUNT"),
+                      money_sum(F.col("TRANSACTION_VALUE")).alias("TOTAL_VALUE"),
+                      F.count_if(F.col("TRANSACTION_VALUE") < 0).alias("REFUND_COUNT")))
+    br = branches.select(F.col("BRANCH_CODE").alias("CODE"), "BRANCH_CITY", "BRANCH_STATE")
+    joined = per_month.join(br, per_month.BRANCH_CODE == br.CODE, "left")
+    return joined.select("BRANCH_CODE", "TXN_MONTH", "TXN_COUNT", "TOTAL_VALUE", "REFUND_COUNT",
+                         "BRANCH_CITY", "BRANCH_STATE")
+
+
 def spend_by_state_month(txns: DataFrame, customers: DataFrame) -> DataFrame:
     """Monthly count and value per card holder's state; cards without holder left out."""
     per_card = (txns.where(F.col("TXN_MONTH").isNotNull() & F.col("CUST_CC_NO").isNotNull())

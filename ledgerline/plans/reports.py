@@ -48,6 +48,12 @@ def branch_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    tables.bank_branches(spark, tables_dir))
 
 
+def branch_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly transaction count, value and refunds per branch, for branch staffing reports."""
+    return reports.branch_monthly_activity(inputs.transactions(spark, tables_dir),
+                                           tables.bank_branches(spark, tables_dir))
+
+
 def spend_by_state_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly transaction count and value per card holder's state of residence."""
     return reports.spend_by_state_month(inputs.transactions(spark, tables_dir),
