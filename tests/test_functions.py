@@ -118,3 +118,12 @@ def test_listing_line_amounts(spark):
         F.col("f"), F.col("l"), F.col("t"), F.col("v"), F.col("d"))).collect()]
     assert got == ["Ann | Type: Gas | Amount: $-12.50 | Date: 03/04/2017",
                    " | Type:  | Amount:  | Date: 03/05/2017"]
+
+
+def test_apply_mapping_keeps_unknown_columns_in_place(spark):
+    from ledgerline.operators.cleaning import apply_mapping
+    df = spark.createDataFrame([(1, "a", "x", 5)], "K long, A string, EXTRA string, B long")
+    out = apply_mapping(df, derive={"A": F.upper("A"), "C": F.col("B") + 1, "B": F.col("B") * 2},
+                        drop=["B"], rename={"K": "KEY"})
+    assert out.columns == ["KEY", "A", "EXTRA", "C", "B"]
+    assert tuple(out.first()) == (1, "A", "x", 6, 10)
