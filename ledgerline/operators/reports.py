@@ -127,23 +127,38 @@ def _approved(status) -> F.Column:
     return F.coalesce(status == F.lit("Y"), F.lit(False))
 
 
-def self_employed_approval_rate(loans: DataFrame) -> DataFrame:
-    """Approved count, total and approval percentage of applicants with Self_Employed exactly 'Yes'."""
-    se = loans.where(F.col("Self_Employed") == F.lit("Yes"))
+def self_employed() -> F.Column:
+    """Applicants whose Self_Employed is exactly 'Yes' (case and spaces matter)."""
+    return F.col("Self_Employed") == F.lit("Yes")
+
+
+def approval_rate(loans: DataFrame, where: F.Column) -> DataFrame:
+    """Approved count, total and approval percentage of the applicants matching ``where``."""
+    se = loans.where(where)
     agg = se.agg(F.count_if(_approved(F.col("Application_Status"))).alias("APPROVED"),
                  F.count(F.lit(1)).alias("TOTAL"))
     return agg.select("APPROVED", "TOTAL",
                       percent(F.col("APPROVED"), F.col("TOTAL")).alias("APPROVAL_RATE"))
 
 
-def self_employed_approval_breakdown(loans: DataFrame) -> DataFrame:
+def self_employed_approval_rate(loans: DataFrame) -> DataFrame:
+    """Approved count, total and approval percentage of self-employed applicants."""
+    return approval_rate(loans, self_employed())
+
+
+def approval_breakdown(loans: DataFrame, where: F.Column) -> DataFrame:
     """Two rows, 'Approved' and 'Not Approved' (the rest, null status included)."""
-    rate = self_employed_approval_rate(loans)
+    rate = approval_rate(loans, where)
     wide = rate.select(F.col("APPROVED").alias("Approved"),
                        (F.col("TOTAL") - F.col("APPROVED")).alias("Not Approved"))
     return wide.unpivot([], ["Approved", "Not Approved"], "Status", "Count")
 
 
+def self_employed_approval_breakdown(loans: DataFrame) -> DataFrame:
+    """Approved versus not approved self-employed applicants, always two rows."""
+    return approval_breakdown(loans, self_employed())
+
+
 def approval_rate_by_segment(loans: DataFrame) -> DataFrame:
     """Per attribute and exact value (null included): total, approved and approval rate."""
     as_text = loans.select(
