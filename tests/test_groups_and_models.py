@@ -163,3 +163,20 @@ def test_sketches_are_within_bounds(spark, sf001):
             ranks = [i + 1 for i, v in enumerate(vs) if v == r[col]]
             assert ranks and min(abs(k - target) for k in ranks) <= tol
         assert r["P50"] <= r["P90"] <= r["P99"]
+
+
+def test_loan_model_holds_up_on_held_out_applications(spark, data_root):
+    from ledgerline.operators.approval_model import fit_approval_model, score_applications
+    apps = tables.loan_apps(spark, os.path.join(data_root, "sf0.1"))
+    ids = apps.select("Application_ID").distinct()
+    held_ids = ids.sample(fraction=0.25, seed=17)
+    held = apps.join(held_ids, "Application_ID", "left_semi")
+    train = apps.join(held_ids, "Application_ID", "left_anti")
+    scored = score_applications(fit_approval_model(train), held).join(
+        held.select("Application_ID", "Application_Status").distinct(), "Application_ID")
+    rows = [(r["PROB_APPROVED"], int(r["Application_Status"] == "Y"), r["PREDICTED"],
+             r["Application_Status"]) for r in scored.collect() if r["Application_Status"] in ("Y", "N")]
+    assert len(rows) > 500
+    assert _auc([(p, y) for p, y, _, _ in rows]) >= 0.70
+    hits = sum(pred == label for _, _, pred, label in rows)
+    assert hits >= max(Counter(label for *_, label in rows).values())
