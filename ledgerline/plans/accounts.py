@@ -44,19 +44,20 @@ def customer_edit_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.select("SSN", "SEQ", "FIELD", "OUTCOME")
 
 
-def update_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def update_customers(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Apply the edit table to the customer table and publish a new table version.
 
-    Rejected edits (unknown field or unconvertible value) go to a quarantine
-    table with their reason. The updated customers are written to a fresh
-    folder, never over the table being read, and returned read back.
+    Rejected edits (unknown field or unconvertible value) go to
+    ``<target>/rejected_edits`` with their reason. The updated customers are
+    written to ``<target>/customers``, a fresh folder, never over the table
+    being read, and returned read back.
     """
     customers = inputs.customers(spark, tables_dir)
     raw_edits = tables.account_edits(spark, tables_dir)
-    base = work_dir(spark, "customer_versions")
+    base = target or work_dir(spark, "customer_versions")
     audit = edits.audit_edits(raw_edits, customers)
     (audit.where(F.col("OUTCOME").isin("unknown_field", "bad_value"))
      .select("SSN", "SEQ", "FIELD", "NEW_VALUE", F.col("OUTCOME").alias("REASON"))
-     .write.mode("overwrite").parquet(f"{base}/rejected_edits"))
-    edits.apply_edits(customers, raw_edits).write.mode("overwrite").parquet(f"{base}/customers")
+     .write.mode("errorifexists").parquet(f"{base}/rejected_edits"))
+    edits.apply_edits(customers, raw_edits).write.mode("errorifexists").parquet(f"{base}/customers")
     return spark.read.parquet(f"{base}/customers")

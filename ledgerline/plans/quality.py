@@ -11,32 +11,34 @@ from ..sources import tables
 from . import inputs
 
 
-def quarantine_bad_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quarantine_bad_transactions(spark: SparkSession, tables_dir: str,
+                                target: str | None = None) -> DataFrame:
     """Split raw transactions into clean loadable rows and a quarantine with REASON.
 
-    Loadable rows are written on as clean transactions; failing rows are
-    written to a quarantine table. Returns the quarantine read back.
+    Loadable rows are written on as clean transactions (``<target>/transactions``);
+    failing rows go to ``<target>/quarantine``. Returns the quarantine read back.
     """
     checked = quality.transaction_checks(tables.card_txns(spark, tables_dir),
                                          tables.cardholders(spark, tables_dir))
-    base = work_dir(spark, "transaction_intake")
+    base = target or work_dir(spark, "transaction_intake")
     # One scan writes both outputs: rows are tagged, then partitioned by outcome.
     tagged = checked.withColumn("OUTCOME", F.coalesce(F.col("REASON"), F.lit("loaded")))
-    tagged.write.mode("overwrite").partitionBy("OUTCOME").parquet(f"{base}/checked")
+    tagged.write.mode("errorifexists").partitionBy("OUTCOME").parquet(f"{base}/checked")
     stored = spark.read.parquet(f"{base}/checked")
     loaded = stored.where(F.col("OUTCOME") == "loaded").drop("OUTCOME", "REASON")
-    cleaning.clean_transactions(loaded).write.mode("overwrite").parquet(f"{base}/transactions")
+    cleaning.clean_transactions(loaded).write.mode("errorifexists").parquet(f"{base}/transactions")
     bad = stored.where(F.col("OUTCOME") != "loaded")
-    bad.drop("OUTCOME").write.mode("overwrite").parquet(f"{base}/quarantine")
+    bad.drop("OUTCOME").write.mode("errorifexists").parquet(f"{base}/quarantine")
     return spark.read.parquet(f"{base}/quarantine").select("TRANSACTION_ID", "RECEIVED_AT", "REASON")
 
 
-def quarantine_bad_cardholders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quarantine_bad_cardholders(spark: SparkSession, tables_dir: str,
+                               target: str | None = None) -> DataFrame:
     """Flag cardholder rows with problems; flagged rows are written to a quarantine table."""
     flagged = quality.cardholder_problems(tables.cardholders(spark, tables_dir)).where(
         F.size("REASONS") > 0)
-    path = work_dir(spark, "cardholder_quarantine")
-    flagged.write.mode("overwrite").parquet(path)
+    path = target or work_dir(spark, "cardholder_quarantine")
+    flagged.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).select("SSN", "CREDIT_CARD_NO", "LAST_UPDATED", "REASONS")
 
 

@@ -1,4 +1,10 @@
-"""Publishing DataFrames as named tables of the session catalog."""
+"""Publishing DataFrames as named tables of the session catalog.
+
+Each publish writes the table's rows as a new committed version folder and
+points the catalog table at it (an external table). Replacing a table thus
+swaps the table definition and never deletes data: older versions stay in
+place, unreferenced.
+"""
 
 from __future__ import annotations
 
@@ -6,23 +12,34 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .versioned import VersionedTable
+
+
+def _replace_definition(spark: SparkSession, name: str, path: str, partitioned: bool) -> None:
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind != "EXTERNAL":
+            raise RuntimeError(f"{name} exists as a {kind} table; refusing to drop its data")
+        spark.sql(f"DROP TABLE {name}")  # an external table: the files stay
+    spark.catalog.createTable(name, path=path, source="parquet")
+    if partitioned:
+        spark.catalog.recoverPartitions(name)
+
 
-def publish(spark: SparkSession, namespace: str, tables: Mapping[str, DataFrame],
-            location: str | None = None,
+def publish(spark: SparkSession, namespace: str, tables: Mapping[str, DataFrame], location: str,
             partition_by: Mapping[str, Sequence[str]] | None = None) -> dict[str, int]:
-    """Create ``namespace`` if absent, replace each named table in full, count it back.
+    """Create ``namespace`` if absent and replace each named table; count each back.
 
-    ``location`` places a new namespace (shared storage on a cluster);
-    ``partition_by`` gives partition columns per table name.
+    ``location`` holds the namespace and the tables' version folders (shared
+    storage on a cluster); ``partition_by`` gives partition columns per table.
     """
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}{where}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location}'")
     counts = {}
     for name, df in tables.items():
-        writer = df.write.mode("overwrite").format("parquet")
-        parts = (partition_by or {}).get(name)
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.saveAsTable(f"{namespace}.{name}")
-        counts[name] = spark.table(f"{namespace}.{name}").count()
+        parts = list((partition_by or {}).get(name) or [])
+        store = VersionedTable(spark, f"{location}/{name}")
+        store.commit(df, partition_by=parts or None)
+        table = f"{namespace}.{name}"
+        _replace_definition(spark, table, store.version_path(store.versions()[-1]), bool(parts))
+        counts[name] = spark.table(table).count()
     return counts

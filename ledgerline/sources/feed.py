@@ -95,7 +95,7 @@ def read_json_feed(spark: SparkSession, urls: list[str], on_error: str = "raise"
     if on_error not in ("raise", "empty"):
         raise ValueError("on_error must be 'raise' or 'empty'")
     path = work_dir(spark, "loan_feed_responses")
-    fetch_feed(spark, urls, timeout).write.mode("overwrite").parquet(path)
+    fetch_feed(spark, urls, timeout).write.mode("errorifexists").parquet(path)
     responses = spark.read.parquet(path)
     outcomes = {r["OUTCOME"]: r["count"] for r in
                 classify_fetches(responses).groupBy("OUTCOME").count().collect()}

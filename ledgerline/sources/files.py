@@ -14,8 +14,11 @@ _NO_NULL_TEXT = "\u0000"
 
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV with a header line; fields holding a comma, quote or line break are quoted,
-    quotes doubled, spaces kept, null written as an empty field and '' as a quoted empty."""
-    (df.write.mode("overwrite")
+    quotes doubled, spaces kept, null written as an empty field and '' as a quoted empty.
+
+    ``path`` must not exist yet: an export never replaces earlier files.
+    """
+    (df.write.mode("errorifexists")
      .option("header", True)
      .option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False)

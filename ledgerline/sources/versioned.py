@@ -1,41 +1,78 @@
-"""A table stored as numbered, immutable versions under one folder.
+"""Tables stored as immutable, committed folders that are never overwritten.
 
-Each commit writes a complete new version folder ``v000001``, ``v000002``...
-Spark's output committer writes ``_SUCCESS`` only when the whole write has
-committed, so a version without it (a stopped run) is ignored by readers and
-overwritten by the next commit. Readers never see a half-written table, and
-a job never overwrites the folder it is reading.
+Every write goes to a folder that did not exist before; Spark's output
+committer writes ``_SUCCESS`` only when the whole write has committed, so a
+folder without it (a stopped run) is ignored by readers and left in place.
+Nothing is ever deleted: replacing a table, a batch's output or a month of
+statements means committing a newer folder that readers prefer.
+
+* :class:`VersionedTable` numbers whole-table versions ``v000001``, ``v000002``...
+* :func:`attempt_path` / :func:`latest_attempt` name repeated attempts of the
+  same unit of work (a micro-batch, a statement run) so that a retry is a new
+  folder and readers take the newest committed attempt.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm, hpath
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+    fs, _, root = _fs(spark, path)
+    if not fs.exists(root):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory())
+
+
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write into ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    fs, jvm, root = _fs(spark, path)
+    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(root, "_SUCCESS")))
+
+
+def attempt_path(base: str) -> str:
+    """A new, never-used folder for one attempt; names sort by start time."""
+    return f"{base.rstrip('/')}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_attempt(spark: SparkSession, base: str) -> str | None:
+    """The newest committed attempt folder under ``base``, or None."""
+    names = [n for n in list_dirs(spark, base) if n.startswith("attempt=")]
+    for name in reversed(names):
+        path = f"{base.rstrip('/')}/{name}"
+        if is_committed(spark, path):
+            return path
+    return None
+
+
 class VersionedTable:
+    """A table whose versions are complete, numbered folders under one path."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
+    def _numbers(self) -> list[tuple[int, str]]:
+        found = []
+        for name in list_dirs(self.spark, self.path):
+            if name.startswith("v") and name[1:].isdigit():
+                found.append((int(name[1:]), name))
+        return sorted(found)
 
     def versions(self) -> list[int]:
         """Committed version numbers, oldest first."""
-        fs, jvm = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        if not fs.exists(root):
-            return []
-        done = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
-                marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if fs.exists(marker):
-                    done.append(int(name[1:]))
-        return sorted(done)
+        return [n for n, name in self._numbers()
+                if is_committed(self.spark, f"{self.path}/{name}")]
 
     def version_path(self, number: int) -> str:
         return f"{self.path}/v{number:06d}"
@@ -46,10 +83,10 @@ class VersionedTable:
         return self.spark.read.parquet(self.version_path(found[-1])) if found else None
 
     def commit(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the next version and return it read back."""
-        found = self.versions()
-        target = self.version_path((found[-1] if found else 0) + 1)
-        writer = df.write.mode("overwrite")
+        """Write ``df`` as a new version (numbered past every existing folder) and read it back."""
+        numbers = self._numbers()
+        target = self.version_path((numbers[-1][0] if numbers else 0) + 1)
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)

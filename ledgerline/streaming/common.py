@@ -1,10 +1,11 @@
 """Shared pieces of the streaming jobs: sources, batch-keyed outputs and per-batch state.
 
 Exactly-once output from ``foreachBatch``: every micro-batch writes its
-results to folders named after its batch id, replacing them if present.
+results to a new attempt folder below a folder named after its batch id.
 When a stopped query restarts, Spark re-runs the last uncommitted batch with
-the same id and the same input (its offsets were logged before it ran), so
-the rerun overwrites the earlier attempt instead of adding to it.
+the same id and the same input (its offsets were logged before it ran); the
+rerun commits a newer attempt, and readers take only the newest committed
+attempt of each batch. Earlier attempts are never deleted, only ignored.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ..sources.versioned import attempt_path, latest_attempt, list_dirs
+
 
 def file_stream(spark: SparkSession, source_dir: str, schema: StructType,
                 files_per_batch: int | None = None) -> DataFrame:
@@ -28,25 +31,36 @@ def batch_path(base: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to its own folder, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(batch_path(base, batch_id))
+    """Write one micro-batch's rows as a new attempt of that batch."""
+    df.write.mode("errorifexists").parquet(attempt_path(batch_path(base, batch_id)))
+
+
+def committed_batches(spark: SparkSession, base: str) -> dict[int, str]:
+    """Batch id to the folder of its newest committed attempt."""
+    found = {}
+    for name in list_dirs(spark, base):
+        if name.startswith("batch="):
+            path = latest_attempt(spark, f"{base.rstrip('/')}/{name}")
+            if path is not None:
+                found[int(name.split("=", 1)[1])] = path
+    return found
 
 
 def read_batches(spark: SparkSession, base: str, schema: StructType) -> DataFrame:
-    """All committed batch folders under ``base`` (an empty DataFrame when there are none)."""
-    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base)
-    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(fs_path):
+    """Rows of every committed batch under ``base`` (an empty DataFrame when there are none)."""
+    paths = list(committed_batches(spark, base).values())
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(base).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
 
 
 class BatchState:
     """State of a streaming job kept as one table version per micro-batch.
 
-    Batch ``k`` reads the newest version written by a batch before ``k`` and
-    writes version ``k``. Re-running batch ``k`` reads the same predecessor
-    and overwrites version ``k``, so a restart never applies a batch twice.
+    Batch ``k`` reads the newest state written by a batch before ``k`` and
+    writes the state of ``k``. Re-running batch ``k`` reads the same
+    predecessor and commits a newer attempt of ``k``, so a restart never
+    applies a batch twice.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
@@ -54,26 +68,12 @@ class BatchState:
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def _versions(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("batch=") and fs.exists(
-                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name.split("=", 1)[1]))
-        return sorted(found)
-
     def before(self, batch_id: int) -> DataFrame:
         """State as left by the newest batch before ``batch_id`` (empty at the start)."""
-        older = [v for v in self._versions() if v < batch_id]
+        older = {k: p for k, p in committed_batches(self.spark, self.path).items() if k < batch_id}
         if not older:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(batch_path(self.path, older[-1]))
+        return self.spark.read.schema(self.schema).parquet(older[max(older)])
 
     def latest(self) -> DataFrame:
         return self.before(1 << 62)

@@ -76,15 +76,15 @@ def test_statement_publish_replaces_only_its_months(spark, sf0001, tmp_path):
     import datetime as dt
     target = str(tmp_path / "statements")
     first = _rows(publishing.statement_run_publish(spark, sf0001, target))
-    # A statement of an older billing month, made up for the test, must survive reruns.
-    old = spark.read.parquet(target).limit(1).withColumn("CUSTOMER_NAME", F.lit("Kept Month"))
-    old = old.withColumn("PERIOD_START", F.lit(dt.date(1999, 1, 1)))
-    old.write.mode("append").partitionBy("PERIOD_START").parquet(target)
-    again = spark.read.parquet(target).count()
+    # An older billing month, made up for the test, published by an earlier run.
+    old = publishing.read_statements(spark, target).limit(1).withColumns({
+        "CUSTOMER_NAME": F.lit("Kept Month"), "PERIOD_START": F.lit(dt.date(1999, 1, 1))})
+    publishing.publish_statements(old, target)
     rerun = publishing.statement_run_publish(spark, sf0001, target)
     rows = _rows(rerun)
-    assert len(rows) == again == len(first) + 1
+    assert len(rows) == len(first) + 1
     assert rerun.where(F.col("CUSTOMER_NAME") == "Kept Month").count() == 1
+    assert_same_multiset([r for r in rows if r[1] != ("s", "Kept Month")], first)
 
 
 def _stage(spark, df, dest, order_col, parts):
@@ -139,3 +139,24 @@ def test_stream_dedupe_restart_keeps_memory(spark, tmp_path):
     kept = dedupe.run_dedupe(spark, src, out, ck).select("TRANSACTION_ID", "RECEIVED_AT").collect()
     got = sorted((r[0], str(r[1])) for r in kept)
     assert got == [(1, "2018-01-01 00:00:00"), (1, "2018-02-15 00:00:00"), (2, "2018-01-12 00:00:00")]
+
+
+def test_quarantines_hold_exactly_the_rejected_rows(spark, sf001, tmp_path):
+    from ledgerline.plans import quality, requests
+    raw = tables.card_txns(spark, sf001)
+    bad = quality.quarantine_bad_transactions(spark, sf001, str(tmp_path / "intake"))
+    loaded = spark.read.parquet(str(tmp_path / "intake" / "transactions"))
+    assert bad.count() + loaded.count() == raw.count()
+    assert set(loaded.columns) == set(cleaning.clean_transactions(raw).columns)
+    assert loaded.where(F.col("TXN_DATE").isNull() | F.col("CUST_CC_NO").isNull()).count() == 0
+
+    audit = accounts.customer_edit_audit(spark, sf001)
+    accounts.update_customers(spark, sf001, str(tmp_path / "edits"))
+    rejected = spark.read.parquet(str(tmp_path / "edits" / "rejected_edits"))
+    expected = audit.where(F.col("OUTCOME").isin("unknown_field", "bad_value"))
+    assert sorted(r["SEQ"] for r in rejected.collect()) == sorted(r["SEQ"] for r in expected.collect())
+
+    checked = requests.validate_account_requests(spark, sf001, str(tmp_path / "requests"))
+    quarantined = spark.read.parquet(str(tmp_path / "requests"))
+    assert quarantined.count() == checked.where(~F.col("IS_VALID")).count()
+    assert quarantined.where(F.col("REASON").isNull()).count() == 0
