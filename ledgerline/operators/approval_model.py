@@ -53,3 +53,8 @@ def score_applications(model: PipelineModel, loans: DataFrame) -> DataFrame:
     return scored.select(
         "Application_ID", prob.alias("PROB_APPROVED"),
         F.when(prob >= 0.5, F.lit("Y")).otherwise(F.lit("N")).alias("PREDICTED"))
+
+
+def load_approval_model(path: str) -> PipelineModel:
+    """A fitted approval model saved by ``model.write().save(path)``, for scoring new applications."""
+    return PipelineModel.load(path)

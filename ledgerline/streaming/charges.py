@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StringType, IntegerType, StructField, St
 from ..functions import dates
 from ..operators.cleaning import clean_transactions
 from ..schemas import CARD_TXNS, MONEY, TRANSACTIONS
-from .common import file_stream, read_batches, run_to_end, write_batch
+from .common import file_stream, read_batches, run_to_end, start, write_batch
 
 CLOSE_GRACE_DAYS = 7
 
@@ -47,7 +47,8 @@ def partial_charges(tagged: DataFrame) -> DataFrame:
 
 
 def start_monthly_charges(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                          files_per_batch: int | None = 1) -> StreamingQuery:
+                          files_per_batch: int | None = 1,
+                          available_now: bool = True) -> StreamingQuery:
     partials_dir, late_dir = f"{out_dir}/partials", f"{out_dir}/late_rows"
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -57,8 +58,8 @@ def start_monthly_charges(spark: SparkSession, source_dir: str, out_dir: str, ch
         tagged.unpersist()
 
     stream = file_stream(spark, source_dir, CARD_TXNS, files_per_batch)
-    return (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return start(writer, available_now)
 
 
 def monthly_charges(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ attempt of each batch. Earlier attempts are never deleted, only ignored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from ..sources.versioned import attempt_path, latest_attempt, list_dirs
@@ -82,6 +82,14 @@ class BatchState:
         write_batch(state, self.path, batch_id)
 
 
+def start(writer: DataStreamWriter, available_now: bool = True,
+          interval: str = "1 minute") -> StreamingQuery:
+    """Start a query: process what has arrived and stop, or keep running every ``interval``."""
+    if available_now:
+        return writer.trigger(availableNow=True).start()
+    return writer.trigger(processingTime=interval).start()
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query to finish and surface its failure, if any."""
     query.awaitTermination()

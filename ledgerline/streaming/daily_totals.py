@@ -18,7 +18,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from ..functions import dates
 from ..operators.cleaning import clean_transactions
 from ..schemas import CARD_TXNS, MONEY
-from .common import file_stream, read_batches, run_to_end, write_batch
+from .common import file_stream, read_batches, run_to_end, start, write_batch
 
 CLOSE_AFTER_DAYS = 3
 
@@ -41,14 +41,15 @@ def partial_totals(rows: DataFrame) -> DataFrame:
 
 
 def start_daily_type_totals(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                            files_per_batch: int | None = 1) -> StreamingQuery:
+                            files_per_batch: int | None = 1,
+                            available_now: bool = True) -> StreamingQuery:
     def process(batch: DataFrame, batch_id: int) -> None:
         write_batch(partial_totals(on_time_rows(clean_transactions(batch))),
                     f"{out_dir}/partials", batch_id)
 
     stream = file_stream(spark, source_dir, CARD_TXNS, files_per_batch)
-    return (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return start(writer, available_now)
 
 
 def daily_type_totals(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from ..operators.picking import pick_one
 from ..schemas import CARD_TXNS
-from .common import BatchState, file_stream, read_batches, run_to_end, write_batch
+from .common import BatchState, file_stream, read_batches, run_to_end, start, write_batch
 
 MEMORY_DAYS = 30
 MEMORY_MICROS = MEMORY_DAYS * 86_400_000_000
@@ -80,7 +80,8 @@ def dedupe_batch(rows: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFram
 
 
 def start_dedupe(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                 files_per_batch: int | None = 1) -> StreamingQuery:
+                 files_per_batch: int | None = 1,
+                 available_now: bool = True) -> StreamingQuery:
     memory = BatchState(spark, f"{out_dir}/state", STATE)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -91,8 +92,8 @@ def start_dedupe(spark: SparkSession, source_dir: str, out_dir: str, checkpoint:
         rows.unpersist()
 
     stream = file_stream(spark, source_dir, CARD_TXNS, files_per_batch)
-    return (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return start(writer, available_now)
 
 
 def kept_rows(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..operators import edits
 from ..schemas import ACCOUNT_EDITS
-from .common import BatchState, file_stream, read_batches, run_to_end, write_batch
+from .common import BatchState, file_stream, read_batches, run_to_end, start, write_batch
 
 WINNERS = StructType([StructField("SSN", LongType()), StructField("COLUMN_NAME", StringType()),
                       StructField("SEQ", LongType()), StructField("NEW_VALUE", StringType())])
@@ -25,7 +25,8 @@ REJECTED = StructType(ACCOUNT_EDITS.fields + [StructField("REASON", StringType()
 
 
 def start_apply_edits(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                      files_per_batch: int | None = 1) -> StreamingQuery:
+                      files_per_batch: int | None = 1,
+                      available_now: bool = True) -> StreamingQuery:
     winners = BatchState(spark, f"{out_dir}/winners", WINNERS)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -37,8 +38,8 @@ def start_apply_edits(spark: SparkSession, source_dir: str, out_dir: str, checkp
         rows.unpersist()
 
     stream = file_stream(spark, source_dir, ACCOUNT_EDITS, files_per_batch)
-    return (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return start(writer, available_now)
 
 
 def current_customers(spark: SparkSession, customers: DataFrame, out_dir: str) -> DataFrame:

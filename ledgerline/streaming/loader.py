@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.cleaning import clean_transactions
 from ..schemas import CARD_TXNS, TRANSACTION_COLUMNS
-from .common import file_stream, run_to_end
+from .common import file_stream, run_to_end, start
 
 
 def start_transactions_load(spark: SparkSession, source_dir: str, table_dir: str,
@@ -24,8 +24,7 @@ def start_transactions_load(spark: SparkSession, source_dir: str, table_dir: str
     cleaned = clean_transactions(file_stream(spark, source_dir, CARD_TXNS, files_per_batch))
     writer = (cleaned.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).partitionBy("TXN_MONTH"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(table_dir)
+    return start(writer.option("path", table_dir), available_now)
 
 
 def load_transactions(spark: SparkSession, source_dir: str, table_dir: str,

@@ -160,3 +160,16 @@ def test_quarantines_hold_exactly_the_rejected_rows(spark, sf001, tmp_path):
     quarantined = spark.read.parquet(str(tmp_path / "requests"))
     assert quarantined.count() == checked.where(~F.col("IS_VALID")).count()
     assert quarantined.where(F.col("REASON").isNull()).count() == 0
+
+
+def test_stream_load_can_run_continuously(spark, sf0001, tmp_path):
+    raw = tables.card_txns(spark, sf0001)
+    src, out, ck = (str(tmp_path / p) for p in ("src", "table", "ck"))
+    _stage(spark, raw, src, "RECEIVED_AT", 2)
+    query = loader.start_transactions_load(spark, src, out, ck, available_now=False)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = loader.load_transactions_table(spark, out)
+    assert_same_multiset(_rows(got), _rows(cleaning.clean_transactions(raw)))
