@@ -210,3 +210,17 @@ def assemble_documents(doc_lines: DataFrame) -> DataFrame:
         F.struct("PART", "TIMEID", F.coalesce("TRANSACTION_ID", F.lit(0)), "LINE")))
     return (doc_lines.groupBy("CUST_CC_NO", "PERIOD_START")
             .agg(F.array_join(F.transform(ordered, lambda s: s["LINE"]), "\n").alias("DOCUMENT")))
+
+
+def write_statement_documents(doc_lines: DataFrame, path: str) -> None:
+    """Write printable statements as text, one folder per billing month.
+
+    Range partitioning on (month, card) keeps each statement inside one task
+    and its rows contiguous; the sort inside each task puts every statement's
+    lines in reading order. ``path`` must not exist yet.
+    """
+    ordered = (doc_lines.repartitionByRange("PERIOD_START", "CUST_CC_NO")
+               .sortWithinPartitions("PERIOD_START", "CUST_CC_NO", "PART", "TIMEID",
+                                     "TRANSACTION_ID"))
+    ordered.select("PERIOD_START", "LINE").write.mode("errorifexists").partitionBy(
+        "PERIOD_START").text(path)

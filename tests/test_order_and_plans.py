@@ -124,3 +124,20 @@ def test_lookup_gives_at_most_one_row(spark, sf001):
     from ledgerline.plans import accounts
     assert accounts.customer_lookup(spark, sf001).count() == 1
     assert accounts.customer_lookup(spark, sf001, ssn=1).count() == 0
+
+
+def test_statement_documents_print_in_reading_order(spark, sf0001, tmp_path):
+    import glob
+    from ledgerline.operators.billing import write_statement_documents
+    docs = billing.statement_documents(spark, sf0001)
+    out = str(tmp_path / "docs")
+    write_statement_documents(docs, out)
+    lines = []
+    for f in sorted(glob.glob(out + "/PERIOD_START=2017-03-01/*.txt")):
+        lines += open(f, encoding="utf-8").read().splitlines()
+    assert lines and lines[1].startswith("CREDIT CARD STATEMENT - 03/2017")
+    starts = [i for i, line in enumerate(lines) if line.startswith("CREDIT CARD STATEMENT")]
+    expected = billing.monthly_statements_all(spark, sf0001).where(
+        F.col("PERIOD_START") == dt.date(2017, 3, 1)).count()
+    assert len(starts) == expected
+    assert spark.read.text(out).count() == docs.count()
