@@ -173,3 +173,28 @@ def test_stream_load_can_run_continuously(spark, sf0001, tmp_path):
         query.stop()
     got = loader.load_transactions_table(spark, out)
     assert_same_multiset(_rows(got), _rows(cleaning.clean_transactions(raw)))
+
+
+def test_approval_breakdown_sums_to_total(spark, sf001):
+    from ledgerline.plans import reports
+    rate = reports.self_employed_approval_rate(spark, sf001).first()
+    rows = dict(reports.self_employed_approval_breakdown(spark, sf001).collect())
+    assert set(rows) == {"Approved", "Not Approved"}
+    assert rows["Approved"] == rate["APPROVED"] and sum(rows.values()) == rate["TOTAL"]
+
+
+def test_edits_applied_twice_give_the_same_table(spark, sf001, tmp_path):
+    from ledgerline.operators import edits
+    from ledgerline.plans import inputs
+    once = accounts.update_customers(spark, sf001, str(tmp_path / "one"))
+    twice = accounts.update_customers(spark, sf001, str(tmp_path / "two"))
+    assert sorted(_rows(once)) == sorted(_rows(twice))
+    # Applying the same edits to the edited table changes nothing for people
+    # whose SSN no edit touches (an SSN edit re-keys its rows).
+    raw_edits = tables.account_edits(spark, sf001)
+    ssn_edits = raw_edits.where(F.lower(F.trim("FIELD")) == "ssn")
+    touched = ssn_edits.select("SSN").union(
+        ssn_edits.select(F.trim("NEW_VALUE").try_cast("long").alias("SSN"))).distinct()
+    again = edits.apply_edits(edits.apply_edits(inputs.customers(spark, sf001), raw_edits), raw_edits)
+    assert_same_multiset(_rows(again.join(touched, "SSN", "left_anti")),
+                         _rows(once.join(touched, "SSN", "left_anti")))
