@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StringType, IntegerType, StructField, St
 from ..functions import dates
 from ..operators.cleaning import clean_transactions
 from ..schemas import CARD_TXNS, MONEY, TRANSACTIONS
-from .common import file_stream, read_batches, run_to_end, start, write_batch
+from .common import PartialTable, file_stream, read_batches, run_to_end, start, write_batch
 
 CLOSE_GRACE_DAYS = 7
 
@@ -46,14 +46,25 @@ def partial_charges(tagged: DataFrame) -> DataFrame:
         F.count_if(~on_time).alias("LATE_COUNT"))
 
 
+def _merge_partials() -> list:
+    return [F.sum("ON_TIME_COUNT").cast("long").alias("ON_TIME_COUNT"),
+            F.sum("CHARGES").cast(MONEY).alias("CHARGES"),
+            F.sum("LATE_COUNT").cast("long").alias("LATE_COUNT")]
+
+
+def _partials(spark: SparkSession, out_dir: str, compact_every: int = 10) -> PartialTable:
+    return PartialTable(spark, f"{out_dir}/partials", PARTIALS, ["CUST_CC_NO", "TXN_MONTH"],
+                        _merge_partials(), compact_every)
+
+
 def start_monthly_charges(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                           files_per_batch: int | None = 1,
-                          available_now: bool = True) -> StreamingQuery:
-    partials_dir, late_dir = f"{out_dir}/partials", f"{out_dir}/late_rows"
+                          available_now: bool = True, compact_every: int = 10) -> StreamingQuery:
+    partials, late_dir = _partials(spark, out_dir, compact_every), f"{out_dir}/late_rows"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         tagged = classify(clean_transactions(batch)).persist()
-        write_batch(partial_charges(tagged), partials_dir, batch_id)
+        partials.write(partial_charges(tagged), batch_id)
         write_batch(tagged.where(~F.col("ON_TIME")).drop("ON_TIME"), late_dir, batch_id)
         tagged.unpersist()
 
@@ -64,11 +75,9 @@ def start_monthly_charges(spark: SparkSession, source_dir: str, out_dir: str, ch
 
 def monthly_charges(spark: SparkSession, out_dir: str) -> DataFrame:
     """Charges per card and month from all committed micro-batches."""
-    parts = read_batches(spark, f"{out_dir}/partials", PARTIALS)
-    return parts.groupBy("CUST_CC_NO", "TXN_MONTH").agg(
-        F.sum("ON_TIME_COUNT").cast("long").alias("ON_TIME_COUNT"),
-        F.coalesce(F.sum("CHARGES"), F.lit(Decimal("0.00"))).cast(MONEY).alias("CHARGES"),
-        F.sum("LATE_COUNT").cast("long").alias("LATE_COUNT"))
+    parts = _partials(spark, out_dir).read()
+    merged = parts.groupBy("CUST_CC_NO", "TXN_MONTH").agg(*_merge_partials())
+    return merged.withColumn("CHARGES", F.coalesce(F.col("CHARGES"), F.lit(Decimal("0.00"))))
 
 
 def late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -78,6 +87,6 @@ def late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_monthly_charges(spark: SparkSession, source_dir: str, out_dir: str,
-                        checkpoint: str) -> DataFrame:
-    run_to_end(start_monthly_charges(spark, source_dir, out_dir, checkpoint))
+                        checkpoint: str, compact_every: int = 10) -> DataFrame:
+    run_to_end(start_monthly_charges(spark, source_dir, out_dir, checkpoint, compact_every=compact_every))
     return monthly_charges(spark, out_dir)

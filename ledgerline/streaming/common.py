@@ -95,3 +95,48 @@ def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
+
+
+class PartialTable:
+    """Per-batch partial aggregates with periodic compaction.
+
+    Each micro-batch commits its partial rows under ``batches/``. Every
+    ``compact_every`` batches the newest snapshot and the batches after it
+    are merged (``merge``: the aggregate that combines partials, grouped by
+    ``keys``) into a snapshot under ``compacted/`` covering every batch up to
+    that one. Readers take the newest committed snapshot plus the batches
+    after it, so the number of folders read stays bounded however long the
+    stream runs. A retried batch recompacts the same content into a newer
+    attempt.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, schema: StructType, keys: list[str],
+                 merge: list, compact_every: int = 10):
+        self.spark = spark
+        self.base = base.rstrip("/")
+        self.schema = schema
+        self.keys = keys
+        self.merge = merge
+        self.compact_every = compact_every
+
+    def _read(self, upto: int | None = None) -> DataFrame:
+        snaps = committed_batches(self.spark, f"{self.base}/compacted")
+        if upto is not None:
+            snaps = {k: p for k, p in snaps.items() if k <= upto}
+        covered = max(snaps) if snaps else -1
+        batches = {k: p for k, p in committed_batches(self.spark, f"{self.base}/batches").items()
+                   if k > covered and (upto is None or k <= upto)}
+        paths = ([snaps[covered]] if snaps else []) + list(batches.values())
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.fieldNames())
+
+    def write(self, partial: DataFrame, batch_id: int) -> None:
+        write_batch(partial, f"{self.base}/batches", batch_id)
+        if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
+            merged = self._read(upto=batch_id).groupBy(*self.keys).agg(*self.merge)
+            write_batch(merged.select(*self.schema.fieldNames()), f"{self.base}/compacted", batch_id)
+
+    def read(self) -> DataFrame:
+        """All committed partial rows (snapshot plus newer batches), not yet combined."""
+        return self._read()

@@ -18,7 +18,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from ..functions import dates
 from ..operators.cleaning import clean_transactions
 from ..schemas import CARD_TXNS, MONEY
-from .common import file_stream, read_batches, run_to_end, start, write_batch
+from .common import PartialTable, file_stream, run_to_end, start
 
 CLOSE_AFTER_DAYS = 3
 
@@ -40,12 +40,23 @@ def partial_totals(rows: DataFrame) -> DataFrame:
         F.sum("TRANSACTION_VALUE").cast(MONEY).alias("TOTAL_VALUE"))
 
 
+def _merge_partials() -> list:
+    return [F.sum("TXN_COUNT").cast("long").alias("TXN_COUNT"),
+            F.sum("TOTAL_VALUE").cast(MONEY).alias("TOTAL_VALUE")]
+
+
+def _partials(spark: SparkSession, out_dir: str, compact_every: int = 10) -> PartialTable:
+    return PartialTable(spark, f"{out_dir}/partials", PARTIALS, ["TXN_DATE", "TRANSACTION_TYPE"],
+                        _merge_partials(), compact_every)
+
+
 def start_daily_type_totals(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                             files_per_batch: int | None = 1,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True, compact_every: int = 10) -> StreamingQuery:
+    partials = _partials(spark, out_dir, compact_every)
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(partial_totals(on_time_rows(clean_transactions(batch))),
-                    f"{out_dir}/partials", batch_id)
+        partials.write(partial_totals(on_time_rows(clean_transactions(batch))), batch_id)
 
     stream = file_stream(spark, source_dir, CARD_TXNS, files_per_batch)
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -53,13 +64,12 @@ def start_daily_type_totals(spark: SparkSession, source_dir: str, out_dir: str,
 
 
 def daily_type_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    parts = read_batches(spark, f"{out_dir}/partials", PARTIALS)
-    return parts.groupBy("TXN_DATE", "TRANSACTION_TYPE").agg(
-        F.sum("TXN_COUNT").cast("long").alias("TXN_COUNT"),
-        F.coalesce(F.sum("TOTAL_VALUE"), F.lit(Decimal("0.00"))).cast(MONEY).alias("TOTAL_VALUE"))
+    parts = _partials(spark, out_dir).read()
+    merged = parts.groupBy("TXN_DATE", "TRANSACTION_TYPE").agg(*_merge_partials())
+    return merged.withColumn("TOTAL_VALUE", F.coalesce(F.col("TOTAL_VALUE"), F.lit(Decimal("0.00"))))
 
 
 def run_daily_type_totals(spark: SparkSession, source_dir: str, out_dir: str,
-                          checkpoint: str) -> DataFrame:
-    run_to_end(start_daily_type_totals(spark, source_dir, out_dir, checkpoint))
+                          checkpoint: str, compact_every: int = 10) -> DataFrame:
+    run_to_end(start_daily_type_totals(spark, source_dir, out_dir, checkpoint, compact_every=compact_every))
     return daily_type_totals(spark, out_dir)

@@ -111,13 +111,14 @@ def test_stream_load_survives_a_restart_without_duplicates(spark, sf0001, tmp_pa
 def test_stream_charges_do_not_depend_on_batching(spark, sf0001, tmp_path):
     raw = tables.card_txns(spark, sf0001)
     results = []
-    for parts in (1, 4):
+    for parts, compact_every in ((1, 0), (5, 2)):
         base = tmp_path / f"p{parts}"
         _stage(spark, raw, str(base / "src"), "RECEIVED_AT", parts)
         results.append(_rows(charges.run_monthly_charges(spark, str(base / "src"), str(base / "out"),
-                                                         str(base / "ck"))))
+                                                         str(base / "ck"), compact_every)))
         late = charges.late_rows(spark, str(base / "out"))
         assert late.count() == sum(int(r[4][1]) for r in results[-1])
+    assert os.path.isdir(tmp_path / "p5" / "out" / "partials" / "compacted")
     assert sorted(results[0]) == sorted(results[1])
 
 
