@@ -80,3 +80,17 @@ def late_arrival_summary(txns: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("ROW_COUNT"),
         F.count_if(late).alias("LATE_COUNT"),
         F.max(delay).cast("int").alias("MAX_DELAY_DAYS"))
+
+
+def card_daily_velocity(txns: DataFrame, max_count: int, max_value) -> DataFrame:
+    """Card days whose transaction count exceeds ``max_count`` or whose value exceeds ``max_value``.
+
+    One partial aggregate per card and day (combined map-side, so a card with
+    a large share of all rows ships one row per day and task).
+    """
+    daily = (txns.where(F.col("CUST_CC_NO").isNotNull() & F.col("TXN_DATE").isNotNull())
+             .groupBy("CUST_CC_NO", "TXN_DATE")
+             .agg(F.count(F.lit(1)).alias("TXN_COUNT"),
+                  F.coalesce(F.sum("TRANSACTION_VALUE"), F.lit(0)).cast("decimal(18,2)")
+                  .alias("TOTAL_VALUE")))
+    return daily.where((F.col("TXN_COUNT") > max_count) | (F.col("TOTAL_VALUE") > F.lit(max_value)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,3 +65,15 @@ def customers_without_transactions(spark: SparkSession, tables_dir: str) -> Data
 def late_arrival_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month: rows, rows arriving after the month closed, and the longest delay."""
     return quality.late_arrival_summary(inputs.transactions(spark, tables_dir))
+
+
+# Review thresholds of the velocity check: more transactions, or more value, on one day.
+VELOCITY_MAX_COUNT = 10
+VELOCITY_MAX_VALUE = Decimal("1000.00")
+
+
+def card_daily_velocity(spark: SparkSession, tables_dir: str, max_count: int = VELOCITY_MAX_COUNT,
+                        max_value: Decimal = VELOCITY_MAX_VALUE) -> DataFrame:
+    """Card days with more than ``max_count`` transactions or more than ``max_value`` in value,
+    for fraud review."""
+    return quality.card_daily_velocity(inputs.transactions(spark, tables_dir), max_count, max_value)
