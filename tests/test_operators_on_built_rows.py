@@ -109,3 +109,21 @@ def test_feed_parsing_on_built_bodies(spark):
     assert recs["LP2"]["Credit_History"] is None and recs["LP2"]["Married"] == " Yes"
     assert recs["LP5"]["Credit_History"] is None and recs["LP5"]["Dependents"] == "3"
     assert recs["LP2"]["POSITION"] == 1 and recs["LP1"]["POSITION"] == 0
+
+
+def test_range_summaries_clamp_to_the_calendar(spark, tmp_path):
+    from ledgerline.plans import requests
+    ts = dt.datetime(2019, 1, 1)
+    txns = [(i, "C1", 1, 1, "Gas", Decimal(v) if v else None, 2018, 1, d, ts)
+            for i, (d, v) in enumerate([(10, "1.00"), (10, "2.00"), (12, None), (20, "4.00")], 1)]
+    spark.createDataFrame(txns, schemas.CARD_TXNS).write.parquet(str(tmp_path / "card_txns.parquet"))
+    asks = [("20180101", "20180131"), ("20180111", "20180112"), ("20180121", "20180301"),
+            ("20180115", "20180110"), ("20170101", "20180109"), ("20180110", "20180110"),
+            ("20180112", "20180112"), ("20180201", "20180301")]
+    reqs = [(i, ts, "range", None, None, None, None, None, s, e) for i, (s, e) in enumerate(asks, 1)]
+    spark.createDataFrame(reqs, schemas.ACCOUNT_REQUESTS).write.parquet(
+        str(tmp_path / "account_requests.parquet"))
+    got = {r[0]: (r[1], r[2]) for r in requests.range_request_summaries(spark, str(tmp_path)).collect()}
+    assert got == {1: (4, Decimal("7.00")), 2: (1, Decimal("0.00")), 3: (0, Decimal("0.00")),
+                   4: (0, Decimal("0.00")), 5: (0, Decimal("0.00")), 6: (2, Decimal("3.00")),
+                   7: (1, Decimal("0.00")), 8: (0, Decimal("0.00"))}
