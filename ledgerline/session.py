@@ -38,6 +38,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     path = sc.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
+        if path:
+            # Named in the configuration but not yet applied to the context:
+            # apply it, so that DataFrame.checkpoint() writes there too.
+            sc.setCheckpointDir(path)
+            path = sc.getCheckpointDir() or path
     if not path:
         raise RuntimeError(
             "No checkpoint directory is set: configure spark.checkpoint.dir "
