@@ -199,3 +199,11 @@ def test_edits_applied_twice_give_the_same_table(spark, sf001, tmp_path):
     again = edits.apply_edits(edits.apply_edits(inputs.customers(spark, sf001), raw_edits), raw_edits)
     assert_same_multiset(_rows(again.join(touched, "SSN", "left_anti")),
                          _rows(once.join(touched, "SSN", "left_anti")))
+
+
+def test_clustered_publish_holds_the_same_rows(spark, sf0001, tmp_path):
+    plain, clustered = str(tmp_path / "plain"), str(tmp_path / "clustered")
+    publishing.etl_load_all(spark, sf0001, plain)
+    publishing.etl_load_all(spark, sf0001, clustered, cluster_months=True)
+    assert_same_multiset(_rows(publishing.published_table(spark, clustered, "transactions")),
+                         _rows(publishing.published_table(spark, plain, "transactions")))
