@@ -127,3 +127,23 @@ def test_range_summaries_clamp_to_the_calendar(spark, tmp_path):
     assert got == {1: (4, Decimal("7.00")), 2: (1, Decimal("0.00")), 3: (0, Decimal("0.00")),
                    4: (0, Decimal("0.00")), 5: (0, Decimal("0.00")), 6: (2, Decimal("3.00")),
                    7: (1, Decimal("0.00")), 8: (0, Decimal("0.00"))}
+
+
+def test_etl_passes_unknown_columns_through(spark, sf0001, tmp_path):
+    import os
+    from pyspark.sql import functions as F
+    from ledgerline.plans import publishing
+    src = tmp_path / "tables"
+    for name in ("cardholders", "card_txns", "bank_branches", "loan_apps"):
+        df = spark.read.parquet(os.path.join(sf0001, f"{name}.parquet"))
+        if name in ("cardholders", "card_txns"):
+            df = df.withColumn("SOURCE_SYSTEM", F.lit("made-up-feed"))  # an extra column
+        df.write.parquet(str(src / f"{name}.parquet"))
+    target = str(tmp_path / "published")
+    counts = dict(publishing.etl_load_all(spark, str(src), target).collect())
+    assert counts["customers"] == 67 and counts["transactions"] == 5236
+    for name in ("customers", "transactions"):
+        cols = publishing.published_table(spark, target, name).columns
+        assert "SOURCE_SYSTEM" in cols
+    customers = publishing.published_table(spark, target, "customers")
+    assert customers.columns[-2:] == ["FULL_STREET_ADDRESS", "CUST_PHONE"]
