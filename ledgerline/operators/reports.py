@@ -114,6 +114,34 @@ def spend_by_state_month(txns: DataFrame, customers: DataFrame) -> DataFrame:
             .agg(F.sum("N").alias("TXN_COUNT"), money_sum(F.col("S")).alias("TOTAL_VALUE")))
 
 
+def out_of_state_spend(txns: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:
+    """Per card holder's state and month: all transactions, and those made at a branch in another state.
+
+    Transactions are summed per card, branch and month first, so a card with
+    very many transactions shrinks to one row per branch and month before any
+    join. Each branch code then gets one state (its latest updated row; the
+    master is small and is broadcast by the adaptive planner when its measured
+    size allows), and each card its holder's state. A transaction whose branch
+    or holder state is unknown never counts as out of state; cards without a
+    holder are left out, as in the state report.
+    """
+    per_card = (txns.where(F.col("TXN_MONTH").isNotNull() & F.col("CUST_CC_NO").isNotNull())
+                .groupBy("CUST_CC_NO", "BRANCH_CODE", "TXN_MONTH")
+                .agg(F.count(F.lit(1)).alias("N"), F.sum("TRANSACTION_VALUE").alias("S")))
+    branch_state = pick_one(branches.where(F.col("BRANCH_CODE").isNotNull()), ["BRANCH_CODE"],
+                            [latest_update_first(F.col("LAST_UPDATED")), F.col("BRANCH_STATE")],
+                            ["BRANCH_STATE"]).withColumnRenamed("BRANCH_CODE", "CODE")
+    located = per_card.join(branch_state, per_card.BRANCH_CODE == branch_state.CODE, "left")
+    holders = card_holders(customers).select("CREDIT_CARD_NO", "CUST_STATE")
+    joined = located.join(holders, located.CUST_CC_NO == holders.CREDIT_CARD_NO, "inner")
+    away = F.coalesce(F.col("BRANCH_STATE") != F.col("CUST_STATE"), F.lit(False))
+    return (joined.groupBy("CUST_STATE", "TXN_MONTH")
+            .agg(F.sum("N").alias("TXN_COUNT"), money_sum(F.col("S")).alias("TOTAL_VALUE"),
+                 F.coalesce(F.sum(F.when(away, F.col("N"))), F.lit(0)).cast("long")
+                 .alias("OUT_OF_STATE_COUNT"),
+                 money_sum(F.when(away, F.col("S"))).alias("OUT_OF_STATE_VALUE")))
+
+
 def monthly_spend_by_type(txns: DataFrame) -> DataFrame:
     """Per month and exact type: rows, value and refunds (values below zero)."""
     return (txns.where(F.col("TXN_MONTH").isNotNull())

@@ -54,6 +54,13 @@ def branch_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
                                            tables.bank_branches(spark, tables_dir))
 
 
+def out_of_state_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly spend per card holder's state, with the part made at branches in other states."""
+    return reports.out_of_state_spend(inputs.transactions(spark, tables_dir),
+                                      inputs.customers(spark, tables_dir),
+                                      tables.bank_branches(spark, tables_dir))
+
+
 def spend_by_state_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly transaction count and value per card holder's state of residence."""
     return reports.spend_by_state_month(inputs.transactions(spark, tables_dir),

@@ -147,3 +147,42 @@ def test_etl_passes_unknown_columns_through(spark, sf0001, tmp_path):
         assert "SOURCE_SYSTEM" in cols
     customers = publishing.published_table(spark, target, "customers")
     assert customers.columns[-2:] == ["FULL_STREET_ADDRESS", "CUST_PHONE"]
+
+
+def test_out_of_state_spend_on_built_rows(spark):
+    from ledgerline.operators import reports
+    customers = _customers(spark, [
+        {"SSN": "100", "CREDIT_CARD_NO": "C1", "FIRST_NAME": "amy", "CUST_STATE": "PA",
+         "LAST_UPDATED": "2018-01-01T00:00:00.000+00:00"},
+        {"SSN": "200", "CREDIT_CARD_NO": "C2", "FIRST_NAME": "bob", "CUST_STATE": None},
+    ])
+    branch_cols = [f.name for f in schemas.BANK_BRANCHES.fields]
+    branch_rows = [
+        {"BRANCH_CODE": 1, "BRANCH_STATE": "PA", "LAST_UPDATED": "2018-01-01T00:00:00.000+00:00"},
+        # the same code again, updated later and moved to another state: the later row wins
+        {"BRANCH_CODE": 2, "BRANCH_STATE": "PA", "LAST_UPDATED": "2017-01-01T00:00:00.000+00:00"},
+        {"BRANCH_CODE": 2, "BRANCH_STATE": "NJ", "LAST_UPDATED": "2018-01-01T00:00:00.000+00:00"},
+        {"BRANCH_CODE": 3, "BRANCH_STATE": None},
+    ]
+    branches = spark.createDataFrame(
+        [tuple(r.get(c) for c in branch_cols) for r in branch_rows], schemas.BANK_BRANCHES)
+    ts = dt.datetime(2019, 1, 1)
+    txns = _txns(spark, [
+        (1, "C1", 100, 1, "Gas", Decimal("10.00"), 2019, 1, 5, ts),   # home state
+        (2, "C1", 100, 2, "Gas", Decimal("20.00"), 2019, 1, 6, ts),   # branch now in NJ
+        (2, "C1", 100, 2, "Gas", Decimal("20.00"), 2019, 1, 6, ts),   # repeated row counts again
+        (3, "C1", 100, 3, "Gas", Decimal("40.00"), 2019, 1, 7, ts),   # branch state unknown
+        (4, "C1", 100, 9, "Gas", Decimal("80.00"), 2019, 1, 8, ts),   # code without a branch
+        (5, "C1", 100, 2, "Gas", None, 2019, 2, 1, ts),               # only a null value
+        (6, "C2", 200, 2, "Gas", Decimal("5.00"), 2019, 1, 9, ts),    # holder state unknown
+        (7, "C9", 100, 2, "Gas", Decimal("5.00"), 2019, 1, 9, ts),    # card without holder
+        (8, "C1", 100, 2, "Gas", Decimal("5.00"), 2019, 2, 30, ts),   # no such day
+    ])
+    got = {(r["CUST_STATE"], r["TXN_MONTH"]): (r["TXN_COUNT"], r["TOTAL_VALUE"], r["OUT_OF_STATE_COUNT"],
+                                              r["OUT_OF_STATE_VALUE"])
+           for r in reports.out_of_state_spend(txns, customers, branches).collect()}
+    assert got == {
+        ("PA", 201901): (5, Decimal("170.00"), 2, Decimal("40.00")),
+        ("PA", 201902): (1, Decimal("0.00"), 1, Decimal("0.00")),
+        (None, 201901): (1, Decimal("5.00"), 0, Decimal("0.00")),
+    }
