@@ -142,6 +142,38 @@ def out_of_state_spend(txns: DataFrame, customers: DataFrame, branches: DataFram
                  money_sum(F.when(away, F.col("S"))).alias("OUT_OF_STATE_VALUE")))
 
 
+def _month_index(yyyymm) -> F.Column:
+    """Months since year 0 of a yyyymm month number, so that differences count months."""
+    return F.floor(yyyymm / 100) * 12 + yyyymm % 100
+
+
+def inactive_cards(txns: DataFrame, customers: DataFrame, min_months: int = 6) -> DataFrame:
+    """Held cards whose last transaction month lies ``min_months`` or more before the latest one.
+
+    The latest month of the whole transaction table is one number, read in a
+    separate small aggregate job (partial maxima per task, one value back).
+    Each card's last month is a map-side combined maximum, so a card with
+    very many transactions costs one row per task before the shuffle; only
+    the inactive cards are then joined to their holders. Cards without any
+    dated transaction are not listed (the unused-customer check covers those).
+    """
+    dated = txns.where(F.col("TXN_MONTH").isNotNull() & F.col("CUST_CC_NO").isNotNull())
+    latest = dated.agg(F.max("TXN_MONTH")).first()[0]
+    per_card = dated.groupBy("CUST_CC_NO").agg(F.max("TXN_MONTH").alias("LAST_TXN_MONTH"))
+    if latest is None:
+        per_card = per_card.withColumn("MONTHS_INACTIVE", F.lit(None).cast("int"))
+    else:
+        per_card = per_card.withColumn(
+            "MONTHS_INACTIVE",
+            (_month_index(F.lit(latest)) - _month_index(F.col("LAST_TXN_MONTH"))).cast("int"))
+    quiet = per_card.where(F.col("MONTHS_INACTIVE") >= F.lit(min_months))
+    holders = card_holders(customers).select("CREDIT_CARD_NO", "SSN", "FIRST_NAME", "LAST_NAME")
+    joined = quiet.join(holders, quiet.CUST_CC_NO == holders.CREDIT_CARD_NO, "inner")
+    return joined.select("CREDIT_CARD_NO", "SSN",
+                         full_name(F.col("FIRST_NAME"), F.col("LAST_NAME")).alias("CUSTOMER_NAME"),
+                         "LAST_TXN_MONTH", "MONTHS_INACTIVE")
+
+
 def monthly_spend_by_type(txns: DataFrame) -> DataFrame:
     """Per month and exact type: rows, value and refunds (values below zero)."""
     return (txns.where(F.col("TXN_MONTH").isNotNull())

@@ -61,6 +61,12 @@ def out_of_state_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       tables.bank_branches(spark, tables_dir))
 
 
+def inactive_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held cards with no transaction in the last six months of the table, for retention offers."""
+    return reports.inactive_cards(inputs.transactions(spark, tables_dir),
+                                  inputs.customers(spark, tables_dir))
+
+
 def spend_by_state_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly transaction count and value per card holder's state of residence."""
     return reports.spend_by_state_month(inputs.transactions(spark, tables_dir),

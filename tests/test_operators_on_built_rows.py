@@ -186,3 +186,24 @@ def test_out_of_state_spend_on_built_rows(spark):
         ("PA", 201902): (1, Decimal("0.00"), 1, Decimal("0.00")),
         (None, 201901): (1, Decimal("5.00"), 0, Decimal("0.00")),
     }
+
+
+def test_inactive_cards_on_built_rows(spark):
+    from ledgerline.operators import reports
+    customers = _customers(spark, [
+        {"SSN": "100", "CREDIT_CARD_NO": "C1", "FIRST_NAME": "amy", "LAST_NAME": "old"},
+        {"SSN": "200", "CREDIT_CARD_NO": "C2", "FIRST_NAME": "bob", "LAST_NAME": None},
+        {"SSN": "300", "CREDIT_CARD_NO": "C3", "FIRST_NAME": "cy", "LAST_NAME": "busy"},
+    ])
+    ts = dt.datetime(2019, 1, 1)
+    txns = _txns(spark, [
+        (1, "C1", 100, 1, "Gas", Decimal("1.00"), 2018, 7, 31, ts),   # six months before the latest
+        (2, "C2", 200, 1, "Gas", Decimal("1.00"), 2018, 8, 1, ts),    # five months before
+        (3, "C3", 300, 1, "Gas", Decimal("1.00"), 2019, 1, 2, ts),    # the latest month
+        (4, "C2", 200, 1, "Gas", Decimal("1.00"), 2019, 2, 30, ts),   # no such day: ignored
+        (5, "C9", 100, 1, "Gas", Decimal("1.00"), 2017, 1, 1, ts),    # card without holder
+        (6, "C2", 200, 1, "Gas", None, 2017, 1, 1, ts),               # older row of a card
+    ])
+    got = [tuple(r) for r in reports.inactive_cards(txns, customers).collect()]
+    assert got == [("C1", 100, "Amy Old", 201807, 6)]
+    assert reports.inactive_cards(txns.limit(0), customers).count() == 0
