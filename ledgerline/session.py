@@ -32,22 +32,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Reads the session's checkpoint directory (set through
     ``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``). Jobs that
     stage tables, checkpoints or models write below it, so every executor and
-    a restarted driver can see them.
+    a restarted driver can see them. Where none is set, a folder in the
+    session's warehouse (``spark.sql.warehouse.dir``) is used, which executors
+    share as well.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            # Named in the configuration but not yet applied to the context:
-            # apply it, so that DataFrame.checkpoint() writes there too.
-            sc.setCheckpointDir(path)
-            path = sc.getCheckpointDir() or path
-    if not path:
-        raise RuntimeError(
-            "No checkpoint directory is set: configure spark.checkpoint.dir "
-            "(a folder every executor can reach) before running this job")
-    return path.rstrip("/")
+    if not sc.getCheckpointDir():
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(named or f"{warehouse}/_checkpoints")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
