@@ -21,6 +21,9 @@ from . import documents
 
 MAX_SHARE = 0.1
 MIN_PAGES = 5
+#: Line hashes that may be sent to every executor (8 bytes each), and the parts of a site beyond that.
+MAX_BROADCAST = 1_000_000
+SALTS = 64
 
 
 def _lines(text: Column) -> Column:
@@ -49,6 +52,21 @@ def repeated_lines(pages: DataFrame, site: str = "source", text: str = "text",
             .groupBy("site").agg(F.collect_list("line").alias("lines")))
 
 
+def _with_lines(rows: DataFrame, key: Column, found: DataFrame) -> DataFrame:
+    """``rows`` left joined with ``found`` (the lines of each site).
+
+    Short lists are broadcast. Beyond MAX_BROADCAST entries in all, rows are
+    dealt by site and one of SALTS numbers, so that a site with a large part of
+    all rows is spread over many tasks.
+    """
+    entries = found.agg(F.sum(F.size("lines") + 1)).first()[0] or 0
+    if entries <= MAX_BROADCAST:
+        return rows.join(F.broadcast(found), key == F.col("site"), "left")
+    salted = found.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.withColumn("at", F.monotonically_increasing_id() % SALTS).join(
+        salted, (key == F.col("site")) & (F.col("at") == F.col("salt")), "left")
+
+
 def drop_repeated_lines(pages: DataFrame, site: str = "source", text: str = "text",
                         max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
     """``pages`` with the boilerplate lines of their site taken out of the text.
@@ -59,9 +77,8 @@ def drop_repeated_lines(pages: DataFrame, site: str = "source", text: str = "tex
     or a text are returned as they are. A page of nothing but boilerplate
     becomes an empty text.
     """
-    found = repeated_lines(pages, site, text, max_share, min_pages)
-    row = pages.select(F.struct("*").alias("row"))
-    joined = row.join(found, F.col(f"row.{site}") == found.site, "left")
+    found = documents.settled(repeated_lines(pages, site, text, max_share, min_pages))
+    joined = _with_lines(pages.select(F.struct("*").alias("row")), F.col(f"row.{site}"), found)
     kept = F.filter(_lines(F.col(f"row.{text}")), lambda x: ~F.array_contains("lines", F.xxhash64(x)))
     value = F.when(F.col("lines").isNull() | F.col(f"row.{text}").isNull(), F.col(f"row.{text}")).otherwise(
         F.array_join(kept, "\n"))
