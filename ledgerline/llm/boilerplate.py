@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import settled
 from . import documents
 
 MAX_SHARE = 0.1
@@ -44,7 +45,7 @@ def repeated_lines(pages: DataFrame, site: str = "source", text: str = "text",
     # A page's own row has no line, so that the page total comes from the same scan.
     marks = hashed.select("site", "page", F.explode(
         F.concat(F.array(F.lit(None).cast("long")), "lines")).alias("line")).distinct()
-    counts = documents.settled(marks.groupBy("site", "line").agg(F.count(F.lit(1)).alias("n"))
+    counts = settled(marks.groupBy("site", "line").agg(F.count(F.lit(1)).alias("n"))
                                .where(F.col("line").isNull() | (F.col("n") >= min_pages)))
     totals = counts.where(F.col("line").isNull()).select("site", F.col("n").alias("pages"))
     return (counts.where(F.col("line").isNotNull()).join(totals, "site")
@@ -77,7 +78,7 @@ def drop_repeated_lines(pages: DataFrame, site: str = "source", text: str = "tex
     or a text are returned as they are. A page of nothing but boilerplate
     becomes an empty text.
     """
-    found = documents.settled(repeated_lines(pages, site, text, max_share, min_pages))
+    found = settled(repeated_lines(pages, site, text, max_share, min_pages))
     joined = _with_lines(pages.select(F.struct("*").alias("row")), F.col(f"row.{site}"), found)
     kept = F.filter(_lines(F.col(f"row.{text}")), lambda x: ~F.array_contains("lines", F.xxhash64(x)))
     value = F.when(F.col("lines").isNull() | F.col(f"row.{text}").isNull(), F.col(f"row.{text}")).otherwise(

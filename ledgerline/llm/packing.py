@@ -25,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import settled
 from . import documents, tokens
 
 TOKENS = 2048
@@ -122,7 +123,7 @@ def pack(pieces: DataFrame, size: str = "length", capacity: int = TOKENS) -> Dat
     """
     pieces = pieces.drop("sequence_id", "offset", "filled")
     schema = pieces.select("*", *[F.lit(0).cast("long").alias(c) for c in ("sequence_id", "offset", "filled")]).schema
-    placed = documents.settled(pieces.mapInArrow(_packed(size, capacity, 0), schema))
+    placed = settled(pieces.mapInArrow(_packed(size, capacity, 0), schema))
     underfull = F.col("filled") < FULL * capacity
     final, partitions, round_no = [], None, 0
     while True:
@@ -133,7 +134,7 @@ def pack(pieces: DataFrame, size: str = "length", capacity: int = TOKENS) -> Dat
             break
         final.append(placed.where(~underfull))
         round_no += 1
-        placed = documents.settled(placed.where(underfull).coalesce(merged).mapInArrow(
+        placed = settled(placed.where(underfull).coalesce(merged).mapInArrow(
             _packed(size, capacity, round_no), schema))
         partitions = merged
     for part in final:
