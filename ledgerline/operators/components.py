@@ -1,14 +1,15 @@
 """Connected components of large graphs as iterated DataFrame joins and aggregates.
 
-Every node starts labelled with its own id. Each round (1) gives every node
-the smallest label among itself and its neighbours (a join of the edges with
-the labels, then a ``min`` aggregate that is combined map-side, so a node
-with a very high degree is reduced in each task before the shuffle), and
-(2) jumps pointers: a node takes its label's label, which halves chains. The
-labels are checkpointed each round to the shared checkpoint folder, so the
-lineage stays short and a lost executor recomputes one round at most. It
-stops when no label changes; every node then holds the smallest id of its
-component.
+Every node starts labelled with its own id. Each round looks at the labels at
+both ends of every edge: the smaller one is offered to the node with the
+larger one, and to the node that this larger label names, so that everything
+already gathered below it follows. Then pointers jump: a node takes its
+label's label. Long chains therefore collapse in a number of rounds that grows
+with the logarithm of their length. Offers are combined in each task before
+the shuffle, so a node with very many edges stays a few rows. Labels are
+checkpointed each round to the shared checkpoint folder: the lineage stays
+short and a lost executor recomputes one round at most. It stops when no label
+changes; every node then holds the smallest id of its component.
 
 Grouping through a shared key (a card, a phone) uses star edges: each member
 links to the key's smallest member, one edge per membership, never all pairs.
@@ -21,6 +22,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import settled
+
 log = logging.getLogger(__name__)
 
 
@@ -32,27 +35,29 @@ def star_edges(memberships: DataFrame, node: str, key: str) -> DataFrame:
     return m.join(hub, "K").where(F.col("A") != F.col("B")).select("A", "B")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Map each node to the smallest node id of its component.
 
-    ``nodes`` has a column NODE; ``edges`` has columns A and B (undirected).
-    Returns NODE, COMPONENT.
+    ``nodes`` has a column NODE; ``edges`` has columns A and B (undirected),
+    both of them nodes. Returns NODE, COMPONENT.
     """
-    both = edges.select("A", "B").unionByName(edges.select(F.col("B").alias("A"), F.col("A").alias("B")))
-    both = both.distinct().checkpoint(eager=True)
-    labels = nodes.select("NODE").distinct().withColumn("LABEL", F.col("NODE")).checkpoint(eager=True)
-    for round_no in range(1, max_rounds + 1):
-        offered = both.join(labels, both.B == labels.NODE).select(
-            F.col("A").alias("NODE"), "LABEL")
-        spread = labels.unionByName(offered).groupBy("NODE").agg(F.min("LABEL").alias("LABEL"))
+    edges = settled(edges.select("A", "B").where(F.col("A") != F.col("B")).distinct())
+    labels = settled(nodes.select("NODE").distinct().withColumn("LABEL", F.col("NODE")))
+    round_no = 0
+    while True:
+        round_no += 1
+        ends = (edges.join(labels.select(F.col("NODE").alias("A"), F.col("LABEL").alias("LA")), "A")
+                .join(labels.select(F.col("NODE").alias("B"), F.col("LABEL").alias("LB")), "B")
+                .where(F.col("LA") != F.col("LB")))
+        above = F.col("LA") > F.col("LB")
+        offers = ends.select(
+            F.explode(F.array(F.when(above, F.col("A")).otherwise(F.col("B")), F.greatest("LA", "LB"))).alias("NODE"),
+            F.least("LA", "LB").alias("LABEL"), F.lit(None).cast(labels.schema["LABEL"].dataType).alias("OLD"))
+        spread = (labels.select("NODE", "LABEL", F.col("LABEL").alias("OLD")).unionByName(offers)
+                  .groupBy("NODE").agg(F.min("LABEL").alias("LABEL"), F.min("OLD").alias("OLD")))
         parent = spread.select(F.col("NODE").alias("P"), F.col("LABEL").alias("PL"))
-        jumped = (spread.join(parent, spread.LABEL == parent.P, "left")
-                  .select("NODE", F.least("LABEL", F.coalesce("PL", "LABEL")).alias("LABEL")))
-        jumped = jumped.checkpoint(eager=True)
-        old = labels.select("NODE", F.col("LABEL").alias("OLD"))
-        changed = jumped.join(old, "NODE").where(F.col("LABEL") != F.col("OLD")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        labels = settled(spread.join(parent, spread.LABEL == parent.P, "left")
+                         .select("NODE", F.least("LABEL", "PL").alias("LABEL"), "OLD"))
+        if labels.where(F.col("LABEL") != F.col("OLD")).isEmpty():
             log.info("components converged after %d rounds", round_no)
             return labels.select("NODE", F.col("LABEL").alias("COMPONENT"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.kmeans import fixed_point_kmeans
+from ..session import settled
 from . import inputs
 
 # Spending categories of a card's share vector, in vector order.
@@ -29,7 +30,7 @@ def spend_shares(txns: DataFrame) -> DataFrame:
 
 def customer_spend_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five spend segments of cards (k-means fixed point) with each card's distance to its centre."""
-    shares = spend_shares(inputs.transactions(spark, tables_dir)).checkpoint(eager=True)
+    shares = settled(spend_shares(inputs.transactions(spark, tables_dir)))
     features = [f"S_{c}" for c in CATEGORIES]
     seg = fixed_point_kmeans(shares, features, SEGMENTS)
     return seg.select("CUST_CC_NO", "SEGMENT", "DISTANCE")

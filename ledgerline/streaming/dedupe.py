@@ -26,6 +26,7 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from ..operators.picking import pick_one
 from ..schemas import CARD_TXNS
+from ..session import settled
 from .common import BatchState, file_stream, read_batches, run_to_end, start, write_batch
 
 MEMORY_DAYS = 30
@@ -69,8 +70,8 @@ def dedupe_batch(rows: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFram
         if end <= hi:
             # More slices follow: fix this slice's results so later slices do
             # not recompute the whole chain.
-            kept = kept.checkpoint(eager=True)
-            state = state.checkpoint(eager=True)
+            kept = settled(kept)
+            state = settled(state)
         kept_parts.append(kept)
         start = end
     out = kept_parts[0]
