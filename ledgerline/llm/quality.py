@@ -3,9 +3,10 @@
 Two zstandard dictionaries are built, one from good and one from bad labelled
 texts. Text compresses better with the dictionary of its own kind. A document
 is compressed in short passages with both; the difference of the two sizes,
-divided by the larger one, says which kind it resembles. A logistic curve,
-fitted on labelled texts that the dictionaries have not seen, turns the
-difference into the probability that the text is good.
+divided by the larger one, says which kind it resembles. Endless repetition
+compresses well with any dictionary and is told by how little is left. A
+logistic curve, fitted on labelled texts that the dictionaries have not seen,
+turns both into the probability that the text is good.
 
 Only the model is fitted on a sample of bounded size; all texts are scored whole.
 """
@@ -13,7 +14,7 @@ Only the model is fitted on a sample of bounded size; all texts are scored whole
 from __future__ import annotations
 
 import random
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +32,10 @@ PASSAGE = 500
 DICTIONARY_BYTES = 112_640
 LEVEL = 3
 FOLDS = 5
+#: Bytes added to the size that the difference is divided by, so that a few words prove little.
+CAUTION = 200
+#: Ordinary text keeps more than this share of its size; above it the share tells nothing.
+ORDINARY = 0.3
 #: Texts below this probability of being good are rejected.
 THRESHOLD = 0.3
 
@@ -44,8 +49,8 @@ def passages(text: str) -> list[bytes]:
 class Model:
     good: bytes
     bad: bytes
-    slope: float
-    offset: float
+    #: Of the logistic curve: for the difference, for the share left, and the constant.
+    weights: tuple[float, float, float]
 
 
 def dictionary(texts: list[str]) -> bytes:
@@ -58,28 +63,31 @@ def dictionary(texts: list[str]) -> bytes:
         return b"\n".join(samples)[:DICTIONARY_BYTES]
 
 
-def differences(texts: Iterator[str], good: bytes, bad: bytes) -> Iterator[float]:
-    """How much better each text compresses as a good one than as a bad one, from -1 to 1; empty texts have 0."""
+def measured(texts: Iterable[str], good: bytes, bad: bytes) -> np.ndarray:
+    """For each text, how much better it compresses as a good one than as a bad one, and the share left (up to ORDINARY)."""
     by_good, by_bad = (zstandard.ZstdCompressor(
         level=LEVEL, dict_data=zstandard.ZstdCompressionDict(d) if d else None,
         write_content_size=False, write_dict_id=False) for d in (good, bad))
+    rows = []
     for text in texts:
         parts = passages(text)
         a, b = (sum(len(c.compress(p)) for p in parts) for c in (by_good, by_bad))
-        yield (b - a) / max(a, b, 1)
+        rows.append(((b - a) / (max(a, b) + CAUTION), min(a / max(1, sum(map(len, parts))), ORDINARY) if parts else ORDINARY))
+    return np.array(rows, dtype=float).reshape(-1, 2)
 
 
-def logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a weighted logistic regression (Newton's method with a small penalty)."""
-    at, rows = np.zeros(2), np.column_stack([x, np.ones(len(x))])
-    for _ in range(50):
+def logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Weights of a logistic regression, the constant last (Newton's method with a small penalty)."""
+    rows = np.column_stack([x, np.ones(len(x))])
+    at, penalty = np.zeros(rows.shape[1]), 1e-3
+    for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(rows @ at, -30, 30)))
-        gradient = rows.T @ (weight * (y - p)) - 1e-3 * at
-        step = np.linalg.solve((rows * (weight * p * (1 - p))[:, None]).T @ rows + 1e-3 * np.eye(2), gradient)
-        at = at + np.clip(step, -20, 20)
+        curve = (rows * (weight * p * (1 - p))[:, None]).T @ rows + penalty * np.eye(len(at))
+        step = np.clip(np.linalg.solve(curve, rows.T @ (weight * (y - p)) - penalty * at), -20, 20)
+        at = at + step
         if np.abs(step).max() < 1e-9:
             break
-    return float(at[0]), float(at[1])
+    return at
 
 
 def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
@@ -97,22 +105,24 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     rest = [(q, t) for part, q, t in texts if not part]
     y = np.array([q for q, _ in rest], dtype=float)
     if not good or not bad or not len(y):
-        return Model(b"", b"", 0.0, 0.0)
-    x = np.fromiter(differences((t for _, t in rest), good, bad), dtype=float, count=len(rest))
+        return Model(b"", b"", (0.0, 0.0, 0.0))
     weight = np.array([counts[q] for q, _ in rest]) / np.array([max(1, (y == q).sum()) for q, _ in rest])
-    return Model(good, bad, *logistic(x, y, weight / weight.sum() * len(y)))
+    found = logistic(measured((t for _, t in rest), good, bad), y, weight / weight.sum() * len(y))
+    return Model(good, bad, tuple(found.tolist()))
 
 
 def score(text: str | Column, model: Model, spark: SparkSession) -> Column:
     """The probability that a text is good; null counts as empty."""
-    sent = spark.sparkContext.broadcast((model.good, model.bad))
+    sent = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
-    def difference(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def probability(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        fitted = sent.value
         for texts in batches:
-            yield pd.Series(list(differences((t or "" for t in texts), *sent.value)), dtype="float64")
+            at = measured((t or "" for t in texts), fitted.good, fitted.bad) @ fitted.weights[:2] + fitted.weights[2]
+            yield pd.Series(1 / (1 + np.exp(-np.clip(at, -30, 30))))
 
-    return 1 / (1 + F.exp(-(difference(text) * model.slope + model.offset)))
+    return probability(text)
 
 
 def without_bad_texts(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
