@@ -10,19 +10,19 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 
 #: Words remembered by one Python worker, and the longest word remembered.
-MAX_WORDS = 400_000
+MAX_WORDS = 500_000
 MAX_WORD_CHARS = 64
 #: Documents handled at a time, which bounds a worker's memory.
 SLICE = 256
 
-_SPACE_RUN = re.compile(r"\s |\ \s|^ | $")
+_SPACE_RUN = re.compile(r" (?:(?<=\s )|(?<=^ )|\s|$)")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -32,7 +32,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class Encoder:
-    """Texts to little-endian unsigned 32-bit token ids, as bytes; no special tokens are added."""
+    """Texts to unsigned 32-bit token ids (little-endian, as on all of Spark's platforms), as bytes; no special tokens are added."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker per core already
@@ -44,20 +44,20 @@ class Encoder:
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+        return [array("I", x.ids).tobytes() for x in found]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         parts = [(_SINGLE_SPACE.split if _SPACE_RUN.search(t) else lambda x: x.split(" "))(t) for t in texts]
         starts = self._ids([p[0] for p in parts])
         words = [p[1:] for p in parts]
-        if len(self.known) > MAX_WORDS:
-            self.known.clear()
         known = self.known
         new = list(set().union(*words).difference(known))
         known.update(zip(new, self._ids([f" {w}" for w in new])))
         found = [start + b"".join(map(known.__getitem__, ws)) for start, ws in zip(starts, words)]
+        # Frequent words come early; once the memory is full, new ones are rare.
+        full = len(known) > MAX_WORDS
         for word in new:
-            if len(word) > MAX_WORD_CHARS:
+            if full or len(word) > MAX_WORD_CHARS:
                 del known[word]
         return found
 
