@@ -51,15 +51,6 @@ NOTICES = (
 MIN_SHARE = 0.75
 SLACK = 2
 
-_BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_KELVIN = "\u212a"  # the one sign outside ASCII whose lower case is an ASCII letter
-
-
-def words(text: Column) -> Column:
-    """Runs of ASCII letters, digits and other characters outside ASCII, in lower case; none for null."""
-    plain = F.lower(F.replace(F.coalesce(text, F.lit("")), F.lit(_KELVIN), F.lit("\ufffd")))
-    return F.filter(F.split(plain, _BREAKS), lambda w: w != "")
-
 
 def pair_hashes(ws: Column) -> Column:
     n = F.greatest(F.size(ws) - 1, F.lit(0))
@@ -82,7 +73,7 @@ def find(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES, text: str = "te
     found. A null text has no words.
     """
     others = [F.col(f"`{c}`") for c in docs.columns if c != text]
-    cut = docs.select(F.monotonically_increasing_id().alias("at"), F.struct(*others).alias("row"), words(F.col(text)).alias("ws"))
+    cut = docs.select(F.monotonically_increasing_id().alias("at"), F.struct(*others).alias("row"), documents.words(F.col(text)).alias("ws"))
     # The first pair is that of the empty words: it stands for the text as a whole and carries its columns.
     hashed = cut.select("at", "row", F.size("ws").alias("n_words"), F.concat(
         F.array(F.xxhash64(F.lit(""), F.lit(""))), pair_hashes(F.col("ws"))).alias("pairs"))
