@@ -1,7 +1,7 @@
 """Token ids of texts, with tokenizer files of the ``tokenizers`` library.
 
 Natural text repeats its words, and most of a tokenizer's time goes into words
-it has just seen. The encoder here cuts texts at single spaces, where the
+it has just seen. The encoder here cuts texts at single white space, where the
 supported tokenizers always begin a new token, and remembers the ids of each
 word. The result equals encoding the whole text at once.
 """
@@ -17,15 +17,24 @@ from functools import lru_cache
 import pyarrow as pa
 
 #: Words remembered by one Python worker, and the longest word remembered.
-MAX_WORDS = 500_000
+MAX_WORDS = 800_000
 MAX_WORD_CHARS = 64
 #: Documents handled at a time, which bounds a worker's memory.
 SLICE = 256
 
+#: White space beside other white space, or at either end of a text.
 _SPACE_RUN = re.compile(r" (?:(?<=\s )|(?<=^ )|\s|$)")
+_LINE_RUN = re.compile(r"\n(?:(?<=\s\n)|(?<=^\n)|\s|$)")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
+def _words(text: str) -> list[str]:
+    """A text cut before single spaces, which are left out, and before single line breaks, which stay."""
+    if _SPACE_RUN.search(text) or _LINE_RUN.search(text):
+        return _SINGLE_SPACE.split(text)
+    return text.replace("\n", " \n").split(" ")
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -41,18 +50,36 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.known: dict[str, bytes] = {}
+        # What the model itself gets for a plain word: a mark for the space before it, or nothing; maybe lower case.
+        probe = self._prepared(" Probe")
+        self.lower = probe.endswith("probe")
+        self.mark = probe[:-5]
+
+    def _prepared(self, text: str) -> str:
+        normal = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+        return "".join(piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
+    def _learn(self, words: set[str]) -> list[str]:
+        """Remember the ids of new words. Plain ones go straight to the model, which takes half the time."""
+        plain = [w for w in words if w.isascii() and w.isalpha()]
+        tokenize, mark = self.tokenizer.model.tokenize, self.mark
+        for word in plain:
+            found = tokenize(mark + (word.lower() if self.lower else word))
+            self.known[word] = array("I", [t.id for t in found]).tobytes()
+        others = list(words.difference(plain))
+        self.known.update(zip(others, self._ids([w if w[:1] == "\n" else f" {w}" for w in others])))
+        return [*plain, *others]
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        parts = [(_SINGLE_SPACE.split if _SPACE_RUN.search(t) else lambda x: x.split(" "))(t) for t in texts]
+        parts = [_words(t) for t in texts]
         starts = self._ids([p[0] for p in parts])
         words = [p[1:] for p in parts]
         known = self.known
-        new = list(set().union(*words).difference(known))
-        known.update(zip(new, self._ids([f" {w}" for w in new])))
+        new = self._learn(set().union(*words).difference(known))
         found = [start + b"".join(map(known.__getitem__, ws)) for start, ws in zip(starts, words)]
         # Frequent words come early; once the memory is full, new ones are rare.
         full = len(known) > MAX_WORDS

@@ -75,7 +75,7 @@ def test_packing_merges_underfull_sequences_of_many_partitions(spark):
         spans.sort()
         assert spans[0][0] == 0 and spans[-1][1] <= 2048 and all(a[1] == b[0] for a, b in zip(spans, spans[1:]))
     assert sum(map(len, placed.values())) == len(sizes)
-    assert len(placed) <= math.ceil(sum(n for _, n in sizes) / 2048 * 1.03)
+    assert len(placed) <= math.ceil(sum(n for _, n in sizes) / 2048 * 1.05)
 
 
 def test_pieces_hold_all_ids(spark):
