@@ -3,8 +3,10 @@
 Spark ML's k-means (k-means|| seeding) gives starting centres; Lloyd
 iterations then run as DataFrame passes until the centres reproduce
 themselves: every point's nearest centre (ties to the lower index) is its
-segment, and every centre is the mean of its members. Only the k centres
-(k x d numbers) travel to the driver each pass; the points stay distributed.
+segment, and every centre is the mean of its members. Coordinates are summed as
+decimals, so a mean does not depend on the order in which parts are added, and
+the same members always give the same centre. Only the k centres (k x d
+numbers) travel to the driver each pass; the points stay distributed.
 """
 
 from __future__ import annotations
@@ -18,8 +20,11 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
+#: Coordinates of a segment's centre; None for a segment without points.
+Centre = tuple[float, ...] | None
 
-def _sq_distance(features: list[str], centre: list[float]) -> Column:
+
+def _sq_distance(features: list[str], centre: tuple[float, ...]) -> Column:
     terms = [(F.col(f) - F.lit(float(c))) * (F.col(f) - F.lit(float(c))) for f, c in zip(features, centre)]
     total = terms[0]
     for t in terms[1:]:
@@ -27,51 +32,59 @@ def _sq_distance(features: list[str], centre: list[float]) -> Column:
     return total
 
 
-def assign(points: DataFrame, features: list[str], centres: list[list[float]]) -> DataFrame:
-    """Add SEGMENT (nearest centre, ties to the lower index) and SQ_DIST to it."""
-    dists = [_sq_distance(features, c) for c in centres]
-    pts = points.withColumns({f"__d{i}": d for i, d in enumerate(dists)})
-    best_i, best_d = F.lit(0), F.col("__d0")
-    for i in range(1, len(centres)):
-        closer = F.col(f"__d{i}") < best_d
-        best_i = F.when(closer, F.lit(i)).otherwise(best_i)
-        best_d = F.when(closer, F.col(f"__d{i}")).otherwise(best_d)
-    out = pts.withColumns({"SEGMENT": best_i.cast("int"), "SQ_DIST": best_d})
-    return out.drop(*[f"__d{i}" for i in range(len(centres))])
+def assign(points: DataFrame, features: list[str], centres: list[Centre]) -> DataFrame:
+    """Add SEGMENT (nearest centre, ties to the lower index) and SQ_DIST to it. A missing centre gets no points."""
+    near = F.array(*[F.struct(_sq_distance(features, c).alias("SQ_DIST"), F.lit(i).alias("SEGMENT"))
+                     for i, c in enumerate(centres) if c])
+    return points.withColumn("__near", F.array_min(near)).select(*points.columns, "__near.SEGMENT", "__near.SQ_DIST")
 
 
-def _means(assigned: DataFrame, features: list[str], k: int) -> list[list[float] | None]:
-    rows = assigned.groupBy("SEGMENT").agg(*[F.avg(f).alias(f) for f in features]).collect()
-    means: list[list[float] | None] = [None] * k
+def _means(assigned: DataFrame, features: list[str], k: int) -> list[Centre]:
+    sums = [F.sum(F.col(f).cast("decimal(28,18)")).alias(f) for f in features]
+    rows = assigned.groupBy("SEGMENT").agg(F.count(F.lit(1)).alias("n"), *sums).collect()
+    means: list[Centre] = [None] * k
     for r in rows:
-        means[r["SEGMENT"]] = [float(r[f]) for f in features]
+        means[r["SEGMENT"]] = tuple(float(r[f] / r["n"]) for f in features)
     return means
 
 
-def fixed_point_kmeans(points: DataFrame, features: list[str], k: int, seed: int = 7,
-                       max_rounds: int = 300, tol: float = 1e-12) -> DataFrame:
-    """Points with SEGMENT in 0..k-1 and DISTANCE to the segment's centre."""
+def _refilled(assigned: DataFrame, features: list[str], means: list[Centre]) -> list[Centre]:
+    """``means`` with each empty segment given another point, the farthest from their own centres first.
+
+    Segments stay empty only where there are fewer distinct points than segments.
+    """
+    empty = [i for i, m in enumerate(means) if m is None]
+    far = (assigned.where(F.col("SQ_DIST") > 0).groupBy(*features).agg(F.max("SQ_DIST").alias("SQ_DIST"))
+           .orderBy(F.col("SQ_DIST").desc(), *features).limit(len(empty)).collect())
+    filled = list(means)
+    for i, row in zip(empty, far):
+        filled[i] = tuple(float(row[f]) for f in features)
+    return filled
+
+
+def fixed_point_kmeans(points: DataFrame, features: list[str], k: int, seed: int = 7) -> DataFrame:
+    """Points with SEGMENT in 0..k-1 and DISTANCE to the segment's centre.
+
+    Passes go on until the centres are the means of their members. Each pass
+    lowers the summed distance, so no assignment can come back; if rounding
+    ever brings one back, that is an error and not a result.
+    """
+    if points.isEmpty():
+        return points.select("*", F.lit(None).cast("int").alias("SEGMENT"), F.lit(None).cast("double").alias("DISTANCE"))
     vec = VectorAssembler(inputCols=features, outputCol="__v").transform(points)
     model = KMeans(k=k, seed=seed, featuresCol="__v", maxIter=50).fit(vec)
-    centres = [[float(x) for x in c] for c in model.clusterCenters()]
-    while len(centres) < k:  # fewer distinct points than k: reuse the first centre
-        centres.append(list(centres[0]))
-    for round_no in range(max_rounds):
+    centres: list[Centre] = [tuple(float(x) for x in c) for c in model.clusterCenters()]
+    centres += [None] * (k - len(centres))
+    seen = set()
+    while True:
         assigned = assign(points, features, centres)
         means = _means(assigned, features, k)
-        if any(m is None for m in means):
-            # An empty segment takes the point farthest from its own centre.
-            far = assigned.orderBy(F.col("SQ_DIST").desc()).first()
-            for i, m in enumerate(means):
-                if m is None:
-                    means[i] = [float(far[f]) for f in features]
-                    break
-        shift = max(abs(a - b) for c, m in zip(centres, means) for a, b in zip(c, m))
+        if None in means:
+            means = _refilled(assigned, features, means)
+        if means == centres:
+            log.info("k-means reached a fixed point after %d passes", len(seen) + 1)
+            return assigned.withColumn("DISTANCE", F.sqrt("SQ_DIST")).drop("SQ_DIST")
+        if tuple(means) in seen:
+            raise RuntimeError("k-means came back to an earlier assignment")
+        seen.add(tuple(means))
         centres = means
-        if shift <= tol:
-            log.info("k-means reached a fixed point after %d rounds", round_no + 1)
-            break
-    else:
-        log.warning("k-means stopped after %d rounds without a fixed point", max_rounds)
-    final = assign(points, features, centres)
-    return final.withColumn("DISTANCE", F.sqrt(F.col("SQ_DIST"))).drop("SQ_DIST")

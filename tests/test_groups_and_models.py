@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 import os
+import random
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators.components import connected_components, star_edges
+from ledgerline.operators.kmeans import fixed_point_kmeans
 from ledgerline.plans import approx, groups, inputs, loans, segments
 from ledgerline.sources import tables
 
@@ -41,6 +43,22 @@ def test_components_on_a_long_chain(spark):
     assert got == {**{i: 1 for i in range(1, 41)}, 99: 99}
 
 
+def test_components_of_a_long_chain_in_any_order(spark):
+    order = list(range(1000))
+    random.Random(11).shuffle(order)
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "A long, B long")
+    found = connected_components(spark.range(1000).toDF("NODE"), edges).select("COMPONENT").distinct().collect()
+    assert [r["COMPONENT"] for r in found] == [0]
+
+
+def test_segments_of_few_distinct_points(spark):
+    points = spark.createDataFrame([(i, float(i % 3), 1.0) for i in range(30)], "ID int, X double, Y double")
+    rows = fixed_point_kmeans(points, ["X", "Y"], 5).collect()
+    assert len(rows) == 30 and all(r["DISTANCE"] == 0 for r in rows)
+    assert len({(r["X"], r["SEGMENT"]) for r in rows}) == 3
+    assert fixed_point_kmeans(points.limit(0), ["X", "Y"], 5).isEmpty()
+
+
 def test_star_edges_never_pair_all_members(spark):
     members = spark.createDataFrame([(s, "k") for s in range(1, 101)], "SSN long, K string")
     assert star_edges(members, "SSN", "K").count() == 99
