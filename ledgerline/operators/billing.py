@@ -151,11 +151,6 @@ def minimum_payment_bands(statements: DataFrame) -> DataFrame:
         money.money_sum(F.col("NEW_BALANCE")).alias("TOTAL_NEW_BALANCE"))
 
 
-RULE = "=" * 50
-THIN_RULE = "-" * 50
-COLUMN_HEADER = "DATE       | TYPE       |   AMOUNT | BRANCH"
-
-
 def _dollars(c) -> F.Column:
     return F.concat(F.lit("$"), c.cast("string"))
 
@@ -164,28 +159,18 @@ def statement_documents(statements: DataFrame, lines: DataFrame) -> DataFrame:
     """Printable statements, one text line per row.
 
     A document is all rows of one (CUST_CC_NO, PERIOD_START), read in the
-    order PART, TIMEID, TRANSACTION_ID: PART 0 is the header (title, eight
-    labelled fields, column header between rules), PART 1 the transaction
-    lines and PART 2 the closing rule. Keeping lines as rows, rather than
+    order PART, TIMEID, TRANSACTION_ID: PART 0 says whose statement it is and
+    what is due, PART 1 has the transaction lines and PART 2 the new balance. Keeping lines as rows, rather than
     gathering a statement into one string, keeps a statement with very many
     lines spread over tasks; ``assemble_documents`` joins them for output of
     bounded statements.
     """
-    period = F.concat_ws(" to ", dates.us_date(F.col("PERIOD_START")),
-                         dates.us_date(F.col("PERIOD_END")))
     header = F.array(
-        F.lit(RULE),
-        F.concat(F.lit("CREDIT CARD STATEMENT - "), F.date_format("PERIOD_START", "MM/yyyy")),
-        F.lit(RULE),
-        F.concat(F.lit("Customer Name   : "), F.col("CUSTOMER_NAME")),
-        F.concat(F.lit("Credit Card No  : "), F.col("CUST_CC_NO")),
-        F.concat(F.lit("Billing Period  : "), period),
-        F.concat(F.lit("Previous Balance: "), _dollars(F.col("PREVIOUS_BALANCE"))),
-        F.concat(F.lit("Current Charges : "), _dollars(F.col("CURRENT_CHARGES"))),
-        F.concat(F.lit("New Balance     : "), _dollars(F.col("NEW_BALANCE"))),
-        F.concat(F.lit("Min Payment Due : "), _dollars(F.col("MIN_PAYMENT"))),
-        F.concat(F.lit("Due Date        : "), dates.us_date(F.col("DUE_DATE"))),
-        F.lit(THIN_RULE), F.lit(COLUMN_HEADER), F.lit(THIN_RULE),
+        F.concat(F.lit("Statement for "), F.date_format("PERIOD_START", "MMMM yyyy")),
+        F.concat_ws(", card ", "CUSTOMER_NAME", "CUST_CC_NO"),
+        F.concat(F.lit("Please pay at least "), _dollars(F.col("MIN_PAYMENT")), F.lit(" by "), dates.us_date(F.col("DUE_DATE"))),
+        F.lit(""),
+        F.concat(F.lit("Carried over on "), dates.us_date(F.col("PERIOD_START")), F.lit(": "), _dollars(F.col("PREVIOUS_BALANCE"))),
     )
     head = statements.select(
         "CUST_CC_NO", "PERIOD_START", F.lit(0).alias("PART"),
@@ -198,9 +183,11 @@ def statement_documents(statements: DataFrame, lines: DataFrame) -> DataFrame:
         statement_line(dates.iso_date(F.try_to_date(F.col("TIMEID"), "yyyyMMdd")),
                        F.col("TRANSACTION_TYPE"), F.col("TRANSACTION_VALUE"),
                        F.col("BRANCH_CODE")).alias("LINE"))
+    total = F.concat(F.lit("Balance on "), dates.us_date(F.col("PERIOD_END")), F.lit(": "), _dollars(F.col("NEW_BALANCE")),
+                     F.lit(", of which this month: "), _dollars(F.col("CURRENT_CHARGES")))
     foot = statements.select(
         "CUST_CC_NO", "PERIOD_START", F.lit(2).alias("PART"), F.lit("").alias("TIMEID"),
-        F.lit(None).cast("long").alias("TRANSACTION_ID"), F.lit(RULE).alias("LINE"))
+        F.lit(None).cast("long").alias("TRANSACTION_ID"), total.alias("LINE"))
     return head.unionByName(body).unionByName(foot)
 
 

@@ -133,7 +133,9 @@ def out_of_state_spend(txns: DataFrame, customers: DataFrame, branches: DataFram
                             ["BRANCH_STATE"]).withColumnRenamed("BRANCH_CODE", "CODE")
     located = per_card.join(branch_state, per_card.BRANCH_CODE == branch_state.CODE, "left")
     holders = card_holders(customers).select("CREDIT_CARD_NO", "CUST_STATE")
-    joined = located.join(holders, located.CUST_CC_NO == holders.CREDIT_CARD_NO, "inner")
+    # States are typed in either case, and with spaces around them.
+    joined = located.join(holders, located.CUST_CC_NO == holders.CREDIT_CARD_NO, "inner").withColumns(
+        {c: F.upper(F.trim(c)) for c in ("BRANCH_STATE", "CUST_STATE")})
     away = F.coalesce(F.col("BRANCH_STATE") != F.col("CUST_STATE"), F.lit(False))
     return (joined.groupBy("CUST_STATE", "TXN_MONTH")
             .agg(F.sum("N").alias("TXN_COUNT"), money_sum(F.col("S")).alias("TOTAL_VALUE"),

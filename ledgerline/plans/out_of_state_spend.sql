@@ -8,8 +8,8 @@ WITH branch_state AS (
     WHERE rn = 1
 ),
 located AS (
-    SELECT h.CUST_STATE, t.TXN_MONTH, t.TRANSACTION_VALUE,
-           coalesce(b.BRANCH_STATE <> h.CUST_STATE, false) AS AWAY
+    SELECT upper(trim(h.CUST_STATE)) AS CUST_STATE, t.TXN_MONTH, t.TRANSACTION_VALUE,
+           coalesce(upper(trim(b.BRANCH_STATE)) <> upper(trim(h.CUST_STATE)), false) AS AWAY
     FROM clean_transactions t
     JOIN card_holder h ON t.CUST_CC_NO = h.CREDIT_CARD_NO
     LEFT JOIN branch_state b ON t.BRANCH_CODE = b.BRANCH_CODE

@@ -38,7 +38,7 @@ def _feed_source_class():
 
     class FeedReader(DataSourceReader):
         def __init__(self, options):
-            self.urls = json.loads(options["urls"])
+            self.urls = json.loads(options.get("urls", "[]"))
             self.timeout = float(options.get("timeout", "30"))
             self.first_id = int(options.get("first_fetch_id", "1"))
 
@@ -46,13 +46,16 @@ def _feed_source_class():
             return [FeedPartition(self.first_id + i, u) for i, u in enumerate(self.urls)]
 
         def read(self, partition):
+            yield self.fetch(partition.fetch_id, partition.url)
+
+        def fetch(self, fetch_id, url):
             import datetime
             import urllib.error
             import urllib.request
             fetched = datetime.datetime.now(datetime.timezone.utc)
             status, body = None, None
             try:
-                with urllib.request.urlopen(partition.url, timeout=self.timeout) as response:
+                with urllib.request.urlopen(url, timeout=self.timeout) as response:
                     status = getattr(response, "status", None) or 200
                     body = response.read().decode("utf-8", errors="replace")
             except urllib.error.HTTPError as error:
@@ -60,7 +63,7 @@ def _feed_source_class():
                 body = error.read().decode("utf-8", errors="replace")
             except (urllib.error.URLError, OSError, ValueError):
                 status, body = None, None
-            yield (partition.fetch_id, partition.url, fetched, status, body)
+            return fetch_id, url, fetched, status, body
 
     class FeedDataSource(DataSource):
         @classmethod
@@ -84,6 +87,38 @@ def fetch_feed(spark: SparkSession, urls: list[str], timeout: float = 30.0,
             .option("timeout", str(timeout)).option("first_fetch_id", str(first_fetch_id)).load())
 
 
+def stored_responses(spark: SparkSession, urls: DataFrame, timeout: float = 30.0) -> DataFrame:
+    """The response of every row of ``urls`` (FETCH_ID, URL), fetched by the tasks that hold them and stored once.
+
+    Failed and malformed fetches are logged and stay in the table.
+    """
+    reader = _feed_source_class()({}).reader(None)
+    reader.timeout = timeout
+
+    def fetch(batches):
+        import pandas as pd
+        for rows in batches:
+            found = [reader.fetch(None if pd.isna(i) else int(i), url or "") for i, url in zip(rows["FETCH_ID"], rows["URL"])]
+            table = pd.DataFrame(found, columns=["FETCH_ID", "URL", "FETCHED_AT", "STATUS_CODE", "BODY"])
+            yield table.astype({"FETCH_ID": "Int64", "STATUS_CODE": "Int32"})
+
+    path = work_dir(spark, "loan_feed_responses")
+    spread = urls.select("FETCH_ID", "URL").repartition(spark.sparkContext.defaultParallelism)
+    spread.mapInPandas(fetch, FEED_SCHEMA).write.parquet(path)
+    responses = spark.read.parquet(path)
+    log_outcomes(responses)
+    return responses
+
+
+def log_outcomes(responses: DataFrame) -> dict[str, int]:
+    """Fetches by outcome; everything but usable ones is logged."""
+    outcomes = {r["OUTCOME"]: r["count"] for r in classify_fetches(responses).groupBy("OUTCOME").count().collect()}
+    for outcome, n in outcomes.items():
+        if outcome != "ok":
+            log.warning("loan feed: %d fetches skipped as %s", n, outcome)
+    return outcomes
+
+
 def read_json_feed(spark: SparkSession, urls: list[str], on_error: str = "raise",
                    timeout: float = 30.0) -> DataFrame:
     """Typed loan records from the feed; the responses are fetched once and stored.
@@ -97,11 +132,7 @@ def read_json_feed(spark: SparkSession, urls: list[str], on_error: str = "raise"
     path = work_dir(spark, "loan_feed_responses")
     fetch_feed(spark, urls, timeout).write.mode("errorifexists").parquet(path)
     responses = spark.read.parquet(path)
-    outcomes = {r["OUTCOME"]: r["count"] for r in
-                classify_fetches(responses).groupBy("OUTCOME").count().collect()}
-    for outcome, n in outcomes.items():
-        if outcome != "ok":
-            log.warning("loan feed: %d fetches skipped as %s", n, outcome)
+    outcomes = log_outcomes(responses)
     if not outcomes.get("ok") and on_error == "raise":
         raise RuntimeError(f"no usable loan feed response: {outcomes}")
     return feed_records(responses).select("FETCH_ID", *LOAN_COLUMNS)

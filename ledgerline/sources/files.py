@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Text form of timestamps in JSON exports: microseconds and the UTC offset.
@@ -12,18 +13,31 @@ JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _NO_NULL_TEXT = "\u0000"
 
 
+def _quoted(text: Column) -> Column:
+    return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+
+
+def _csv_line(fields: list[Column]) -> Column:
+    """Fields joined by commas: quoted where they need it, nothing for null, "" for empty text."""
+    special = r'[,"\r\n]|^\s|\s$|^$'
+    return F.concat_ws(",", *[F.coalesce(F.when(f.rlike(special), _quoted(f)).otherwise(f), F.lit("")) for f in fields])
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header line; fields holding a comma, quote or line break are quoted,
-    quotes doubled, spaces kept, null written as an empty field and '' as a quoted empty.
+    """CSV with a header line in every file; fields holding a comma, quote, line break or
+    leading or trailing space are quoted, quotes doubled, null written as an empty field
+    and '' as a quoted empty one.
 
     ``path`` must not exist yet: an export never replaces earlier files.
     """
-    (df.write.mode("errorifexists")
-     .option("header", True)
-     .option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+    header = _csv_line([F.lit(c) for c in df.columns])
+    if df.isEmpty():
+        df.sparkSession.range(1).select(header).write.text(path)
+        return
+    # The low 33 bits of this id number the rows of a partition, and each partition is one file.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    line = _csv_line([F.col(f"`{c}`").cast("string") for c in df.columns])
+    df.select(F.when(first, F.concat(header, F.lit("\n"), line)).otherwise(line)).write.text(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -127,3 +127,11 @@ def test_apply_mapping_keeps_unknown_columns_in_place(spark):
                         drop=["B"], rename={"K": "KEY"})
     assert out.columns == ["KEY", "A", "EXTRA", "C", "B"]
     assert tuple(out.first()) == (1, "A", "x", 6, 10)
+
+
+def test_statement_line_amounts(spark):
+    rows = [("9007199254740993.37",), (None,), ("-3.50",)]
+    df = spark.createDataFrame(rows, "V string").withColumn("V", F.col("V").cast("decimal(18,2)"))
+    got = [r[0] for r in df.select(lines.statement_line(F.lit("2017-03-01"), F.lit("Gas"), F.col("V"), F.lit(7))).collect()]
+    assert got == ["2017-03-01  $9007199254740993.37  Gas, branch 7", "2017-03-01                Gas, branch 7",
+                   "2017-03-01        $-3.50  Gas, branch 7"]

@@ -96,13 +96,18 @@ def test_feed_parsing_on_built_bodies(spark):
         (7, 200, '[1, 2]'),
         (8, 200, None),
         (9, 200, '[{"Application_ID": "LP5", "Credit_History": true, "Dependents": 3}]'),
+        # Bodies made up for the test that only begin like an array of objects.
+        (10, 200, '[{"Application_ID": "LP6"}] trailing'),
+        (11, 200, '[{"Application_ID": "LP7"}][{"Application_ID": "LP8"}]'),
+        (12, 200, '["{x"]'),
     ]
     df = spark.createDataFrame([(i, "u", dt.datetime(2019, 1, i), s, b) for i, s, b in bodies],
                                schemas.LOAN_FEED)
     outcome = {r["FETCH_ID"]: (r["OUTCOME"], r["RECORDS"]) for r in feed.classify_fetches(df).collect()}
     assert outcome == {1: ("ok", 2), 2: ("malformed", 0), 3: ("malformed", 0), 4: ("ok", 0),
                        5: ("http_error", 0), 6: ("no_response", 0), 7: ("malformed", 0),
-                       8: ("malformed", 0), 9: ("ok", 1)}
+                       8: ("malformed", 0), 9: ("ok", 1), 10: ("malformed", 0), 11: ("malformed", 0),
+                       12: ("malformed", 0)}
     recs = {r["Application_ID"]: r for r in feed.feed_records(df).collect()}
     assert set(recs) == {"LP1", "LP2", "LP5"}
     assert recs["LP1"]["Credit_History"] == 1 and recs["LP1"]["Gender"] == "Femé"
@@ -152,7 +157,7 @@ def test_etl_passes_unknown_columns_through(spark, sf0001, tmp_path):
 def test_out_of_state_spend_on_built_rows(spark):
     from ledgerline.operators import reports
     customers = _customers(spark, [
-        {"SSN": "100", "CREDIT_CARD_NO": "C1", "FIRST_NAME": "amy", "CUST_STATE": "PA",
+        {"SSN": "100", "CREDIT_CARD_NO": "C1", "FIRST_NAME": "amy", "CUST_STATE": " pa",
          "LAST_UPDATED": "2018-01-01T00:00:00.000+00:00"},
         {"SSN": "200", "CREDIT_CARD_NO": "C2", "FIRST_NAME": "bob", "CUST_STATE": None},
     ])

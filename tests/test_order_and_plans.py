@@ -64,8 +64,8 @@ def test_statement_documents_hold_every_statement_and_line(spark, sf0001):
     texts = assemble_documents(docs).collect()
     assert len(texts) == statements.count()
     sample = texts[0]["DOCUMENT"].splitlines()
-    assert sample[1].startswith("CREDIT CARD STATEMENT - ")
-    assert any(line.startswith("Min Payment Due : $") for line in sample)
+    assert sample[0].startswith("Statement for ") and sample[2].startswith("Please pay at least $")
+    assert sample[-1].startswith("Balance on ")
 
 
 def test_single_card_services_agree_with_billing_run(spark, sf001):
@@ -135,8 +135,8 @@ def test_statement_documents_print_in_reading_order(spark, sf0001, tmp_path):
     lines = []
     for f in sorted(glob.glob(out + "/PERIOD_START=2017-03-01/*.txt")):
         lines += open(f, encoding="utf-8").read().splitlines()
-    assert lines and lines[1].startswith("CREDIT CARD STATEMENT - 03/2017")
-    starts = [i for i, line in enumerate(lines) if line.startswith("CREDIT CARD STATEMENT")]
+    assert lines and lines[0].startswith("Statement for March 2017")
+    starts = [i for i, line in enumerate(lines) if line.startswith("Statement for ")]
     expected = billing.monthly_statements_all(spark, sf0001).where(
         F.col("PERIOD_START") == dt.date(2017, 3, 1)).count()
     assert len(starts) == expected

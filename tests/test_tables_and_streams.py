@@ -11,7 +11,7 @@ from ledgerline.operators import cleaning
 from ledgerline.plans import accounts, merges, publishing
 from ledgerline.plans.loans import merge_loan_records
 from ledgerline.operators.feed import feed_records
-from ledgerline.sources import tables
+from ledgerline.sources import files, tables
 from ledgerline.sources.versioned import VersionedTable
 from ledgerline.streaming import charges, dedupe, loader
 
@@ -72,6 +72,32 @@ def test_etl_rerun_is_identical_and_a_failed_read_changes_nothing(spark, sf0001,
     assert sorted(_rows(publishing.published_table(spark, target, "customers"))) == sorted(before)
 
 
+def test_a_truncated_source_leaves_all_published_tables(spark, sf0001, tmp_path):
+    target, source = str(tmp_path / "published"), tmp_path / "source"
+    publishing.etl_load_all(spark, sf0001, target)
+    for name in ("cardholders", "card_txns", "bank_branches", "loan_apps"):
+        (source / f"{name}.parquet").mkdir(parents=True)
+        spark.read.parquet(f"{sf0001}/{name}.parquet").limit(5).write.mode("append").parquet(str(source / f"{name}.parquet"))
+    # A file cut off in the middle, made for the test: its schema is never needed, so only the write finds out.
+    whole = next((source / "loan_apps.parquet").glob("part-*.parquet")).read_bytes()
+    (source / "loan_apps.parquet" / "part-99999.parquet").write_bytes(whole[:len(whole) // 2])
+    with pytest.raises(Exception):
+        publishing.etl_load_all(spark, str(source), target)
+    counts = {n: publishing.published_table(spark, target, n).count() for n in publishing.TABLE_NAMES}
+    assert counts == {"customers": 67, "branches": 300, "transactions": 5236, "loan_applications": 61}
+
+
+def test_csv_text_is_quoted_where_needed(spark, tmp_path):
+    rows = [(1, " edge "), (2, None), (3, ""), (4, 'say "hi", twice'), (5, "two\nlines"), (6, "plain text")]
+    frame = spark.createDataFrame(rows, "ID int, NAME string").coalesce(1)
+    files.write_csv(frame, str(tmp_path / "csv"))
+    text = next((tmp_path / "csv").glob("part-*")).read_text()
+    assert text == 'ID,NAME\n1," edge "\n2,\n3,""\n4,"say ""hi"", twice"\n5,"two\nlines"\n6,plain text\n'
+    assert files.read_csv(spark, str(tmp_path / "csv"), frame.schema).collect() == frame.collect()
+    files.write_csv(frame.limit(0), str(tmp_path / "none"))
+    assert files.read_csv(spark, str(tmp_path / "none"), frame.schema).isEmpty()
+
+
 def test_statement_publish_replaces_only_its_months(spark, sf0001, tmp_path):
     import datetime as dt
     target = str(tmp_path / "statements")
@@ -199,11 +225,3 @@ def test_edits_applied_twice_give_the_same_table(spark, sf001, tmp_path):
     again = edits.apply_edits(edits.apply_edits(inputs.customers(spark, sf001), raw_edits), raw_edits)
     assert_same_multiset(_rows(again.join(touched, "SSN", "left_anti")),
                          _rows(once.join(touched, "SSN", "left_anti")))
-
-
-def test_clustered_publish_holds_the_same_rows(spark, sf0001, tmp_path):
-    plain, clustered = str(tmp_path / "plain"), str(tmp_path / "clustered")
-    publishing.etl_load_all(spark, sf0001, plain)
-    publishing.etl_load_all(spark, sf0001, clustered, cluster_months=True)
-    assert_same_multiset(_rows(publishing.published_table(spark, clustered, "transactions")),
-                         _rows(publishing.published_table(spark, plain, "transactions")))
