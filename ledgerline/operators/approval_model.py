@@ -47,7 +47,7 @@ def fit_approval_model(loans: DataFrame, reg_param: float = 0.01) -> PipelineMod
 def score_applications(model: PipelineModel, loans: DataFrame) -> DataFrame:
     """One row per distinct Application_ID with PROB_APPROVED and PREDICTED ('Y' from 0.5)."""
     attrs = ["Application_Status", *LOAN_ATTRIBUTES]
-    one_each = pick_one(loans, ["Application_ID"], [F.col(a) for a in attrs], attrs)
+    one_each = pick_one(loans, ["Application_ID"], attrs, attrs)
     scored = model.transform(_features(one_each))
     prob = vector_to_array(F.col("probability"))[1]
     return scored.select(

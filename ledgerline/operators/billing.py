@@ -44,9 +44,15 @@ def month_first_day(txn_month) -> F.Column:
     return F.make_date((txn_month / 100).cast("int"), (txn_month % 100).cast("int"), F.lit(1))
 
 
-def billing_run(txns: DataFrame, customers: DataFrame) -> DataFrame:
-    """One statement per card with a holder and month with a dated transaction."""
+def billing_run(txns: DataFrame, customers: DataFrame, cards: DataFrame | None = None) -> DataFrame:
+    """One statement per card with a holder and month with a dated transaction.
+
+    ``cards`` (a column CARD) limits the run to some cards. They are kept after
+    the monthly totals: a card with very many transactions is then a few rows.
+    """
     monthly = monthly_totals(txns)
+    if cards is not None:
+        monthly = monthly.join(cards, monthly.CUST_CC_NO == cards.CARD, "left_semi")
     holders = card_holders(customers).select(
         "CREDIT_CARD_NO", text.full_name(F.col("FIRST_NAME"), F.col("LAST_NAME")).alias("CUSTOMER_NAME"))
     joined = monthly.join(holders, monthly.CUST_CC_NO == holders.CREDIT_CARD_NO, "inner")

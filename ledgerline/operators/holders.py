@@ -27,7 +27,7 @@ def card_holders(customers: DataFrame, columns: list[str] | None = None) -> Data
     return pick_one(
         customers.where(F.col("CREDIT_CARD_NO").isNotNull()),
         keys=["CREDIT_CARD_NO"],
-        order=[F.col("SSN"), latest_update_first(F.col("LAST_UPDATED"))] + [F.col(c) for c in ties],
+        order=["SSN", latest_update_first(F.col("LAST_UPDATED")), *ties],
         payload=[c for c in columns if c != "CREDIT_CARD_NO"],
     )
 
@@ -41,7 +41,7 @@ def current_customers(customers: DataFrame) -> DataFrame:
     others = [c for c in CUSTOMER_COLUMNS if c not in ("SSN", "CREDIT_CARD_NO")]
     picked = pick_one(
         customers, keys=["SSN", "CREDIT_CARD_NO"],
-        order=[latest_update_first(F.col("LAST_UPDATED"))] + [F.col(c) for c in others],
+        order=[latest_update_first(F.col("LAST_UPDATED")), *others],
         payload=others,
     )
     return picked.select(*CUSTOMER_COLUMNS)

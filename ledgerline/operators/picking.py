@@ -28,16 +28,18 @@ def latest_update_first(last_updated: Column) -> Column:
     return latest_first(parse_instant(last_updated))
 
 
-def pick_one(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+def pick_one(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
              payload: Sequence[str] | None = None) -> DataFrame:
     """One row per ``keys``: the row whose ``order`` tuple is smallest.
 
     ``payload`` names the columns to return besides the keys (default: all
     other columns). Ties on the whole tuple pick identical values, so the
     result is deterministic when ``order`` plus ``payload`` covers the row.
+    Columns that ``order`` gives by name travel once, as part of the ordering.
     """
     payload = [c for c in (payload if payload is not None else df.columns) if c not in keys]
-    order_fields = [o.alias(f"__o{i}") for i, o in enumerate(order)]
-    best = F.min(F.struct(*order_fields, *[F.col(c) for c in payload])).alias("__best")
+    order_fields = [(F.col(o) if isinstance(o, str) else o).alias(f"__o{i}") for i, o in enumerate(order)]
+    carried = {o: f"__o{i}" for i, o in enumerate(order) if isinstance(o, str)}
+    best = F.min(F.struct(*order_fields, *[F.col(c) for c in payload if c not in carried])).alias("__best")
     picked = df.groupBy(*keys).agg(best)
-    return picked.select(*keys, *[F.col(f"__best.{c}").alias(c) for c in payload])
+    return picked.select(*keys, *[F.col(f"__best.{carried.get(c, c)}").alias(c) for c in payload])

@@ -59,7 +59,7 @@ def spend_by_customer_ssn(txns: DataFrame, customers: DataFrame) -> DataFrame:
     named = customers.select("SSN", "LAST_UPDATED",
                              full_name(F.col("FIRST_NAME"), F.col("LAST_NAME")).alias("CUSTOMER_NAME"))
     person = pick_one(named, ["SSN"],
-                      [latest_update_first(F.col("LAST_UPDATED")), F.col("CUSTOMER_NAME")],
+                      [latest_update_first(F.col("LAST_UPDATED")), "CUSTOMER_NAME"],
                       ["CUSTOMER_NAME"])
     joined = per_ssn.join(person, per_ssn.CUST_SSN == person.SSN, "inner")
     return joined.select("SSN", "CUSTOMER_NAME",
@@ -129,7 +129,7 @@ def out_of_state_spend(txns: DataFrame, customers: DataFrame, branches: DataFram
                 .groupBy("CUST_CC_NO", "BRANCH_CODE", "TXN_MONTH")
                 .agg(F.count(F.lit(1)).alias("N"), F.sum("TRANSACTION_VALUE").alias("S")))
     branch_state = pick_one(branches.where(F.col("BRANCH_CODE").isNotNull()), ["BRANCH_CODE"],
-                            [latest_update_first(F.col("LAST_UPDATED")), F.col("BRANCH_STATE")],
+                            [latest_update_first(F.col("LAST_UPDATED")), "BRANCH_STATE"],
                             ["BRANCH_STATE"]).withColumnRenamed("BRANCH_CODE", "CODE")
     located = per_card.join(branch_state, per_card.BRANCH_CODE == branch_state.CODE, "left")
     holders = card_holders(customers).select("CREDIT_CARD_NO", "CUST_STATE")

@@ -20,8 +20,7 @@ def lookup_one_per_ssn(customers: DataFrame) -> DataFrame:
     others = [c for c in CUSTOMER_COLUMNS if c != "SSN"]
     return pick_one(
         customers, ["SSN"],
-        [F.col("CREDIT_CARD_NO").isNull(), F.col("CREDIT_CARD_NO"),
-         latest_update_first(F.col("LAST_UPDATED"))] + [F.col(c) for c in others],
+        [F.col("CREDIT_CARD_NO").isNull(), "CREDIT_CARD_NO", latest_update_first(F.col("LAST_UPDATED")), *others],
         others,
     ).select(*CUSTOMER_COLUMNS)
 

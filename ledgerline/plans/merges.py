@@ -10,53 +10,60 @@ from ..operators.picking import latest_first, latest_update_first
 from ..schemas import CUSTOMER_COLUMNS, TRANSACTION_COLUMNS
 from ..session import work_dir
 from ..sources import tables
-from ..sources.versioned import VersionedTable
+from ..sources.versioned import PartitionedStore
 
 
-def customer_order() -> list[Column]:
+#: Transaction ids rise with time, so a batch touches the last few partitions of this many ids.
+IDS_PER_PARTITION = 5_000_000
+#: Customers and applications are spread by a hash of their key.
+HASH_PARTITIONS = 64
+
+
+def hash_partition(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(HASH_PARTITIONS))
+
+
+def customer_order() -> list[Column | str]:
     """Latest LAST_UPDATED instant first (unreadable last), then other columns ascending."""
     others = [c for c in CUSTOMER_COLUMNS if c not in ("SSN", "CREDIT_CARD_NO")]
-    return [latest_update_first(F.col("LAST_UPDATED"))] + [F.col(c) for c in others]
+    return [latest_update_first(F.col("LAST_UPDATED")), *others]
 
 
-def transaction_order() -> list[Column]:
+def transaction_order() -> list[Column | str]:
     """Latest RECEIVED_AT first, then card, SSN, branch, type, value, day key ascending."""
-    return [latest_first(F.col("RECEIVED_AT"))] + [
-        F.col(c) for c in ("CUST_CC_NO", "CUST_SSN", "BRANCH_CODE", "TRANSACTION_TYPE",
-                           "TRANSACTION_VALUE", "TIMEID", "TXN_DATE", "TXN_MONTH")]
+    return [latest_first(F.col("RECEIVED_AT")), "CUST_CC_NO", "CUST_SSN", "BRANCH_CODE", "TRANSACTION_TYPE",
+            "TRANSACTION_VALUE", "TIMEID", "TXN_DATE", "TXN_MONTH"]
 
 
-def merge_customers(store: VersionedTable, incoming_raw: DataFrame) -> DataFrame:
+def merge_customers(store: PartitionedStore, incoming_raw: DataFrame) -> DataFrame:
     """Clean an incoming cardholder batch and merge it into the stored customers by (SSN, card)."""
-    merged = merge.merge_by_key(store.current(), cleaning.clean_customers(incoming_raw),
-                                ["SSN", "CREDIT_CARD_NO"], customer_order(), CUSTOMER_COLUMNS)
-    return store.commit(merged).select(*CUSTOMER_COLUMNS)
+    return merge.merge_into_store(store, cleaning.clean_customers(incoming_raw), ["SSN", "CREDIT_CARD_NO"],
+                                  customer_order(), CUSTOMER_COLUMNS, hash_partition("SSN"))
 
 
-def merge_transactions(store: VersionedTable, incoming_raw: DataFrame) -> DataFrame:
+def merge_transactions(store: PartitionedStore, incoming_raw: DataFrame) -> DataFrame:
     """Clean an incoming transaction batch and merge it into the stored table by TRANSACTION_ID."""
-    merged = merge.merge_by_key(store.current(), cleaning.clean_transactions(incoming_raw),
-                                ["TRANSACTION_ID"], transaction_order(), TRANSACTION_COLUMNS)
-    return store.commit(merged).select(*TRANSACTION_COLUMNS)
+    return merge.merge_into_store(store, cleaning.clean_transactions(incoming_raw), ["TRANSACTION_ID"],
+                                  transaction_order(), TRANSACTION_COLUMNS,
+                                  F.floor(F.col("TRANSACTION_ID") / IDS_PER_PARTITION))
 
 
 def upsert_customers_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge all cardholders into a stored customers table; the stored table read back."""
-    store = VersionedTable(spark, work_dir(spark, "customers_store"))
+    store = PartitionedStore(spark, work_dir(spark, "customers_store"))
     return merge_customers(store, tables.cardholders(spark, tables_dir))
 
 
 def upsert_transactions_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge all card transactions into a stored transactions table; the stored table read back."""
-    store = VersionedTable(spark, work_dir(spark, "transactions_store"))
+    store = PartitionedStore(spark, work_dir(spark, "transactions_store"))
     return merge_transactions(store, tables.card_txns(spark, tables_dir))
 
 
 def first_arrivals(raw_txns: DataFrame) -> DataFrame:
     """One row per TRANSACTION_ID: the earliest RECEIVED_AT, ties by the other columns ascending."""
-    order = [F.col("RECEIVED_AT")] + [F.col(c) for c in (
-        "CREDIT_CARD_NO", "CUST_SSN", "BRANCH_CODE", "TRANSACTION_TYPE", "TRANSACTION_VALUE",
-        "YEAR", "MONTH", "DAY")]
+    order = ["RECEIVED_AT", "CREDIT_CARD_NO", "CUST_SSN", "BRANCH_CODE", "TRANSACTION_TYPE", "TRANSACTION_VALUE",
+             "YEAR", "MONTH", "DAY"]
     cols = raw_txns.columns
     return merge.merge_by_key(None, raw_txns, ["TRANSACTION_ID"], order, cols)
 

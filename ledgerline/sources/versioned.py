@@ -91,3 +91,38 @@ class VersionedTable:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
         return self.spark.read.parquet(target)
+
+
+class PartitionedStore:
+    """A table kept in numbered partitions (column PART), each replaced as a whole.
+
+    A write is one new folder with the partitions it replaces. Readers take
+    every partition from the newest committed folder that has it, so
+    partitions that a write does not touch keep their files.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def partitions(self) -> dict[int, str]:
+        """Partition number to the folder that holds it."""
+        newest = {}
+        for run in list_dirs(self.spark, self.path):
+            if is_committed(self.spark, f"{self.path}/{run}"):
+                newest |= {int(name[5:]): f"{self.path}/{run}/{name}"
+                           for name in list_dirs(self.spark, f"{self.path}/{run}") if name.startswith("PART=")}
+        return newest
+
+    def read(self, only: list[int] | None = None) -> DataFrame | None:
+        """The rows of some or all partitions, or None when there are none yet."""
+        found = [path for part, path in self.partitions().items() if only is None or part in only]
+        return self.spark.read.option("basePath", self.path).parquet(*found).drop("attempt") if found else None
+
+    def current(self) -> DataFrame | None:
+        rows = self.read()
+        return None if rows is None else rows.drop("PART")
+
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` has (column PART)."""
+        rows.hint("rebalance", "PART").write.partitionBy("PART").parquet(attempt_path(self.path))

@@ -44,7 +44,7 @@ def dedupe_slice(rows: DataFrame, state: DataFrame) -> DataFrame:
     joined = rows.join(state, "TRANSACTION_ID", "left")
     gap = F.unix_micros("RECEIVED_AT") - F.unix_micros("LAST_KEPT")
     eligible = joined.where(F.col("LAST_KEPT").isNull() | (gap > MEMORY_MICROS)).select(*cols)
-    return pick_one(eligible, ["TRANSACTION_ID"], [F.col(c) for c in TIE_ORDER]).select(*cols)
+    return pick_one(eligible, ["TRANSACTION_ID"], TIE_ORDER).select(*cols)
 
 
 def next_state(state: DataFrame, kept: DataFrame, newest_micros: int) -> DataFrame:

@@ -12,7 +12,7 @@ from ledgerline.plans import accounts, merges, publishing
 from ledgerline.plans.loans import merge_loan_records
 from ledgerline.operators.feed import feed_records
 from ledgerline.sources import files, tables
-from ledgerline.sources.versioned import VersionedTable
+from ledgerline.sources.versioned import PartitionedStore
 from ledgerline.streaming import charges, dedupe, loader
 
 from .compare import assert_same_multiset, rows_of_spark
@@ -25,7 +25,7 @@ def _rows(df):
 def test_customer_merge_ignores_batch_split_order_and_repeats(spark, sf001, tmp_path):
     raw = tables.cardholders(spark, sf001)
     parts = raw.randomSplit([1.0, 1.0, 1.0], seed=3)
-    store = VersionedTable(spark, str(tmp_path / "customers"))
+    store = PartitionedStore(spark, str(tmp_path / "customers"))
     for part in reversed(parts):
         merges.merge_customers(store, part)
     merges.merge_customers(store, parts[1])  # merging a batch again changes nothing
@@ -33,10 +33,20 @@ def test_customer_merge_ignores_batch_split_order_and_repeats(spark, sf001, tmp_
     assert_same_multiset(_rows(store.current().select(*expected.columns)), _rows(expected))
 
 
+def test_small_merge_leaves_other_partitions_alone(spark, sf001, tmp_path):
+    raw = tables.cardholders(spark, sf001)
+    store = PartitionedStore(spark, str(tmp_path / "customers"))
+    merges.merge_customers(store, raw)
+    before = store.partitions()
+    merges.merge_customers(store, raw.limit(1))
+    after = store.partitions()
+    assert len(before) > 10 and len([p for p in after if after[p] != before[p]]) == 1
+
+
 def test_transaction_merge_keeps_latest_delivery(spark, sf001, tmp_path):
     raw = tables.card_txns(spark, sf001)
     late, early = raw.randomSplit([1.0, 1.0], seed=5)
-    store = VersionedTable(spark, str(tmp_path / "transactions"))
+    store = PartitionedStore(spark, str(tmp_path / "transactions"))
     merges.merge_transactions(store, late)
     merges.merge_transactions(store, early)
     merges.merge_transactions(store, late)
@@ -50,9 +60,9 @@ def test_transaction_merge_keeps_latest_delivery(spark, sf001, tmp_path):
 
 def test_loan_merge_is_order_independent(spark, sf001, tmp_path):
     records = feed_records(tables.loan_feed(spark, sf001))
-    one = VersionedTable(spark, str(tmp_path / "one"))
+    one = PartitionedStore(spark, str(tmp_path / "one"))
     merge_loan_records(one, records)
-    two = VersionedTable(spark, str(tmp_path / "two"))
+    two = PartitionedStore(spark, str(tmp_path / "two"))
     halves = records.randomSplit([1.0, 1.0], seed=11)
     merge_loan_records(two, halves[1])
     merge_loan_records(two, halves[0])
