@@ -1,9 +1,9 @@
 """Publishing DataFrames as named tables of the session catalog.
 
 Each publish writes the table's rows as a new committed version folder and
-points the catalog table at it (an external table). Replacing a table thus
-swaps the table definition and never deletes data: older versions stay in
-place, unreferenced.
+points the catalog table at it. A table that exists, managed or external, is
+never dropped for that: its location changes, so readers always find it and no
+earlier data is deleted.
 """
 
 from __future__ import annotations
@@ -15,15 +15,26 @@ from pyspark.sql import DataFrame, SparkSession
 from .versioned import VersionedTable
 
 
-def _replace_definition(spark: SparkSession, name: str, path: str, partitioned: bool) -> None:
-    if spark.catalog.tableExists(name):
-        kind = spark.catalog.getTable(name).tableType
-        if kind != "EXTERNAL":
-            raise RuntimeError(f"{name} exists as a {kind} table; refusing to drop its data")
-        spark.sql(f"DROP TABLE {name}")  # an external table: the files stay
-    spark.catalog.createTable(name, path=path, source="parquet")
+def _point_at(spark: SparkSession, name: str, path: str, df: DataFrame, partitioned: bool) -> None:
+    """Let catalog table ``name`` read the files in ``path``; create it when absent."""
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=path, source="parquet")
+        if partitioned:
+            spark.catalog.recoverPartitions(name)
+        return
+    known = {c.lower() for c in spark.table(name).columns}
+    added = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name.lower() not in known]
+    if added:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(added)})")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
     if partitioned:
-        spark.catalog.recoverPartitions(name)
+        # Known partitions move to the new folder; then those it lacks go and new ones are added.
+        for row in spark.sql(f"SHOW PARTITIONS {name}").collect():
+            column, value = row[0].split("=", 1)
+            spec = "null" if value == "__HIVE_DEFAULT_PARTITION__" else f"'{value}'"
+            spark.sql(f"ALTER TABLE {name} PARTITION ({column} = {spec}) SET LOCATION '{path}/{row[0]}'")
+        spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+    spark.catalog.refreshTable(name)
 
 
 def publish(spark: SparkSession, namespace: str, tables: Mapping[str, DataFrame], location: str,
@@ -40,6 +51,6 @@ def publish(spark: SparkSession, namespace: str, tables: Mapping[str, DataFrame]
         store = VersionedTable(spark, f"{location}/{name}")
         store.commit(df, partition_by=parts or None)
         table = f"{namespace}.{name}"
-        _replace_definition(spark, table, store.version_path(store.versions()[-1]), bool(parts))
+        _point_at(spark, table, store.version_path(store.versions()[-1]), df, bool(parts))
         counts[name] = spark.table(table).count()
     return counts

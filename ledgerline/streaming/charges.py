@@ -58,7 +58,7 @@ def _partials(spark: SparkSession, out_dir: str, compact_every: int = 10) -> Par
 
 
 def start_monthly_charges(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                          files_per_batch: int | None = 1,
+                          files_per_batch: int | None = None,
                           available_now: bool = True, compact_every: int = 10) -> StreamingQuery:
     partials, late_dir = _partials(spark, out_dir, compact_every), f"{out_dir}/late_rows"
 
@@ -87,6 +87,7 @@ def late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_monthly_charges(spark: SparkSession, source_dir: str, out_dir: str,
-                        checkpoint: str, compact_every: int = 10) -> DataFrame:
-    run_to_end(start_monthly_charges(spark, source_dir, out_dir, checkpoint, compact_every=compact_every))
+                        checkpoint: str, compact_every: int = 10,
+                        files_per_batch: int | None = None) -> DataFrame:
+    run_to_end(start_monthly_charges(spark, source_dir, out_dir, checkpoint, files_per_batch, compact_every=compact_every))
     return monthly_charges(spark, out_dir)

@@ -35,17 +35,27 @@ def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
     df.write.mode("errorifexists").parquet(attempt_path(batch_path(base, batch_id)))
 
 
-def committed_batches(spark: SparkSession, base: str) -> dict[int, str]:
-    """Batch id to the folder of its newest committed attempt."""
+def committed_batches(spark: SparkSession, base: str, after: int = -1) -> dict[int, str]:
+    """Batch id to the folder of its newest committed attempt, for batches above ``after``."""
     found = {}
     for name in list_dirs(spark, base):
-        if name.startswith("batch="):
+        if name.startswith("batch=") and int(name[6:]) > after:
             path = latest_attempt(spark, f"{base.rstrip('/')}/{name}")
             if path is not None:
-                found[int(name.split("=", 1)[1])] = path
+                found[int(name[6:])] = path
     return found
 
 
+def newest_batch(spark: SparkSession, base: str, upto: int | None = None) -> tuple[int, str] | None:
+    """The newest committed batch (not above ``upto``) and its folder; older folders are not opened."""
+    for name in reversed(list_dirs(spark, base)):
+        if name.startswith("batch=") and (upto is None or int(name[6:]) <= upto):
+            path = latest_attempt(spark, f"{base.rstrip('/')}/{name}")
+            if path is not None:
+                return int(name[6:]), path
+    return None
+
+
 def read_batches(spark: SparkSession, base: str, schema: StructType) -> DataFrame:
     """Rows of every committed batch under ``base`` (an empty DataFrame when there are none)."""
     paths = list(committed_batches(spark, base).values())
@@ -70,10 +80,10 @@ class BatchState:
 
     def before(self, batch_id: int) -> DataFrame:
         """State as left by the newest batch before ``batch_id`` (empty at the start)."""
-        older = {k: p for k, p in committed_batches(self.spark, self.path).items() if k < batch_id}
-        if not older:
+        newest = newest_batch(self.spark, self.path, batch_id - 1)
+        if newest is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(older[max(older)])
+        return self.spark.read.schema(self.schema).parquet(newest[1])
 
     def latest(self) -> DataFrame:
         return self.before(1 << 62)
@@ -120,13 +130,10 @@ class PartialTable:
         self.compact_every = compact_every
 
     def _read(self, upto: int | None = None) -> DataFrame:
-        snaps = committed_batches(self.spark, f"{self.base}/compacted")
-        if upto is not None:
-            snaps = {k: p for k, p in snaps.items() if k <= upto}
-        covered = max(snaps) if snaps else -1
-        batches = {k: p for k, p in committed_batches(self.spark, f"{self.base}/batches").items()
-                   if k > covered and (upto is None or k <= upto)}
-        paths = ([snaps[covered]] if snaps else []) + list(batches.values())
+        snapshot = newest_batch(self.spark, f"{self.base}/compacted", upto)
+        covered = snapshot[0] if snapshot else -1
+        batches = committed_batches(self.spark, f"{self.base}/batches", covered)
+        paths = ([snapshot[1]] if snapshot else []) + [p for k, p in batches.items() if upto is None or k <= upto]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.fieldNames())

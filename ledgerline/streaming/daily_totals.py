@@ -51,7 +51,7 @@ def _partials(spark: SparkSession, out_dir: str, compact_every: int = 10) -> Par
 
 
 def start_daily_type_totals(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                            files_per_batch: int | None = 1,
+                            files_per_batch: int | None = None,
                             available_now: bool = True, compact_every: int = 10) -> StreamingQuery:
     partials = _partials(spark, out_dir, compact_every)
 

@@ -81,7 +81,7 @@ def dedupe_batch(rows: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFram
 
 
 def start_dedupe(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                 files_per_batch: int | None = 1,
+                 files_per_batch: int | None = None,
                  available_now: bool = True) -> StreamingQuery:
     memory = BatchState(spark, f"{out_dir}/state", STATE)
 

@@ -25,7 +25,7 @@ REJECTED = StructType(ACCOUNT_EDITS.fields + [StructField("REASON", StringType()
 
 
 def start_apply_edits(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
-                      files_per_batch: int | None = 1,
+                      files_per_batch: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
     winners = BatchState(spark, f"{out_dir}/winners", WINNERS)
 

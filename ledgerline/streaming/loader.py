@@ -18,7 +18,7 @@ from .common import file_stream, run_to_end, start
 
 
 def start_transactions_load(spark: SparkSession, source_dir: str, table_dir: str,
-                            checkpoint: str, files_per_batch: int | None = 1,
+                            checkpoint: str, files_per_batch: int | None = None,
                             available_now: bool = True) -> StreamingQuery:
     """Start the load; with ``available_now`` it stops once the arrived files are loaded."""
     cleaned = clean_transactions(file_stream(spark, source_dir, CARD_TXNS, files_per_batch))

@@ -82,6 +82,16 @@ def test_etl_rerun_is_identical_and_a_failed_read_changes_nothing(spark, sf0001,
     assert sorted(_rows(publishing.published_table(spark, target, "customers"))) == sorted(before)
 
 
+def test_catalog_tables_are_replaced_in_place(spark, sf0001, sf001):
+    spark.sql("CREATE DATABASE IF NOT EXISTS replaced")
+    publishing.clean_customers(spark, sf0001).limit(3).write.saveAsTable("replaced.customers")  # a managed table
+    for folder in (sf0001, sf001, sf0001):
+        counts = dict(publishing.publish_catalog_tables(spark, folder, "replaced").collect())
+        assert counts == {n: t.count() for n, t in publishing.cleaned_tables(spark, folder).items()}
+        months = spark.table("replaced.transactions").where("TXN_MONTH IS NULL OR TXN_MONTH = 201703")
+        assert months.count() == publishing.clean_transactions(spark, folder).where("TXN_MONTH IS NULL OR TXN_MONTH = 201703").count()
+
+
 def test_a_truncated_source_leaves_all_published_tables(spark, sf0001, tmp_path):
     target, source = str(tmp_path / "published"), tmp_path / "source"
     publishing.etl_load_all(spark, sf0001, target)
@@ -151,7 +161,7 @@ def test_stream_charges_do_not_depend_on_batching(spark, sf0001, tmp_path):
         base = tmp_path / f"p{parts}"
         _stage(spark, raw, str(base / "src"), "RECEIVED_AT", parts)
         results.append(_rows(charges.run_monthly_charges(spark, str(base / "src"), str(base / "out"),
-                                                         str(base / "ck"), compact_every)))
+                                                         str(base / "ck"), compact_every, 1)))
         late = charges.late_rows(spark, str(base / "out"))
         assert late.count() == sum(int(r[4][1]) for r in results[-1])
     assert os.path.isdir(tmp_path / "p5" / "out" / "partials" / "compacted")
