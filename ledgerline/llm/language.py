@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,8 +32,8 @@ UNKNOWN = "und"
 #: Pieces longer than this are left out; longer words are scored in parts.
 MAX_PIECE = 8
 MAX_WORD = 30
-#: Words remembered by one task.
-MAX_WORDS = 300_000
+#: Texts whose words are scored together, each different word once.
+TEXTS_AT_ONCE = 512
 #: Probability of a letter that no piece covers.
 RARE = 1e-7
 
@@ -46,53 +45,71 @@ def words(text: str) -> list[str]:
     return _WORDS.findall(text.lower())
 
 
+def _letters(words: list[str]) -> np.ndarray:
+    """One row of character codes for each word, filled up with zeros."""
+    table = np.array(words, dtype=np.str_)
+    return table.view(np.uint32).reshape(len(words), -1).astype(np.uint64)
+
+
+def _hashes(letters: np.ndarray, size: int) -> np.ndarray:
+    """A number for every run of ``size`` letters, by row and start."""
+    width = max(letters.shape[1] - size + 1, 0)
+    total = np.zeros((len(letters), width), dtype=np.uint64)
+    for i in range(size):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + letters[:, i:i + width]
+    return total
+
+
 class Model:
     """For each piece its probability in every language, in the order of ``languages``."""
 
     def __init__(self, languages: list[str], pieces: dict[str, list[float]], priors: list[float]):
-        self.languages, self.pieces, self.priors = languages, pieces, priors
-
-    def word(self, word: str) -> list[float]:
-        """Log probability of a word in each language: the forward algorithm over its letters."""
-        text, get, none = f"▁{word}", self.pieces.get, [0.0] * len(self.languages)
-        ways = [[1.0] * len(none)]
-        for end in range(1, len(text) + 1):
-            total = [RARE * x for x in ways[-1]]
-            for start in range(max(0, end - MAX_PIECE), end):
-                if piece := get(text[start:end]):
-                    total = [t + w * p for t, w, p in zip(total, ways[start], piece)]
-            ways.append(total)
-        return [math.log(x) for x in ways[-1]]
-
-    def predictor(self) -> Callable[[str], tuple[str, float]]:
-        """A function from a text to its most likely language and the probability of it.
-
-        Texts without letters give ``und`` and 0. The function remembers the words it has seen.
+        self.languages, self.priors = languages, np.array(priors)
+        #: By length: the pieces' hashes in order, and their probabilities with a last row for no piece.
+        self.pieces: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for size in sorted({len(p) for p in pieces}):
+            own = [p for p in pieces if len(p) == size]
+            keys = _hashes(_letters(own), size)[:, 0]
+            order = np.argsort(keys)
+            chances = np.array([pieces[p] for p in own])[order]
+            self.pieces[size] = keys[order], np.vstack([chances, np.zeros(len(languages))])
+
+    def score(self, words: list[str]) -> np.ndarray:
+        """Log probability of each word in each language.
+
+        The forward algorithm runs over all words at once: the ways to reach a
+        letter are those to reach an earlier one, times the piece in between.
         """
-        numbers: dict[str, int] = {}
-        known = np.zeros((MAX_WORDS, len(self.languages)))
-        at_once = MAX_WORDS // 4
-
-        def predict(text: str) -> tuple[str, float]:
-            ws = words(text)
-            if not ws or not self.languages:
-                return UNKNOWN, 0.0
-            total = np.array(self.priors)
-            for at in range(0, len(ws), at_once):
-                part = ws[at:at + at_once]
-                new = set(part).difference(numbers)
-                if len(numbers) + len(new) > MAX_WORDS:
-                    numbers.clear()
-                    new = set(part)
-                for w in new:
-                    known[len(numbers)] = self.word(w)
-                    numbers[w] = len(numbers)
-                places = np.fromiter(map(numbers.__getitem__, part), dtype=np.int64, count=len(part))
-                total += known[places].sum(axis=0)
+        letters = _letters([f"▁{w}" for w in words])
+        found = {}
+        for size, (keys, _) in self.pieces.items():
+            hashes = _hashes(letters, size)
+            at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+            found[size] = np.where(keys[at] == hashes, at, len(keys))
+        ways = np.ones((letters.shape[1] + 1, len(words), len(self.languages)))
+        for end in range(1, len(ways)):
+            ways[end] = RARE * ways[end - 1]
+            for size, (_, chances) in self.pieces.items():
+                if size <= end:
+                    ways[end] += ways[end - size] * chances[found[size][:, end - size]]
+        return np.log(ways[np.count_nonzero(letters, axis=1), np.arange(len(words))])
+
+    def predict(self, texts: list[str]) -> list[tuple[str, float]]:
+        """Most likely language of each text and its probability; ``und`` and 0 for texts without letters."""
+        parts = [words(t) for t in texts]
+        if not self.languages or not any(parts):
+            return [(UNKNOWN, 0.0)] * len(texts)
+        different = sorted(set().union(*parts), key=len)
+        numbers = {w: i for i, w in enumerate(different)}
+        # Words of about the same length together, so that little is filled up.
+        scores = np.vstack([self.score(different[i:i + 4096]) for i in range(0, len(different), 4096)])
+        found = []
+        for ws in parts:
+            places = np.fromiter(map(numbers.__getitem__, ws), dtype=np.int64, count=len(ws))
+            total = self.priors + scores[places].sum(axis=0)
             best = int(total.argmax())
-            return self.languages[best], float(1 / np.exp(total - total[best]).sum())
-
-        return predict
+            found.append((self.languages[best], float(1 / np.exp(total - total[best]).sum())) if ws else (UNKNOWN, 0.0))
+        return found
 
 
 def fit(docs: DataFrame, vocabulary: str, sample: int = SAMPLE) -> Model:
@@ -118,10 +135,11 @@ def language(text: str | Column, model: Model, spark: SparkSession) -> Column:
     sent = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        one = sent.value.predictor()
-        for texts in batches:
-            yield pd.DataFrame([one(t or "") for t in texts], columns=["lang_pred", "score"])
+    def predict(texts: pd.Series) -> pd.DataFrame:
+        whole, found = [t or "" for t in texts], []
+        for at in range(0, len(whole), TEXTS_AT_ONCE):
+            found += sent.value.predict(whole[at:at + TEXTS_AT_ONCE])
+        return pd.DataFrame(found, columns=["lang_pred", "score"])
 
     return predict(text)
 

@@ -115,7 +115,8 @@ def test_languages_of_held_out_documents(spark, sf001):
 def test_forward_algorithm_sums_all_segmentations():
     model = language.Model(["a"], {"▁": [0.5], "x": [0.25], "xx": [0.125], "▁x": [0.1]}, [0.0])
     # _|x|x, _|xx, _x|x; letters that no piece covers add next to nothing.
-    assert np.exp(model.word("xx")[0]) == pytest.approx(0.5 * 0.25**2 + 0.5 * 0.125 + 0.1 * 0.25, rel=1e-5)
+    scores = np.exp(model.score(["xx", "x"])[:, 0])
+    assert scores == pytest.approx([0.5 * 0.25**2 + 0.5 * 0.125 + 0.1 * 0.25, 0.5 * 0.25 + 0.1], rel=1e-5)
 
 
 def test_language_of_odd_texts(spark):
