@@ -59,22 +59,25 @@ def _subset_hash(terms: Column, family: int) -> Column:
     return F.aggregate(terms, start, add, lambda acc: acc.hash)
 
 
-def fingerprints(docs: DataFrame, terms: DataFrame, text: str = "text") -> DataFrame:
+def fingerprints(docs: DataFrame, terms: DataFrame, text: str = "text", dealt_by: str | None = None) -> DataFrame:
     """``docs`` as the column row (all columns but the text) with its fingerprint, an array of FAMILIES numbers.
 
     A text without any lexicon term is told by all of its terms, so equal texts
-    always have equal fingerprints. A null text counts as empty.
+    always have equal fingerprints. A null text counts as empty. ``dealt_by``
+    names a column that ``docs`` is already partitioned by; the terms of a text
+    then meet where it lies, without a shuffle.
     """
     others = [F.col(f"`{c}`") for c in docs.columns if c != text]
-    cut = docs.select(F.monotonically_increasing_id().alias("at"), F.struct(*others).alias("row"), _terms(F.col(text)).alias("own"))
+    place = F.col(dealt_by) if dealt_by else F.lit(0)
+    cut = docs.select(place.alias("place"), F.monotonically_increasing_id().alias("at"), F.struct(*others).alias("row"), _terms(F.col(text)).alias("own"))
     # The term 0 stands for the text as a whole and carries its columns.
     whole = F.struct("row", F.xxhash64(F.sort_array("own")).alias("all"))
-    exploded = cut.select("at", whole.alias("whole"), F.concat(F.array(F.lit(0).cast("long")), "own").alias("own")).select(
-        "at", "whole", F.explode("own").alias("term"))
+    exploded = cut.select("place", "at", whole.alias("whole"), F.concat(F.array(F.lit(0).cast("long")), "own").alias("own")).select(
+        "place", "at", "whole", F.explode("own").alias("term"))
     marked = terms.unionByName(terms.sparkSession.range(1).select(F.lit(0).cast("long").alias("term")))
     kept = exploded.join(F.broadcast(marked), "term").select(
-        "at", F.when(F.col("term") == 0, F.col("whole")).alias("whole"), F.when(F.col("term") != 0, F.col("term")).alias("term"))
-    texts = kept.groupBy("at").agg(F.first("whole", ignorenulls=True).alias("whole"),
+        "place", "at", F.when(F.col("term") == 0, F.col("whole")).alias("whole"), F.when(F.col("term") != 0, F.col("term")).alias("term"))
+    texts = kept.groupBy("place", "at").agg(F.first("whole", ignorenulls=True).alias("whole"),
                                    F.sort_array(F.collect_set("term")).alias("terms"))
     hashes = F.array(*[_subset_hash(F.col("terms"), i) for i in range(FAMILIES)])
     alone = F.array_repeat(F.col("whole.all"), FAMILIES)
