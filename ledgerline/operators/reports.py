@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.money import money_sum, or_zero, percent
 from ..functions.text import full_name
+from ..session import settled
 from .holders import card_holders
 from .picking import latest_update_first, pick_one
 
@@ -152,16 +153,15 @@ def _month_index(yyyymm) -> F.Column:
 def inactive_cards(txns: DataFrame, customers: DataFrame, min_months: int = 6) -> DataFrame:
     """Held cards whose last transaction month lies ``min_months`` or more before the latest one.
 
-    The latest month of the whole transaction table is one number, read in a
-    separate small aggregate job (partial maxima per task, one value back).
-    Each card's last month is a map-side combined maximum, so a card with
+    The latest month of all is the largest of the cards' last months, so the
+    transactions are read once. Each card's last month is a map-side combined maximum, so a card with
     very many transactions costs one row per task before the shuffle; only
     the inactive cards are then joined to their holders. Cards without any
     dated transaction are not listed (the unused-customer check covers those).
     """
     dated = txns.where(F.col("TXN_MONTH").isNotNull() & F.col("CUST_CC_NO").isNotNull())
-    latest = dated.agg(F.max("TXN_MONTH")).first()[0]
-    per_card = dated.groupBy("CUST_CC_NO").agg(F.max("TXN_MONTH").alias("LAST_TXN_MONTH"))
+    per_card = settled(dated.groupBy("CUST_CC_NO").agg(F.max("TXN_MONTH").alias("LAST_TXN_MONTH")))
+    latest = per_card.agg(F.max("LAST_TXN_MONTH")).first()[0]
     if latest is None:
         per_card = per_card.withColumn("MONTHS_INACTIVE", F.lit(None).cast("int"))
     else:

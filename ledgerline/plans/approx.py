@@ -16,6 +16,8 @@ from . import inputs
 
 DISTINCT_RSD = 0.01  # relative standard deviation of the distinct-count sketch
 QUANTILE_ACCURACY = 10_000  # rank error at most N / accuracy
+#: No more cards than this can each have 0.9% of all rows; items that the sketch keeps.
+HEAVY_MOST, TRACKED = 112, 20_000
 HEAVY_SHARE = 0.01  # a heavy card carries at least this share of all rows
 
 
@@ -44,21 +46,13 @@ def approx_spend_quantiles_by_type(spark: SparkSession, tables_dir: str) -> Data
 
 
 def approx_heavy_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cards carrying at least 1% of all transaction rows, with their row counts.
+    """Cards carrying at least 1% of all transaction rows, with their approximate row counts.
 
-    A frequent-items summary (``DataFrame.freqItems``) finds candidates with
-    support just under the threshold in one pass; it returns every card above
-    the support plus at most a bounded number of false positives (about one
-    over the support). Only those candidates are then counted, in a second
-    pass that needs no shuffle of the other cards.
+    A frequent-items sketch and the row count come from one pass. With TRACKED
+    items the sketch's counts are off by less than 0.05% of all rows, so a
+    threshold a little under 1% loses no card.
     """
-    txns = tables.card_txns(spark, tables_dir).select("CREDIT_CARD_NO")
-    total = txns.count()
-    if total == 0:
-        return txns.groupBy("CREDIT_CARD_NO").agg(F.count(F.lit(1)).alias("APPROX_COUNT")).limit(0)
-    support = HEAVY_SHARE * 0.9
-    found = txns.freqItems(["CREDIT_CARD_NO"], support).first()[0]
-    candidates = [c for c in found if c is not None]
-    counted = (txns.where(F.col("CREDIT_CARD_NO").isin(candidates))
-               .groupBy("CREDIT_CARD_NO").agg(F.count(F.lit(1)).alias("APPROX_COUNT")))
-    return counted.where(F.col("APPROX_COUNT") >= F.lit(HEAVY_SHARE * total))
+    sketch = F.expr(f"approx_top_k(CREDIT_CARD_NO, {HEAVY_MOST}, {TRACKED}) FILTER (WHERE CREDIT_CARD_NO IS NOT NULL)")
+    found = tables.card_txns(spark, tables_dir).agg(F.count(F.lit(1)).alias("N"), sketch.alias("TOP"))
+    cards = found.select("N", F.inline("TOP")).where(F.col("count") >= F.col("N") * HEAVY_SHARE * 0.95)
+    return cards.select(F.col("item").alias("CREDIT_CARD_NO"), F.col("count").alias("APPROX_COUNT"))

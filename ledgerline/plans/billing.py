@@ -22,7 +22,7 @@ DEFAULT_MONTH = 11
 def _card_month_txns(spark: SparkSession, tables_dir: str, card: str, year: int,
                      month: int) -> DataFrame:
     # Card and year conditions on raw columns reach the Parquet scan.
-    pre = (F.col("CREDIT_CARD_NO") == F.lit(card)) & inputs.year_range(year, year)
+    pre = (F.col("CREDIT_CARD_NO") == F.lit(card)) & (F.col("YEAR") == year)
     return inputs.transactions(spark, tables_dir, raw_filter=pre & (F.col("MONTH") == month))
 
 

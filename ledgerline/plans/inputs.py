@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +30,11 @@ def transactions(spark: SparkSession, tables_dir: str,
     return cleaning.clean_transactions(raw)
 
 
-def year_range(first_year: int, last_year: int) -> Column:
-    """Raw-column pre-filter keeping the years a date condition can match."""
-    return F.col("YEAR").between(first_year, last_year)
+def month_range(start: dt.date, end: dt.date) -> Column:
+    """Raw-column pre-filter keeping the months that days from ``start`` to ``end`` fall into."""
+    year, month = F.col("YEAR"), F.col("MONTH")
+    return (((year > start.year) | (year == start.year) & (month >= start.month))
+            & ((year < end.year) | (year == end.year) & (month <= end.month)))
 
 
 def branches(spark: SparkSession, tables_dir: str) -> DataFrame:

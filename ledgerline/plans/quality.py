@@ -17,21 +17,18 @@ def quarantine_bad_transactions(spark: SparkSession, tables_dir: str,
                                 target: str | None = None) -> DataFrame:
     """Split raw transactions into clean loadable rows and a quarantine with REASON.
 
-    Loadable rows are written on as clean transactions (``<target>/transactions``);
-    failing rows go to ``<target>/quarantine``. Returns the quarantine read back.
+    Both go to one table under ``target``, partitioned by OUTCOME: loadable rows
+    as clean transactions ('loaded'), failing ones with their REASON
+    ('quarantined'). Returns the quarantine read back.
     """
     checked = quality.transaction_checks(tables.card_txns(spark, tables_dir),
                                          tables.cardholders(spark, tables_dir))
     base = target or work_dir(spark, "transaction_intake")
-    # One scan writes both outputs: rows are tagged, then partitioned by outcome.
-    tagged = checked.withColumn("OUTCOME", F.coalesce(F.col("REASON"), F.lit("loaded")))
-    tagged.write.mode("errorifexists").partitionBy("OUTCOME").parquet(f"{base}/checked")
-    stored = spark.read.parquet(f"{base}/checked")
-    loaded = stored.where(F.col("OUTCOME") == "loaded").drop("OUTCOME", "REASON")
-    cleaning.clean_transactions(loaded).write.mode("errorifexists").parquet(f"{base}/transactions")
-    bad = stored.where(F.col("OUTCOME") != "loaded")
-    bad.drop("OUTCOME").write.mode("errorifexists").parquet(f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/quarantine").select("TRANSACTION_ID", "RECEIVED_AT", "REASON")
+    outcome = F.when(F.col("REASON").isNull(), "loaded").otherwise("quarantined")
+    tagged = cleaning.clean_transactions(checked).withColumn("OUTCOME", outcome)
+    tagged.write.mode("errorifexists").partitionBy("OUTCOME").parquet(base)
+    stored = spark.read.schema(tagged.schema).parquet(base)
+    return stored.where(F.col("OUTCOME") == "quarantined").select("TRANSACTION_ID", "RECEIVED_AT", "REASON")
 
 
 def quarantine_bad_cardholders(spark: SparkSession, tables_dir: str,

@@ -192,9 +192,9 @@ def test_quarantines_hold_exactly_the_rejected_rows(spark, sf001, tmp_path):
     from ledgerline.plans import quality, requests
     raw = tables.card_txns(spark, sf001)
     bad = quality.quarantine_bad_transactions(spark, sf001, str(tmp_path / "intake"))
-    loaded = spark.read.parquet(str(tmp_path / "intake" / "transactions"))
+    loaded = spark.read.parquet(str(tmp_path / "intake" / "OUTCOME=loaded"))
     assert bad.count() + loaded.count() == raw.count()
-    assert set(loaded.columns) == set(cleaning.clean_transactions(raw).columns)
+    assert set(loaded.columns) == {*cleaning.clean_transactions(raw).columns, "REASON"}
     assert loaded.where(F.col("TXN_DATE").isNull() | F.col("CUST_CC_NO").isNull()).count() == 0
 
     audit = accounts.customer_edit_audit(spark, sf001)
