@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import cleaning, quality
 from ..session import work_dir
 from ..sources import tables
 from . import inputs
+from .merges import first_arrivals
 
 
 def quarantine_bad_transactions(spark: SparkSession, tables_dir: str,
@@ -74,3 +75,22 @@ def card_daily_velocity(spark: SparkSession, tables_dir: str, max_count: int = V
     """Card days with more than ``max_count`` transactions or more than ``max_value`` in value,
     for fraud review."""
     return quality.card_daily_velocity(inputs.transactions(spark, tables_dir), max_count, max_value)
+
+
+def unusual_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases over five times the card's mean purchase of the 90 days before, where it had ten or more.
+
+    Purchases are summed per card and day first, so the running history of a
+    card is a window over its days, however many purchases they hold.
+    """
+    bought = cleaning.clean_transactions(first_arrivals(tables.card_txns(spark, tables_dir))).where(
+        F.col("CUST_CC_NO").isNotNull() & F.col("TXN_DATE").isNotNull() & (F.col("TRANSACTION_VALUE") > 0))
+    daily = bought.groupBy("CUST_CC_NO", "TXN_DATE").agg(F.count(F.lit(1)).alias("N"), F.sum("TRANSACTION_VALUE").alias("S"))
+    before = Window.partitionBy("CUST_CC_NO").orderBy(F.unix_date("TXN_DATE")).rangeBetween(-90, -1)
+    history = daily.select("CUST_CC_NO", "TXN_DATE", F.sum("N").over(before).alias("HISTORY_COUNT"),
+                           F.sum("S").over(before).alias("HISTORY_TOTAL")).where(F.col("HISTORY_COUNT") >= 10)
+    # Multiplied instead of divided, so that nothing is rounded.
+    above = F.col("TRANSACTION_VALUE") * F.col("HISTORY_COUNT").cast("decimal(12,0)") > F.col("HISTORY_TOTAL") * 5
+    return bought.join(history, ["CUST_CC_NO", "TXN_DATE"]).where(above).select(
+        "TRANSACTION_ID", "CUST_CC_NO", "TXN_DATE", "TRANSACTION_VALUE", "HISTORY_COUNT",
+        F.col("HISTORY_TOTAL").cast("decimal(18,2)").alias("HISTORY_TOTAL"))
