@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.dates import parse_instant
 from ..operators import cleaning, merge
 from ..operators.picking import latest_first, latest_update_first
 from ..schemas import CUSTOMER_COLUMNS, TRANSACTION_COLUMNS
@@ -71,3 +72,33 @@ def first_arrivals(raw_txns: DataFrame) -> DataFrame:
 def dedupe_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resent transactions removed: each TRANSACTION_ID once, as it first arrived."""
     return first_arrivals(tables.card_txns(spark, tables_dir))
+
+
+def merge_customer_versions(store: PartitionedStore, incoming_raw: DataFrame) -> DataFrame:
+    """Clean a cardholder batch and keep every version in it: one row per SSN, card and update instant."""
+    versions = cleaning.clean_customers(incoming_raw).withColumn("VALID_FROM", parse_instant(F.col("LAST_UPDATED")))
+    return merge.merge_into_store(store, versions, ["SSN", "CREDIT_CARD_NO", "VALID_FROM"], customer_order(),
+                                  [*CUSTOMER_COLUMNS, "VALID_FROM"], hash_partition("SSN"))
+
+
+def numbered_versions(versions: DataFrame) -> DataFrame:
+    """Stored customer versions in order: when each was valid, and which columns changed with it.
+
+    A version whose update time is missing or unreadable is the oldest. A late
+    version finds its place in time, since nothing of the order is stored.
+    """
+    in_time = Window.partitionBy("SSN", "CREDIT_CARD_NO").orderBy(F.col("VALID_FROM").asc_nulls_first())
+    compared = [c for c in CUSTOMER_COLUMNS if c not in ("SSN", "CREDIT_CARD_NO", "LAST_UPDATED")]
+    rows = versions.withColumns({
+        "VERSION": F.row_number().over(in_time), "VALID_TO": F.lead("VALID_FROM").over(in_time),
+        "BEFORE": F.lag(F.struct(*compared)).over(in_time)})
+    changed = F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"BEFORE.{c}")), F.lit(c)) for c in compared])
+    return rows.select(
+        *CUSTOMER_COLUMNS, "VERSION", "VALID_FROM", "VALID_TO",
+        F.when(F.col("VERSION") > 1, F.array_compact(changed)).otherwise(F.array().cast("array<string>")).alias("CHANGED"))
+
+
+def customer_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each customer row, with the time it was valid and what changed."""
+    store = PartitionedStore(spark, work_dir(spark, "customer_versions"))
+    return numbered_versions(merge_customer_versions(store, tables.cardholders(spark, tables_dir)))

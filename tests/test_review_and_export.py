@@ -1,12 +1,16 @@
-"""Unusual purchases and the masked export, against plain Python versions."""
+"""Unusual purchases, the masked export and customer versions, against plain Python versions."""
 
 from __future__ import annotations
 
 from collections import defaultdict
 
 from ledgerline.operators import cleaning
-from ledgerline.plans import merges, quality, transactions
+from ledgerline.plans import accounts, merges, quality, transactions
+from ledgerline.schemas import CUSTOMER_COLUMNS
 from ledgerline.sources import tables
+from ledgerline.sources.versioned import PartitionedStore
+
+from .compare import assert_same_multiset, rows_of_spark
 
 
 def test_unusual_purchases(spark, sf0001):
@@ -37,3 +41,25 @@ def test_tokens_link_rows_only_under_one_secret(spark, sf0001):
     tokens = [{t for t in c.values() if t} for c in cards]
     assert len(tokens[0]) == len([c for c in cards[0] if c]) and not tokens[0] & tokens[2]
     assert len(exports[0]) == tables.card_txns(spark, sf0001).count()
+
+
+def test_customer_versions(spark, sf001, tmp_path):
+    raw = tables.cardholders(spark, sf001)
+    history = merges.customer_version_history(spark, sf001)
+    latest = history.where("VALID_TO IS NULL").select(*CUSTOMER_COLUMNS)
+    assert_same_multiset(rows_of_spark(latest), rows_of_spark(accounts.customer_current_snapshot(spark, sf001).select(*CUSTOMER_COLUMNS)))
+    by_key = defaultdict(list)
+    for r in history.collect():
+        by_key[r["SSN"], r["CREDIT_CARD_NO"]].append(r)
+    assert any(len(v) > 1 for v in by_key.values())
+    for versions in by_key.values():
+        versions.sort(key=lambda r: r["VERSION"])
+        assert [r["VERSION"] for r in versions] == list(range(1, len(versions) + 1)) and versions[0]["CHANGED"] == []
+        for a, b in zip(versions, versions[1:]):
+            assert a["VALID_TO"] == b["VALID_FROM"] and (a["VALID_FROM"] is None or a["VALID_FROM"] < b["VALID_FROM"])
+            assert b["CHANGED"] == [c for c in CUSTOMER_COLUMNS if c != "LAST_UPDATED" and a[c] != b[c]]
+    late, early = raw.randomSplit([1.0, 1.0], seed=4)
+    store = PartitionedStore(spark, str(tmp_path / "versions"))
+    for part in (late, early, late):
+        stored = merges.merge_customer_versions(store, part)
+    assert_same_multiset(rows_of_spark(merges.numbered_versions(stored).drop("CHANGED")), rows_of_spark(history.drop("CHANGED")))
