@@ -75,6 +75,46 @@ def billing_run(txns: DataFrame, customers: DataFrame, cards: DataFrame | None =
             .select(*STATEMENT_COLUMNS))
 
 
+#: Statements of a month are issued at the start of this day of the next month (UTC).
+ISSUE_DAY = 8
+
+
+def _month_number(date_or_month) -> F.Column:
+    return F.year(date_or_month) * 12 + F.month(date_or_month)
+
+
+def statement_corrections(txns: DataFrame, customers: DataFrame) -> DataFrame:
+    """Statements that differ from what was issued, because transactions arrived after that.
+
+    A row counts for the statements issued after it arrived. It belongs to the
+    charges of its own month's statement, and to the previous balance from the
+    next month on or from its arrival, whichever is later. So sums per card,
+    month and arrival are enough to rebuild every issued version.
+    """
+    month = _month_number("TXN_DATE")
+    seen = _month_number(F.date_sub(F.to_date("RECEIVED_AT"), ISSUE_DAY - 1))
+    parts = (billable(txns).where(F.col("RECEIVED_AT").isNotNull())
+             .groupBy("CUST_CC_NO", month.alias("M"), F.greatest(month, seen).alias("SEEN"))
+             .agg(F.sum("TRANSACTION_VALUE").alias("S")))
+    charges = parts.where(F.col("SEEN") == F.col("M")).select("CUST_CC_NO", "M", F.coalesce("S", _zero()).alias("ISSUED_CHARGES"))
+    carried = parts.select("CUST_CC_NO", F.greatest(F.col("M") + 1, "SEEN").alias("M"), "S", F.lit(None).cast("date").alias("PERIOD_START"))
+    run = billing_run(txns, customers).withColumn("M", _month_number("PERIOD_START"))
+    marks = run.select("CUST_CC_NO", "M", F.lit(None).cast("decimal(28,2)").alias("S"), "PERIOD_START")
+    upto = Window.partitionBy("CUST_CC_NO").orderBy("M").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    balances = (carried.unionByName(marks).withColumn("BALANCE", F.coalesce(F.sum("S").over(upto), _zero()))
+                .where(F.col("PERIOD_START").isNotNull()).select("CUST_CC_NO", "M", "BALANCE"))
+    both = run.join(balances, ["CUST_CC_NO", "M"]).join(charges, ["CUST_CC_NO", "M"], "left")
+    issued = F.col("ISSUED_CHARGES").isNotNull()
+    both = both.withColumns({"ISSUED_CHARGES": money.money(F.col("ISSUED_CHARGES")),
+                             "ISSUED_PREVIOUS_BALANCE": F.when(issued, money.money(F.col("BALANCE")))})
+    due = money.minimum_payment(money.money(F.col("ISSUED_PREVIOUS_BALANCE") + F.col("ISSUED_CHARGES")))
+    same = (F.col("ISSUED_PREVIOUS_BALANCE") == F.col("PREVIOUS_BALANCE")) & (F.col("ISSUED_CHARGES") == F.col("CURRENT_CHARGES"))
+    return both.where(~F.coalesce(same, F.lit(False))).select(
+        "CUST_CC_NO", "PERIOD_START", "ISSUED_PREVIOUS_BALANCE", "ISSUED_CHARGES",
+        F.when(F.col("ISSUED_CHARGES").isNotNull(), due).alias("ISSUED_MIN_PAYMENT"),
+        "PREVIOUS_BALANCE", "CURRENT_CHARGES", "MIN_PAYMENT")
+
+
 def in_month(txns: DataFrame, year: int, month: int) -> DataFrame:
     """Rows whose TXN_DATE lies in the calendar month (a plain range on the date)."""
     first = dates.month_start(year, month)

@@ -83,3 +83,8 @@ def card_balance_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def minimum_payment_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per billing month: statements owing nothing, the floor, or more; total new balance."""
     return billing.minimum_payment_bands(monthly_statements_all(spark, tables_dir))
+
+
+def statement_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statements to bill again: issued and corrected amounts where late transactions changed them."""
+    return billing.statement_corrections(inputs.transactions(spark, tables_dir), inputs.customers(spark, tables_dir))

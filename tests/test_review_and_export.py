@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import defaultdict
 
-from ledgerline.operators import cleaning
-from ledgerline.plans import accounts, merges, quality, transactions
+from pyspark.sql import functions as F
+
+from ledgerline.operators import billing, cleaning
+from ledgerline.plans import accounts, inputs, merges, quality, transactions
 from ledgerline.schemas import CUSTOMER_COLUMNS
 from ledgerline.sources import tables
 from ledgerline.sources.versioned import PartitionedStore
@@ -63,3 +66,20 @@ def test_customer_versions(spark, sf001, tmp_path):
     for part in (late, early, late):
         stored = merges.merge_customer_versions(store, part)
     assert_same_multiset(rows_of_spark(merges.numbered_versions(stored).drop("CHANGED")), rows_of_spark(history.drop("CHANGED")))
+
+
+def test_statement_corrections_against_issued_runs(spark, sf0001):
+    txns, customers = inputs.transactions(spark, sf0001).cache(), inputs.customers(spark, sf0001).cache()
+    amounts = ["PREVIOUS_BALANCE", "CURRENT_CHARGES", "MIN_PAYMENT"]
+    found = {(r[0], r[1]): tuple(r[2:]) for r in billing.statement_corrections(txns, customers).collect()}
+    full = {(r["CUST_CC_NO"], r["PERIOD_START"]): tuple(r[c] for c in amounts) for r in billing.billing_run(txns, customers).collect()}
+    for month in (dt.date(2016, 2, 1), dt.date(2017, 5, 1), dt.date(2018, 12, 1)):
+        issue = (month + dt.timedelta(days=32)).replace(day=8)
+        arrived = txns.where(F.col("RECEIVED_AT") < F.lit(dt.datetime(issue.year, issue.month, issue.day)))
+        issued = {r["CUST_CC_NO"]: tuple(r[c] for c in amounts)
+                  for r in billing.billing_run(arrived, customers).where(F.col("PERIOD_START") == F.lit(month)).collect()}
+        want = {(card, m): (*issued.get(card, (None,) * 3), *now) for (card, m), now in full.items()
+                if m == month and issued.get(card, (None,))[:2] != now[:2]}
+        assert want and {k: v for k, v in found.items() if k[1] == month} == want
+    txns.unpersist()
+    customers.unpersist()
