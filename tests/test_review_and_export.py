@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import defaultdict
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from ledgerline.operators import billing, cleaning
+from ledgerline.operators.profile import profile_columns
 from ledgerline.plans import accounts, inputs, merges, quality, transactions
 from ledgerline.schemas import CUSTOMER_COLUMNS
 from ledgerline.sources import tables
@@ -83,3 +85,14 @@ def test_statement_corrections_against_issued_runs(spark, sf0001):
         assert want and {k: v for k, v in found.items() if k[1] == month} == want
     txns.unpersist()
     customers.unpersist()
+
+
+def test_column_profiles(spark):
+    rows = [(10, "b", dt.date(2017, 1, 2), Decimal("1.50")), (9, "B", None, Decimal("1.50")), (9, "", dt.date(2016, 1, 2), None),
+            (10, "b", None, Decimal("-20.00")), (100, None, None, None)]
+    df = spark.createDataFrame(rows, "I int, S string, D date, M decimal(18,2)").withColumn("X", F.lit(None).cast("string"))
+    found = {r["COLUMN_NAME"]: tuple(r)[1:] for r in profile_columns(df).collect()}
+    assert found == {
+        "I": (5, 0, 3, "9", "100", "9", 2), "S": (5, 1, 3, "", "b", "b", 2), "D": (5, 3, 2, "2016-01-02", "2017-01-02", "2016-01-02", 1),
+        "M": (5, 2, 2, "-20.00", "1.50", "1.50", 2), "X": (5, 5, 0, None, None, None, 0)}
+    assert {tuple(r)[1:] for r in profile_columns(df.limit(0)).collect()} == {(0, 0, 0, None, None, None, 0)}
