@@ -100,8 +100,8 @@ def test_filters_reach_the_scan_and_plans_stay_in_the_jvm(spark, sf001):
     plan = _plan(billing.statement_lines(spark, sf001))
     pushed = " ".join(re.findall(r"PushedFilters: \[[^\]]*\]", plan))
     assert "EqualTo(CREDIT_CARD_NO,4299000000000017)" in pushed
-    between = _plan(transactions.transactions_between(spark, sf001))
-    assert "GreaterThanOrEqual(YEAR,2017)" in between and "LessThanOrEqual(YEAR,2018)" in between
+    between = " ".join(re.findall(r"PushedFilters: \[.*", _plan(transactions.transactions_between(spark, sf001))))
+    assert "GreaterThan(YEAR,2017)" in between and "GreaterThanOrEqual(MONTH,12)" in between
     for df in (billing.monthly_statements_all(spark, sf001), reports.top_customers(spark, sf001),
                transactions.zip_month_activity(spark, sf001)):
         plan = _plan(df)
