@@ -11,6 +11,9 @@ family that still holds any of its terms. The share of families in which two
 texts have the same hash then falls evenly with the share of terms they do not
 have in common, for short and for long texts.
 
+Copies of a text count as one document, so that a text does not lose its terms
+by being copied often.
+
 The lexicon of informative terms is bounded: a term has to be in a given share
 of the documents, so there are at most (distinct terms per document) / share
 of them, however large the corpus. It is sent to all tasks; texts stay where
@@ -25,10 +28,12 @@ from pyspark.sql import functions as F
 from ..session import settled
 from . import documents
 
-#: Shares of all documents that a term may occur in, and the fewest documents.
+#: Shares of all distinct texts that a term may occur in, and the fewest texts.
 MIN_SHARE, MAX_SHARE = 0.0005, 0.05
 MIN_DOCUMENTS = 2
 FAMILIES = 16
+#: Repeated texts whose hashes and numbers of copies (16 bytes each) may be sent to every executor.
+MAX_BROADCAST = 1_000_000
 
 
 def _terms(text: Column) -> Column:
@@ -36,9 +41,19 @@ def _terms(text: Column) -> Column:
 
 
 def lexicon(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Hashes (term) of the terms whose document frequency lies in the band, counted over all of ``docs``."""
-    n = docs.count()
-    counts = docs.select(F.explode(_terms(F.col(text))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    """Hashes (term) of the terms whose document frequency lies in the band, counted over all distinct texts of ``docs``.
+
+    Each of c copies of a text counts as 1 / c, so texts need not be shuffled to
+    be told apart; only their hashes are.
+    """
+    texts = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text")).select("text", F.xxhash64("text").alias("content"))
+    contents = settled(texts.groupBy("content").agg(F.count(F.lit(1)).alias("copies")))
+    n = contents.count()
+    repeated = contents.where(F.col("copies") > 1)
+    side = F.broadcast(repeated) if repeated.count() <= MAX_BROADCAST else repeated
+    part = F.lit(1.0) / F.coalesce("copies", F.lit(1))
+    counts = (texts.join(side, "content", "left").select(part.alias("part"), F.explode(_terms(F.col("text"))).alias("term"))
+              .groupBy("term").agg(F.round(F.sum("part")).alias("n")))
     return settled(counts.where(F.col("n").between(max(MIN_DOCUMENTS, MIN_SHARE * n), max(MIN_DOCUMENTS, MAX_SHARE * n)))
                    .select("term"))
 

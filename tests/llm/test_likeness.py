@@ -86,6 +86,19 @@ def test_term_fingerprints(spark):
     assert np.mean([near(i, 100 + i) for i in range(60)]) > 3 * np.mean([near(i, 100 + (i + 1) % 60) for i in range(60)]) + 0.1
 
 
+@pytest.mark.parametrize("broadcast", [1_000_000, 0])
+def test_copies_of_a_text_leave_its_terms_in_the_lexicon(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(term_prints, "MAX_BROADCAST", broadcast)
+    texts = [prose(i, 200) for i in range(60)]
+    once, copied = (spark.createDataFrame([(t,) for t in ts], "text string") for ts in (texts, texts + texts[:1] * 30))
+    terms = term_prints.lexicon(copied)
+    assert {r["term"] for r in terms.collect()} == {r["term"] for r in term_prints.lexicon(once).collect()}
+    edited = texts[0][:len(texts[0]) * 2 // 3] + prose(1000, 66)
+    pair = spark.createDataFrame([(0, texts[0]), (1, edited)], "doc_id int, text string")
+    own, changed = (r["fingerprint"] for r in term_prints.fingerprints(pair, terms).orderBy("row.doc_id").collect())
+    assert np.mean([a == b for a, b in zip(own, changed)]) > 0.2
+
+
 def held_out(doc_id: int, folds: int, fold: int) -> bool:
     return zlib.crc32(str(doc_id).encode()) % folds == fold
 
