@@ -21,7 +21,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def without_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out lines that a source repeats on over a tenth of its pages."""
+    """Take out lines that a source repeats on many of its pages."""
     return boilerplate.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from ..session import settled
 from . import documents
 
-MAX_SHARE = 0.1
+#: Lines of a whole site stand on about a tenth of its pages or more, ordinary sentences on less than a twentieth.
+MAX_SHARE = 0.065
 MIN_PAGES = 5
 #: Line hashes that may be sent to every executor (8 bytes each), and the parts of a site beyond that.
 MAX_BROADCAST = 1_000_000
@@ -87,7 +88,7 @@ def drop_repeated_lines(pages: DataFrame, site: str = "source", text: str = "tex
 
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document, without the lines that its source repeats on over a tenth of its pages."""
+    """Every document, without the lines that its source repeats on more than MAX_SHARE of its pages."""
     docs = documents.read(spark, tables_dir)
     before = docs.select("doc_id", "source", "text", F.size(_lines(F.col("text"))).alias("n_lines"))
     after = drop_repeated_lines(before)

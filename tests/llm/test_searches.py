@@ -95,3 +95,15 @@ def test_boilerplate_lines(spark, monkeypatch, broadcast):
     frame = spark.createDataFrame(pages, "doc_id int, source string, text string")
     got = {r["doc_id"]: r["text"] for r in boilerplate.drop_repeated_lines(frame).collect()}
     assert got == {i: f"\nText {i}" if i < 6 else t for i, _, t in pages}
+
+
+def test_line_on_a_tenth_of_every_sites_pages_goes_from_all(spark):
+    pages = []
+    for site in range(12):
+        with_menu = 17 + site  # 8.5% to 14% of 200 pages
+        for i in range(200):
+            extra = "Menu\n" if i < with_menu else "Common sentence.\n" if i >= 191 else ""
+            pages.append((site * 200 + i, f"site{site}", f"{extra}Text {i}"))
+    frame = spark.createDataFrame(pages, "doc_id int, source string, text string")
+    got = {r["doc_id"]: r["text"] for r in boilerplate.drop_repeated_lines(frame).collect()}
+    assert got == {i: t.removeprefix("Menu\n") for i, _, t in pages}
