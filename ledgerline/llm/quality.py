@@ -8,7 +8,9 @@ compresses well with any dictionary and is told by how little is left. A
 logistic curve, fitted on labelled texts that the dictionaries have not seen,
 turns both into the probability that the text is good.
 
-Only the model is fitted on a sample of bounded size; all texts are scored whole.
+Only the model is fitted on a sample of bounded size. The dictionaries are built
+from passages of all parts of the sampled texts; the curve is fitted on whole
+texts, and all texts are scored whole.
 """
 
 from __future__ import annotations
@@ -25,10 +27,11 @@ from pyspark.sql import functions as F
 
 from . import documents
 
-#: Labelled texts of each kind used for fitting, and the characters read of each.
+#: Labelled texts of each kind used for fitting.
 SAMPLE = 6_000
-SAMPLE_CHARS = 8_000
+#: Bytes of a passage, and the passages of one text that a dictionary is built from.
 PASSAGE = 500
+PASSAGES = 16
 DICTIONARY_BYTES = 112_640
 LEVEL = 3
 FOLDS = 5
@@ -45,6 +48,13 @@ def passages(text: str) -> list[bytes]:
     return [data[i:i + PASSAGE] for i in range(0, len(data), PASSAGE)]
 
 
+def spread(text: str) -> list[bytes]:
+    """Up to PASSAGES passages of a text, at even distances from its start to its end."""
+    parts = passages(text)
+    n = min(PASSAGES, len(parts))
+    return [parts[i * (len(parts) - 1) // max(1, n - 1)] for i in range(n)]
+
+
 @dataclass(frozen=True)
 class Model:
     good: bytes
@@ -53,9 +63,9 @@ class Model:
     weights: tuple[float, float, float]
 
 
-def dictionary(texts: list[str]) -> bytes:
-    """A trained dictionary, or the texts themselves where there are too few to train one."""
-    samples = [p for t in texts for p in passages(t)]
+def dictionary(texts: list[list[bytes]]) -> bytes:
+    """A dictionary trained on the passages of texts, or the passages themselves where there are too few to train one."""
+    samples = [p for t in texts for p in t]
     random.Random(0).shuffle(samples)
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
@@ -99,15 +109,28 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     labels = labels.select("doc_id", "quality").dropDuplicates(["doc_id"])
     chosen, counts = documents.sampled(labels, "quality", sample)
     # The chosen ids are few, by the size of the sample.
-    rows = docs.select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text")).join(F.broadcast(chosen), "doc_id")
-    texts = [(r["doc_id"] % 3, r["quality"], r["text"]) for r in rows.where(F.col("text").isNotNull()).collect()]
-    good, bad = (dictionary([t for part, q, t in texts if part and q == k]) for k in (1, 0))
-    rest = [(q, t) for part, q, t in texts if not part]
-    y = np.array([q for q, _ in rest], dtype=float)
-    if not good or not bad or not len(y):
+    rows = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(chosen), "doc_id")
+
+    @F.pandas_udf("array<binary>")
+    def taken(texts: pd.Series) -> pd.Series:
+        return texts.map(spread)
+
+    texts = rows.where(F.col("doc_id") % 3 != 0).select("quality", taken("text").alias("passages")).collect()
+    good, bad = (dictionary([[bytes(p) for p in r["passages"]] for r in texts if r["quality"] == k]) for k in (1, 0))
+    if not good or not bad:
+        return Model(b"", b"", (0.0, 0.0, 0.0))
+    sent = docs.sparkSession.sparkContext.broadcast((good, bad))
+
+    @F.pandas_udf("array<double>")
+    def sizes(texts: pd.Series) -> pd.Series:
+        return pd.Series(list(measured(texts, *sent.value)))
+
+    rest = rows.where(F.col("doc_id") % 3 == 0).select("quality", sizes("text").alias("sizes")).collect()
+    y = np.array([r["quality"] for r in rest], dtype=float)
+    if not len(y):
         return Model(b"", b"", (0.0, 0.0, 0.0))
-    weight = np.array([counts[q] for q, _ in rest]) / np.array([max(1, (y == q).sum()) for q, _ in rest])
-    found = logistic(measured((t for _, t in rest), good, bad), y, weight / weight.sum() * len(y))
+    weight = np.array([counts[r["quality"]] for r in rest]) / np.array([max(1, (y == q).sum()) for q, _ in rest])
+    found = logistic(np.array([r["sizes"] for r in rest]), y, weight / weight.sum() * len(y))
     return Model(good, bad, tuple(found.tolist()))
 
 

@@ -111,6 +111,22 @@ def test_quality_on_held_out_documents(spark, sf001):
     assert np.mean([a == b for a, b in tested]) > 0.9
 
 
+def test_quality_is_learned_from_all_parts_of_a_text(spark):
+    rng, opening = random.Random(3), prose(50, 2_500)
+
+    def junk(n: int) -> str:
+        """Made up for the test: runs of digits, as broken pages have them."""
+        return " ".join(str(rng.randrange(100, 1_000)) * 2 for _ in range(n))
+
+    assert len(opening) > 8_000
+    docs = [(i, f"{opening}\n{prose(100 + i, 2_000) if i % 2 else junk(2_000)}", i % 2) for i in range(90)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, quality int")
+    model = quality.fit(frame.select("doc_id", "text"), frame.select("doc_id", "quality"))
+    new = spark.createDataFrame([(1, prose(999, 1_000)), (0, junk(1_000))], "quality int, text string")
+    scores = dict(new.select("quality", quality.score("text", model, spark)).collect())
+    assert scores[1] > 0.8 and scores[0] < 0.2
+
+
 def test_quality_without_labels_scores_all_alike(spark):
     docs = odd_documents(spark)
     model = quality.fit(docs, spark.createDataFrame([(1, 1)], "doc_id long, quality int"))
