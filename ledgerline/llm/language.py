@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,9 +24,8 @@ from pyspark.sql import functions as F
 from . import documents, tokens
 
 VOCABULARY = "piece_bpe_32k.model"
-#: Labelled texts of each language used for fitting, and the characters read of each.
+#: Labelled texts of each language used for fitting.
 SAMPLE = 1_500
-SAMPLE_CHARS = 8_000
 FOLDS = 4
 HELD_OUT = 2
 UNKNOWN = "und"
@@ -118,11 +118,25 @@ def fit(docs: DataFrame, vocabulary: str, sample: int = SAMPLE) -> Model:
 
     splitter = sentencepiece.SentencePieceProcessor(model_file=vocabulary)
     chosen, counts = documents.sampled(docs.select("doc_id", "lang", "text"), "lang", sample)
+    sent = docs.sparkSession.sparkContext.broadcast(splitter.serialized_model_proto())
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own = sentencepiece.SentencePieceProcessor(model_proto=sent.value)
+        for batch in batches:
+            for lang, texts in batch.groupby("lang")["text"]:
+                found: Counter = Counter()
+                for word, n in Counter(w for t in texts for w in words(t or "")).items():
+                    for piece in own.encode(word, out_type=str):
+                        found[piece] += n
+                if found:
+                    yield pd.DataFrame({"lang": lang, "piece": list(found), "n": list(found.values())})
+
     pieces: dict[str, Counter] = defaultdict(Counter)
-    for row in chosen.select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text")).toLocalIterator():
-        found = splitter.encode(" ".join(words(row["text"] or "")), out_type=str)
-        pieces[row["lang"]].update(p for p in found if len(p) <= MAX_PIECE)
-    languages = sorted(pieces)
+    found = chosen.select("lang", "text").mapInPandas(counted, "lang string, piece string, n long")
+    for row in found.groupBy("lang", "piece").agg(F.sum("n").alias("n")).collect():
+        if len(row["piece"]) <= MAX_PIECE:
+            pieces[row["lang"]][row["piece"]] = row["n"]
+    languages = sorted(counts)
     size, everything = splitter.get_piece_size(), sum(counts.values())
     totals = [sum(pieces[x].values()) + 0.1 * size for x in languages]
     inner = [p for p in map(splitter.id_to_piece, range(size)) if len(p) <= MAX_PIECE]

@@ -148,6 +148,14 @@ def test_forward_algorithm_sums_all_segmentations():
     assert scores == pytest.approx([0.5 * 0.25**2 + 0.5 * 0.125 + 0.1 * 0.25, 0.5 * 0.25 + 0.1], rel=1e-5)
 
 
+def test_language_is_learned_from_whole_texts(spark):
+    opening = prose(60, 2_500)
+    assert len(opening) > 8_000
+    docs = [(i, f"{opening}\n{'wyk zhu ' * 500 if i % 2 else 'bof gam ' * 500}", "ab"[i % 2]) for i in range(8)]
+    model = language.fit(spark.createDataFrame(docs, "doc_id long, text string, lang string"), tokens.tokenizer_path(language.VOCABULARY))
+    assert [x for x, p in model.predict(["bof gam bof", "wyk zhu wyk"]) if p > 0.9] == ["a", "b"]
+
+
 def test_language_of_odd_texts(spark):
     docs = odd_documents(spark)
     model = language.fit(docs, tokens.tokenizer_path(language.VOCABULARY))
