@@ -29,8 +29,7 @@ SAMPLE = 1_500
 FOLDS = 4
 HELD_OUT = 2
 UNKNOWN = "und"
-#: Pieces longer than this are left out; longer words are scored in parts.
-MAX_PIECE = 8
+#: Longer words are scored in parts.
 MAX_WORD = 30
 #: Texts whose words are scored together, each different word once.
 TEXTS_AT_ONCE = 512
@@ -83,6 +82,8 @@ class Model:
         letters = _letters([f"▁{w}" for w in words])
         found = {}
         for size, (keys, _) in self.pieces.items():
+            if size > letters.shape[1]:
+                break
             hashes = _hashes(letters, size)
             at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
             found[size] = np.where(keys[at] == hashes, at, len(keys))
@@ -90,8 +91,11 @@ class Model:
         for end in range(1, len(ways)):
             ways[end] = RARE * ways[end - 1]
             for size, (_, chances) in self.pieces.items():
-                if size <= end:
-                    ways[end] += ways[end - size] * chances[found[size][:, end - size]]
+                if size > end:
+                    break
+                at = found[size][:, end - size]
+                hit = np.flatnonzero(at < len(chances) - 1)
+                ways[end, hit] += ways[end - size, hit] * chances[at[hit]]
         return np.log(ways[np.count_nonzero(letters, axis=1), np.arange(len(words))])
 
     def predict(self, texts: list[str]) -> list[tuple[str, float]]:
@@ -134,13 +138,11 @@ def fit(docs: DataFrame, vocabulary: str, sample: int = SAMPLE) -> Model:
     pieces: dict[str, Counter] = defaultdict(Counter)
     found = chosen.select("lang", "text").mapInPandas(counted, "lang string, piece string, n long")
     for row in found.groupBy("lang", "piece").agg(F.sum("n").alias("n")).collect():
-        if len(row["piece"]) <= MAX_PIECE:
-            pieces[row["lang"]][row["piece"]] = row["n"]
+        pieces[row["lang"]][row["piece"]] = row["n"]
     languages = sorted(counts)
     size, everything = splitter.get_piece_size(), sum(counts.values())
     totals = [sum(pieces[x].values()) + 0.1 * size for x in languages]
-    inner = [p for p in map(splitter.id_to_piece, range(size)) if len(p) <= MAX_PIECE]
-    return Model(languages, {p: [(pieces[x][p] + 0.1) / n for x, n in zip(languages, totals)] for p in inner},
+    return Model(languages, {p: [(pieces[x][p] + 0.1) / n for x, n in zip(languages, totals)] for p in map(splitter.id_to_piece, range(size))},
                  [math.log(counts[x] / everything) for x in languages])
 
 

@@ -156,6 +156,12 @@ def test_language_is_learned_from_whole_texts(spark):
     assert [x for x, p in model.predict(["bof gam bof", "wyk zhu wyk"]) if p > 0.9] == ["a", "b"]
 
 
+def test_long_pieces_tell_languages_apart(spark):
+    docs = [(i, "environment " * 20 if i % 2 else "government " * 20, "ab"[i % 2]) for i in range(8)]
+    model = language.fit(spark.createDataFrame(docs, "doc_id long, text string, lang string"), tokens.tokenizer_path(language.VOCABULARY))
+    assert [x for x, p in model.predict(["government", "environment"]) if p > 0.9] == ["a", "b"]
+
+
 def test_language_of_odd_texts(spark):
     docs = odd_documents(spark)
     model = language.fit(docs, tokens.tokenizer_path(language.VOCABULARY))
