@@ -69,28 +69,28 @@ def _with_lines(rows: DataFrame, key: Column, found: DataFrame) -> DataFrame:
         salted, (key == F.col("site")) & (F.col("at") == F.col("salt")), "left")
 
 
-def drop_repeated_lines(pages: DataFrame, site: str = "source", text: str = "text",
-                        max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
+def drop_repeated_lines(pages: DataFrame, site: str = "source", text: str = "text", max_share: float = MAX_SHARE,
+                        min_pages: int = MIN_PAGES, dropped: str | None = None) -> DataFrame:
     """``pages`` with the boilerplate lines of their site taken out of the text.
 
     Every row and every column stays; the other lines keep their order and
     blank lines stay. A line goes if more than ``max_share`` of the site's
     pages, and at least ``min_pages`` of them, contain it. Rows without a site
     or a text are returned as they are. A page of nothing but boilerplate
-    becomes an empty text.
+    becomes an empty text. ``dropped`` names a new column for the number of lines taken out.
     """
     found = settled(repeated_lines(pages, site, text, max_share, min_pages))
     joined = _with_lines(pages.select(F.struct("*").alias("row")), F.col(f"row.{site}"), found)
     kept = F.filter(_lines(F.col(f"row.{text}")), lambda x: ~F.array_contains("lines", F.xxhash64(x)))
-    value = F.when(F.col("lines").isNull() | F.col(f"row.{text}").isNull(), F.col(f"row.{text}")).otherwise(
-        F.array_join(kept, "\n"))
-    return joined.select(*[value.alias(c) if c == text else F.col(f"row.`{c}`") for c in pages.columns])
+    changed = F.col("lines").isNotNull() & F.col(f"row.{text}").isNotNull()
+    rows = joined.select("row", F.when(changed, kept).alias("kept"))
+    value = F.coalesce(F.array_join("kept", "\n"), F.col(f"row.{text}"))
+    left_out = F.when(F.col("kept").isNull(), 0).otherwise(F.size(_lines(F.col(f"row.{text}"))) - F.size("kept"))
+    return rows.select(*[value.alias(c) if c == text else F.col(f"row.`{c}`") for c in pages.columns],
+                       *([left_out.alias(dropped)] if dropped else []))
 
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document, without the lines that its source repeats on more than MAX_SHARE of its pages."""
-    docs = documents.read(spark, tables_dir)
-    before = docs.select("doc_id", "source", "text", F.size(_lines(F.col("text"))).alias("n_lines"))
-    after = drop_repeated_lines(before)
-    left = F.when(F.col("text") == "", F.least("n_lines", F.lit(1))).otherwise(F.size(_lines(F.col("text"))))
-    return after.select("doc_id", "source", "text", "n_lines", (F.col("n_lines") - left).alias("n_dropped"))
+    docs = documents.read(spark, tables_dir).select("doc_id", "source", "text", F.size(_lines(F.col("text"))).alias("n_lines"))
+    return drop_repeated_lines(docs, dropped="n_dropped")

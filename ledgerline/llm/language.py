@@ -29,14 +29,15 @@ SAMPLE = 1_500
 FOLDS = 4
 HELD_OUT = 2
 UNKNOWN = "und"
-#: Longer words are scored in parts.
-MAX_WORD = 30
+#: Letters of words that are scored at once, filled up to the longest, and after how many letters numbers are rescaled.
+LETTERS_AT_ONCE = 120_000
+RESCALE = 24
 #: Texts whose words are scored together, each different word once.
 TEXTS_AT_ONCE = 512
 #: Probability of a letter that no piece covers.
 RARE = 1e-7
 
-_WORDS = regex.compile(rf"\p{{L}}{{1,{MAX_WORD}}}")
+_WORDS = regex.compile(r"\p{L}+")
 
 
 def words(text: str) -> list[str]:
@@ -87,7 +88,9 @@ class Model:
             hashes = _hashes(letters, size)
             at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
             found[size] = np.where(keys[at] == hashes, at, len(keys))
+        lengths, longest = np.count_nonzero(letters, axis=1), max(self.pieces)
         ways = np.ones((letters.shape[1] + 1, len(words), len(self.languages)))
+        scale, result = np.zeros((len(words), 1)), np.zeros((len(words), len(self.languages)))
         for end in range(1, len(ways)):
             ways[end] = RARE * ways[end - 1]
             for size, (_, chances) in self.pieces.items():
@@ -96,7 +99,14 @@ class Model:
                 at = found[size][:, end - size]
                 hit = np.flatnonzero(at < len(chances) - 1)
                 ways[end, hit] += ways[end - size, hit] * chances[at[hit]]
-        return np.log(ways[np.count_nonzero(letters, axis=1), np.arange(len(words))])
+            done = lengths == end
+            result[done] = np.log(ways[end, done]) + scale[done]
+            if end % RESCALE == 0:
+                # Only what later letters look back at has to keep its proportions.
+                top = ways[end].max(axis=1, keepdims=True)
+                ways[max(0, end - longest):end + 1] /= top
+                scale += np.log(top)
+        return result
 
     def predict(self, texts: list[str]) -> list[tuple[str, float]]:
         """Most likely language of each text and its probability; ``und`` and 0 for texts without letters."""
@@ -106,7 +116,11 @@ class Model:
         different = sorted(set().union(*parts), key=len)
         numbers = {w: i for i, w in enumerate(different)}
         # Words of about the same length together, so that little is filled up.
-        scores = np.vstack([self.score(different[i:i + 4096]) for i in range(0, len(different), 4096)])
+        sizes, cuts = np.array([len(w) for w in different]), [0]
+        while cuts[-1] < len(different):
+            filled = (np.arange(len(different) - cuts[-1]) + 1) * sizes[cuts[-1]:]
+            cuts.append(cuts[-1] + max(1, int(np.searchsorted(filled, LETTERS_AT_ONCE))))
+        scores = np.vstack([self.score(different[a:b]) for a, b in zip(cuts, cuts[1:])])
         found = []
         for ws in parts:
             places = np.fromiter(map(numbers.__getitem__, ws), dtype=np.int64, count=len(ws))

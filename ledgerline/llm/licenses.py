@@ -4,8 +4,8 @@ Texts and known notices are cut into pairs of neighbouring words. Every pair
 of a text that also occurs in a notice votes for the offset between the two
 places: the diagonal. A notice that stands in a text unchanged puts all its
 votes on one diagonal; an added or missing word moves the rest to a
-neighbouring one. Neighbouring diagonals are therefore merged, and a notice
-counts as found where enough of its pairs lie close together in the text.
+neighbouring one. Neighbouring diagonals are therefore merged. A notice counts as
+found where enough of its pairs stand in their order within about its length.
 
 The notices are a small fixed table that is sent to all tasks. A text leaves
 its task only as its few votes, and as one row with its number of words.
@@ -48,7 +48,7 @@ NOTICES = (
     Notice("cc-by", "this work is licensed under a creative commons attribution license"),
 )
 #: Share of a notice's word pairs that must be found, and words that may be added or missing.
-MIN_SHARE = 0.75
+MIN_SHARE = 0.7
 SLACK = 2
 
 
@@ -64,6 +64,23 @@ def notice_pairs(spark: SparkSession, notices: tuple[Notice, ...]) -> DataFrame:
         F.xxhash64("a", "b").alias("pair"), "notice", "step")
 
 
+def verified(votes: Column, size: Column) -> Column:
+    """The best place of a notice among its votes (place, step; sorted): share of its ``size`` pairs in order, and start.
+
+    Each vote is tried as the first pair. Those that follow count while they
+    continue the notice and lie within its length and SLACK more words.
+    """
+
+    def pairs_from(first: Column, i: Column) -> Column:
+        seen = F.aggregate(
+            F.slice(votes, i + 2, 2 * (size + SLACK)), F.struct(first["step"].alias("step"), F.lit(1).alias("n")),
+            lambda seen, x: F.when((x.step > seen.step) & (x.place < first["place"] + size + SLACK),
+                                   F.struct(x.step.alias("step"), (seen.n + 1).alias("n"))).otherwise(seen))
+        return F.struct((seen.n / size).alias("share"), (-first["place"]).alias("before"))
+
+    return F.array_max(F.transform(votes, pairs_from))
+
+
 def find(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES, text: str = "text") -> DataFrame:
     """Each row of ``docs``, as the column row without its text, with n_words and found.
 
@@ -86,11 +103,16 @@ def find(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES, text: str = "te
     in_order = Window.partitionBy("at", "notice").orderBy("diagonal")
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(in_order) > SLACK, F.lit(True))
     size = F.array(*[F.lit(len(n.words) - 1) for n in notices])[F.greatest("notice", F.lit(0))]
+    votes_of = F.transform("steps", lambda step: F.struct((F.col("diagonal") + step).alias("place"), step.alias("step")))
     bands = (diagonals.withColumn("apart", apart.cast("int")).withColumn("band", F.sum("apart").over(in_order))
              .groupBy("at", "notice", "band").agg(
-                 F.min("diagonal").alias("start"), F.first("text").alias("text"),
-                 (F.size(F.array_distinct(F.flatten(F.collect_list("steps")))) / F.first(size)).alias("share"),
+                 F.first("text").alias("text"), F.first(size).alias("size"),
+                 F.sort_array(F.flatten(F.collect_list(votes_of))).alias("votes"),
                  F.collect_list(F.when(F.size("steps") == size, F.col("diagonal"))).alias("exact")))
+    # Only bands with enough different pairs are worth a closer look.
+    enough = F.size(F.array_distinct(F.transform("votes", lambda v: v.step))) >= MIN_SHARE * F.col("size")
+    bands = bands.withColumn("best", F.when(enough & (F.col("notice") >= 0), verified(F.col("votes"), F.col("size")))).withColumns(
+        {"share": F.coalesce("best.share", F.lit(0.0)), "start": -F.col("best.before")})
     must_be_exact = F.array(*[F.lit(n.exact) for n in notices])[F.greatest("notice", F.lit(0))]
     good = (F.col("notice") >= 0) & F.when(must_be_exact, F.size("exact") > 0).otherwise(F.col("share") >= MIN_SHARE)
     return (bands.groupBy("at").agg(

@@ -47,9 +47,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = END_ID, capacity
     numbers. A document without text gives one piece of the end id alone.
     """
     end = np.array([end_id], dtype="<u4").tobytes()
+    sent = tokens.shared(docs.sparkSession, tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokens.encoder(tokenizer).encode
+        encode = tokens.encoder(sent.value).encode
         for batch in tokens.slices(batches):
             rows = [(doc, at // capacity, at, ids[4 * at:4 * (at + capacity)])
                     for doc, ids in zip(batch.column("doc_id").to_pylist(), encode(tokens.texts(batch.column("text"))))

@@ -8,9 +8,8 @@ compresses well with any dictionary and is told by how little is left. A
 logistic curve, fitted on labelled texts that the dictionaries have not seen,
 turns both into the probability that the text is good.
 
-Only the model is fitted on a sample of bounded size. The dictionaries are built
-from passages of all parts of the sampled texts; the curve is fitted on whole
-texts, and all texts are scored whole.
+Only the model is fitted on a sample of labelled texts, whose number is bounded.
+The sampled texts are used whole, and all texts are scored whole.
 """
 
 from __future__ import annotations
@@ -28,10 +27,9 @@ from pyspark.sql import functions as F
 from . import documents
 
 #: Labelled texts of each kind used for fitting.
-SAMPLE = 6_000
-#: Bytes of a passage, and the passages of one text that a dictionary is built from.
+SAMPLE = 3_000
+#: Bytes of a passage.
 PASSAGE = 500
-PASSAGES = 16
 DICTIONARY_BYTES = 112_640
 LEVEL = 3
 FOLDS = 5
@@ -48,13 +46,6 @@ def passages(text: str) -> list[bytes]:
     return [data[i:i + PASSAGE] for i in range(0, len(data), PASSAGE)]
 
 
-def spread(text: str) -> list[bytes]:
-    """Up to PASSAGES passages of a text, at even distances from its start to its end."""
-    parts = passages(text)
-    n = min(PASSAGES, len(parts))
-    return [parts[i * (len(parts) - 1) // max(1, n - 1)] for i in range(n)]
-
-
 @dataclass(frozen=True)
 class Model:
     good: bytes
@@ -63,9 +54,9 @@ class Model:
     weights: tuple[float, float, float]
 
 
-def dictionary(texts: list[list[bytes]]) -> bytes:
+def dictionary(texts: list[str]) -> bytes:
     """A dictionary trained on the passages of texts, or the passages themselves where there are too few to train one."""
-    samples = [p for t in texts for p in t]
+    samples = [p for t in texts for p in passages(t)]
     random.Random(0).shuffle(samples)
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
@@ -111,12 +102,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     # The chosen ids are few, by the size of the sample.
     rows = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(chosen), "doc_id")
 
-    @F.pandas_udf("array<binary>")
-    def taken(texts: pd.Series) -> pd.Series:
-        return texts.map(spread)
-
-    texts = rows.where(F.col("doc_id") % 3 != 0).select("quality", taken("text").alias("passages")).collect()
-    good, bad = (dictionary([[bytes(p) for p in r["passages"]] for r in texts if r["quality"] == k]) for k in (1, 0))
+    texts = rows.where(F.col("doc_id") % 3 != 0).select("quality", "text").collect()
+    good, bad = (dictionary([r["text"] for r in texts if r["quality"] == k]) for k in (1, 0))
     if not good or not bad:
         return Model(b"", b"", (0.0, 0.0, 0.0))
     sent = docs.sparkSession.sparkContext.broadcast((good, bad))

@@ -68,9 +68,10 @@ def write(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID) ->
     A null text counts as empty; rows without doc_id come first; rows that
     share a doc_id lie side by side. ``folder`` must be new.
     """
+    sent = tokens.shared(docs.sparkSession, tokenizer)
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokens.encoder(tokenizer)
+        encoder = tokens.encoder(sent.value)
         width = 2 if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         end = np.array([end_id], dtype="<u4").tobytes()
         store, path = open_folder(folder)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 import zlib
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -167,3 +169,22 @@ def test_language_of_odd_texts(spark):
     model = language.fit(docs, tokens.tokenizer_path(language.VOCABULARY))
     found = {r["text"]: r["found"]["lang_pred"] for r in docs.select("text", language.language("text", model, spark).alias("found")).collect()}
     assert found[None] == found[""] == found[" \n\t "] == "und" and found["one"] == "en"
+
+
+def test_words_of_any_length_are_summed_over_all_segmentations():
+    """A plain forward sum in exact logarithms, for words far beyond what floating-point numbers hold."""
+    rng = random.Random(4)
+    pieces = {p: [rng.random() / 50, rng.random() / 50] for p in ["▁", "a", "b", "ab", "ba", "▁ab", "abba", "bab"]}
+    model = language.Model(["x", "y"], pieces, [0.0, 0.0])
+    made = ["a", "ab" * 12, "c" * 5, *("".join(rng.choices("abc", k=k)) for k in (23, 24, 25, 47, 300))]
+    for word, got in zip(made, model.score(made)):
+        for k in range(2):
+            ways, text = [Fraction(1)], f"▁{word}"
+            for end in range(1, len(text) + 1):
+                total = ways[end - 1] * Fraction(language.RARE)
+                for size in range(1, min(end, 4) + 1):
+                    if text[end - size:end] in pieces:
+                        total += ways[end - size] * Fraction(pieces[text[end - size:end]][k])
+                ways.append(total)
+            exact = math.log(ways[-1].numerator) - math.log(ways[-1].denominator)
+            assert got[k] == pytest.approx(exact, rel=1e-9)

@@ -60,6 +60,18 @@ def test_license_phrases_and_changed_notices(spark):
     assert labels[texts[3]] == {"apache-2.0"} and labels[texts[4]] == {"mit"} and labels[texts[5]] == set()
 
 
+def test_license_notices_need_their_words_in_order_and_close_together(spark):
+    notice = licenses.NOTICES[3].words
+    scattered = " ".join(f"{a} {b} banana" for a, b in zip(notice, notice[1:]))
+    backwards = " ".join(f"{a} {b}" for a, b in reversed(list(zip(notice, notice[1:]))))
+    none = [scattered, backwards, "The MIT students met under the bridge. Their plans were released under pressure."]
+    near = [" ".join([*notice[:i], *notice[i + 1:]]) for i in range(len(notice))]
+    near += [" ".join([*notice[:i], "new", *notice[i:]]) for i in range(len(notice))]
+    docs = spark.createDataFrame([(i, f"{prose(i, 20)} {t} {prose(i + 50, 20)}") for i, t in enumerate(none + near)], "doc_id int, text string")
+    found = {r["row"]["doc_id"]: {licenses.NOTICES[x["notice"]].label for x in r["found"]} for r in licenses.find(docs).collect()}
+    assert [found[i] for i in range(len(found))] == [set()] * len(none) + [{"apache-2.0"}] * len(near)
+
+
 @pytest.mark.parametrize("block_words", [500_000, 40])
 def test_contamination(spark, monkeypatch, block_words):
     monkeypatch.setattr(contamination, "BLOCK_WORDS", block_words)
@@ -97,6 +109,13 @@ def test_boilerplate_lines(spark, monkeypatch, broadcast):
     assert got == {i: f"\nText {i}" if i < 6 else t for i, _, t in pages}
 
 
+def test_dropped_lines_are_counted(spark):
+    pages = [(i, "a", "Menu") for i in range(3)] + [(i, "a", f"Menu\n\nText {i}\nMenu") for i in range(3, 9)] + [(9, "a", ""), (10, "a", None), (11, None, "Menu")]
+    frame = spark.createDataFrame(pages, "doc_id int, source string, text string")
+    got = {r["doc_id"]: r["n"] for r in boilerplate.drop_repeated_lines(frame, dropped="n").collect()}
+    assert got == {i: 1 if i < 3 else 2 if i < 9 else 0 for i in range(12)}
+
+
 def test_line_on_a_tenth_of_every_sites_pages_goes_from_all(spark):
     pages = []
     for site in range(12):

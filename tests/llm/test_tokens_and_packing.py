@@ -6,6 +6,7 @@ import math
 import random
 import struct
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -18,18 +19,18 @@ from tests.llm.texts import odd_documents, prose
 
 def plain_ids(name: str):
     tokenizer = Tokenizer.from_file(tokens.tokenizer_path(name))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("name", [packing.TOKENIZER, records.TOKENIZER])
 def test_encoder_equals_encoding_whole_texts(name, monkeypatch):
-    monkeypatch.setattr(tokens, "MAX_WORDS", 50)
+    monkeypatch.setattr(tokens, "MEMORY", 10_000)
     rng = random.Random(7)
-    parts = ["a", "Bc", " ", "  ", "\n", "\t", "'s", "12", "é", "ß!", "Σας", "　", "x" * 70, "\r\n", "<|endoftext|>", "don't", "\xa0"]
+    parts = ["a", "Bc", " ", "  ", "\n", "\t", "'s", "12", "é", "ß!", "Σας", "　", "x" * 70, "\r\n", "<|endoftext|>", "don't", "\xa0", "wörd,", "Él.", "x_y", "'Tis"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(1500)] + [prose(5, 300)]
     ids = plain_ids(name)
-    for text, got in zip(texts, tokens.Encoder(tokens.tokenizer_path(name)).encode(texts)):
+    encoder = tokens.Encoder(Path(tokens.tokenizer_path(name)).read_bytes())
+    for text, got in zip(texts, [ids for at in range(0, len(texts), 100) for ids in encoder.encode(texts[at:at + 100])]):
         assert got == struct.pack(f"<{len(ids(text))}I", *ids(text)), ascii(text)
 
 
