@@ -15,6 +15,7 @@ words are aligned one by one, and frequent words are remembered.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,6 +33,8 @@ PIECE_MODEL = "piece_bpe_32k.model"
 #: Bytes of aligned words that one Python worker may remember, and about what one needs besides its content.
 MEMORY = 96 << 20
 ENTRY = 400
+#: Texts aligned at a time: the more, the fewer words come up again.
+SLICE = 1024
 #: Pairs of ids whose counts are sent to every worker (16 bytes each): the most frequent ones. Others are joined.
 FREQUENT = 500_000
 #: A pair of ids as one number: the id of A times this, plus the id of B.
@@ -67,17 +70,22 @@ class Aligner:
         self.b_bytes = [bytes([int(p[3:-1], 16)]) if self.pieces.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(names)]
         self.space = self.pieces.piece_to_id("▁")
+        self.a_sizes = {i: len(x) for i, x in self.a_bytes.items()}
+        self.b_sizes = [len(x) for x in self.b_bytes]
         self.known: dict[str, tuple | None] = {}
         self.used = 0
 
     def groups(self, a: list[int], b: list[int], text: bytes) -> tuple | None:
         """The alignment of one word, or None if its tokens don't spell it."""
-        a_bytes, b_bytes = [self.a_bytes[x] for x in a], [self.b_bytes[x] for x in b]
-        if b"".join(a_bytes) != text or b"".join(b_bytes) != text:
+        if b"".join(map(self.a_bytes.__getitem__, a)) != text or b"".join(map(self.b_bytes.__getitem__, b)) != text:
             return None
+        a_sizes, b_sizes = list(map(self.a_sizes.__getitem__, a)), list(map(self.b_sizes.__getitem__, b))
+        if a_sizes == b_sizes:
+            pairs = [x * IDS + y for x, y in zip(a, b)]
+            return len(a), len(b), len(a), len(a), ";".join([f"{x}|{y}" for x, y in zip(a, b)]), array("q", pairs).tobytes()
         found, pairs = [], []
         i = j = first_i = first_j = 0
-        end_a, end_b = len(a_bytes[0]), len(b_bytes[0])
+        end_a, end_b = a_sizes[0], b_sizes[0]
         while True:
             pairs.append(a[i] * IDS + b[j])
             if end_a == end_b:
@@ -86,14 +94,14 @@ class Aligner:
                 if i == len(a):
                     break
                 first_i, first_j = i, j
-                end_a, end_b = end_a + len(a_bytes[i]), end_b + len(b_bytes[j])
+                end_a, end_b = end_a + a_sizes[i], end_b + b_sizes[j]
             elif end_a < end_b:
                 i += 1
-                end_a += len(a_bytes[i])
+                end_a += a_sizes[i]
             else:
                 j += 1
-                end_b += len(b_bytes[j])
-        return len(a), len(b), len(found), len(pairs), ";".join(found), np.array(pairs, dtype="<i8").tobytes()
+                end_b += b_sizes[j]
+        return len(a), len(b), len(found), len(pairs), ";".join(found), array("q", pairs).tobytes()
 
     def align(self, words: set[str]) -> dict[str, tuple | None]:
         """Words stand behind a space, but for those that begin with white space of their own."""
@@ -107,7 +115,7 @@ class Aligner:
             if word[0] == "\n":
                 ids = ids[1:] if ids[0] == self.space else []
             text = (word if word[0] in " \n" else f" {word}").encode()
-            found[word] = self.groups(np.frombuffer(a[word], "<u4").tolist(), ids, text)
+            found[word] = self.groups(array("I", a[word]).tolist(), ids, text)
         return found
 
     def measure(self, texts: list[str]) -> Iterator[tuple]:
@@ -130,6 +138,7 @@ class Aligner:
         spelled = np.array([x is not None for x in words.values()], dtype=bool)
         pairs = np.frombuffer(b"".join(x[5] for x in words.values() if x), dtype="<i8")
         starts = np.cumsum(sizes[:, 3]) - sizes[:, 3]
+        groups = {w: x[4] for w, x in words.items() if x}
         for ws in parts:
             at = np.fromiter(map(number.__getitem__, ws), dtype=np.int64, count=len(ws))
             if not ws or not spelled[at].all():
@@ -140,7 +149,7 @@ class Aligner:
             places = np.repeat(starts[once] - np.cumsum(n) + n, n) + np.arange(n.sum())
             linked, of = np.unique(pairs[places], return_inverse=True)
             counts = np.bincount(of, np.repeat(times, n)).astype(np.int64)
-            yield *sizes[at].sum(axis=0).tolist(), ";".join([words[w][4] for w in ws]), (linked, counts)
+            yield *sizes[at].sum(axis=0).tolist(), ";".join(map(groups.__getitem__, ws)), (linked, counts)
 
 
 @lru_cache(maxsize=1)
@@ -159,7 +168,7 @@ def align_texts(texts: DataFrame, byte_tokenizer: str, piece_model: str) -> Data
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         measure = aligner(a.value, b.value).measure
-        for batch in tokens.slices(batches):
+        for batch in tokens.slices(batches, SLICE):
             *sizes, groups, links = zip(*measure(tokens.texts(batch.column("text"))))
             ends = np.cumsum([0, *(len(x[0]) if x else 0 for x in links)])
             none = np.array([], dtype=np.int64)
@@ -193,7 +202,7 @@ def usual_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n, best = sent.value
-        for batch in tokens.slices(batches, 1024):
+        for batch in tokens.slices(batches, SLICE):
             links = batch.column("links")
             ends = links.offsets.to_numpy()
             linked, times = (x.to_numpy()[ends[0]:ends[-1]] for x in (links.keys, links.items))
