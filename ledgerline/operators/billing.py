@@ -92,7 +92,7 @@ def statement_corrections(txns: DataFrame, customers: DataFrame) -> DataFrame:
     month and arrival are enough to rebuild every issued version.
     """
     month = _month_number("TXN_DATE")
-    seen = _month_number(F.date_sub(F.to_date("RECEIVED_AT"), ISSUE_DAY - 1))
+    seen = _month_number(F.date_sub(dates.utc_date(F.col("RECEIVED_AT")), ISSUE_DAY - 1))
     parts = (billable(txns).where(F.col("RECEIVED_AT").isNotNull())
              .groupBy("CUST_CC_NO", month.alias("M"), F.greatest(month, seen).alias("SEEN"))
              .agg(F.sum("TRANSACTION_VALUE").alias("S")))
@@ -201,59 +201,47 @@ def _dollars(c) -> F.Column:
     return F.concat(F.lit("$"), c.cast("string"))
 
 
-def statement_documents(statements: DataFrame, lines: DataFrame) -> DataFrame:
-    """Printable statements, one text line per row.
-
-    A document is all rows of one (CUST_CC_NO, PERIOD_START), read in the
-    order PART, TIMEID, TRANSACTION_ID: PART 0 says whose statement it is and
-    what is due, PART 1 has the transaction lines and PART 2 the new balance. Keeping lines as rows, rather than
-    gathering a statement into one string, keeps a statement with very many
-    lines spread over tasks; ``assemble_documents`` joins them for output of
-    bounded statements.
-    """
-    header = F.array(
+def _header() -> F.Column:
+    """The lines above a statement's transactions."""
+    return F.array(
         F.concat(F.lit("Statement for "), F.date_format("PERIOD_START", "MMMM yyyy")),
         F.concat_ws(", card ", "CUSTOMER_NAME", "CUST_CC_NO"),
         F.concat(F.lit("Please pay at least "), _dollars(F.col("MIN_PAYMENT")), F.lit(" by "), dates.us_date(F.col("DUE_DATE"))),
         F.lit(""),
-        F.concat(F.lit("Carried over on "), dates.us_date(F.col("PERIOD_START")), F.lit(": "), _dollars(F.col("PREVIOUS_BALANCE"))),
-    )
-    head = statements.select(
-        "CUST_CC_NO", "PERIOD_START", F.lit(0).alias("PART"),
-        F.posexplode(header).alias("POS", "LINE")).select(
-        "CUST_CC_NO", "PERIOD_START", "PART",
-        F.format_string("%02d", F.col("POS")).alias("TIMEID"),
-        F.lit(None).cast("long").alias("TRANSACTION_ID"), "LINE")
-    body = lines.select(
-        "CUST_CC_NO", "PERIOD_START", F.lit(1).alias("PART"), "TIMEID", "TRANSACTION_ID",
-        statement_line(dates.iso_date(F.try_to_date(F.col("TIMEID"), "yyyyMMdd")),
-                       F.col("TRANSACTION_TYPE"), F.col("TRANSACTION_VALUE"),
-                       F.col("BRANCH_CODE")).alias("LINE"))
-    total = F.concat(F.lit("Balance on "), dates.us_date(F.col("PERIOD_END")), F.lit(": "), _dollars(F.col("NEW_BALANCE")),
-                     F.lit(", of which this month: "), _dollars(F.col("CURRENT_CHARGES")))
-    foot = statements.select(
-        "CUST_CC_NO", "PERIOD_START", F.lit(2).alias("PART"), F.lit("").alias("TIMEID"),
-        F.lit(None).cast("long").alias("TRANSACTION_ID"), total.alias("LINE"))
-    return head.unionByName(body).unionByName(foot)
+        F.concat(F.lit("Carried over on "), dates.us_date(F.col("PERIOD_START")), F.lit(": "), _dollars(F.col("PREVIOUS_BALANCE"))))
+
 
+def _in_order(parts: str, *fields: str) -> F.Column:
+    """The last of ``fields`` of all rows as one text, ordered by the others."""
+    return F.array_join(F.transform(F.sort_array(F.collect_list(F.struct(*fields))), lambda x: x[fields[-1]]), "\n").alias(parts)
 
-def assemble_documents(doc_lines: DataFrame) -> DataFrame:
-    """Join each statement's lines into one text, for statements of bounded size."""
-    ordered = F.sort_array(F.collect_list(
-        F.struct("PART", "TIMEID", F.coalesce("TRANSACTION_ID", F.lit(0)), "LINE")))
-    return (doc_lines.groupBy("CUST_CC_NO", "PERIOD_START")
-            .agg(F.array_join(F.transform(ordered, lambda s: s["LINE"]), "\n").alias("DOCUMENT")))
+
+def statement_documents(statements: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every statement as one printable text: CUST_CC_NO, PERIOD_START, DOCUMENT.
+
+    A document says whose statement it is and what is due, lists the
+    transactions by day and id, and ends with the new balance. The lines of all
+    statements are dealt to tasks in reading order. Each task joins what it has of
+    a statement to one text, and only these texts meet, so a statement with very
+    many lines is put together from many tasks' parts.
+    """
+    keys = ["CUST_CC_NO", "PERIOD_START"]
+    line = statement_line(dates.iso_date(F.try_to_date(F.col("TIMEID"), "yyyyMMdd")),
+                          F.col("TRANSACTION_TYPE"), F.col("TRANSACTION_VALUE"), F.col("BRANCH_CODE"))
+    dealt = (lines.select(*keys, "TIMEID", "TRANSACTION_ID", line.alias("LINE"))
+             .repartitionByRange(*keys, "TIMEID", "TRANSACTION_ID").withColumn("TASK", F.spark_partition_id()))
+    parts = dealt.groupBy(*keys, "TASK").agg(_in_order("PART", "TIMEID", "TRANSACTION_ID", "LINE"))
+    bodies = parts.groupBy(*keys).agg(_in_order("BODY", "TASK", "PART"))
+    total = F.concat(F.lit("Balance on "), dates.us_date(F.col("PERIOD_END")), F.lit(": "), _dollars(F.col("NEW_BALANCE")),
+                     F.lit(", of which this month: "), _dollars(F.col("CURRENT_CHARGES")))
+    return statements.join(bodies, keys, "left").select(
+        *keys, F.concat_ws("\n", _header(), "BODY", total).alias("DOCUMENT"))
 
 
-def write_statement_documents(doc_lines: DataFrame, path: str) -> None:
-    """Write printable statements as text, one folder per billing month.
+def write_statement_documents(documents: DataFrame, path: str) -> None:
+    """Write statements as text files, one folder per billing month; cards in order, each followed by an empty line.
 
-    Range partitioning on (month, card) keeps each statement inside one task
-    and its rows contiguous; the sort inside each task puts every statement's
-    lines in reading order. ``path`` must not exist yet.
+    ``path`` must not exist yet.
     """
-    ordered = (doc_lines.repartitionByRange("PERIOD_START", "CUST_CC_NO")
-               .sortWithinPartitions("PERIOD_START", "CUST_CC_NO", "PART", "TIMEID",
-                                     "TRANSACTION_ID"))
-    ordered.select("PERIOD_START", "LINE").write.mode("errorifexists").partitionBy(
-        "PERIOD_START").text(path)
+    ordered = documents.repartitionByRange("PERIOD_START", "CUST_CC_NO").sortWithinPartitions("PERIOD_START", "CUST_CC_NO")
+    ordered.select("PERIOD_START", F.concat("DOCUMENT", F.lit("\n"))).write.mode("errorifexists").partitionBy("PERIOD_START").text(path)

@@ -32,10 +32,11 @@ def merge_into_store(store: PartitionedStore, incoming: DataFrame, keys: Sequenc
     """Merge a batch into ``store``, reading and writing only the partitions that its keys fall into.
 
     ``part`` gives a row's partition number and must depend on ``keys`` alone.
-    Returns the whole table.
+    Returns the whole table, which has no rows if none ever came.
     """
     batch = settled(incoming.select(*columns, F.coalesce(part, F.lit(-1)).cast("int").alias("PART")))
     touched = [r["PART"] for r in batch.select("PART").distinct().collect()]
     merged = merge_by_key(store.read(touched), batch, ["PART", *keys], order, ["PART", *columns])
     store.replace(merged)
-    return store.current().select(*columns)
+    whole = store.current()
+    return (incoming.limit(0) if whole is None else whole).select(*columns)

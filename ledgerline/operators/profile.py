@@ -7,6 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType, TimestampType
 
 
+def _utc_text(value: Column) -> Column:
+    """A timestamp as text in UTC with six decimals, whatever the session's time zone."""
+    micros = F.unix_micros(value)
+    seconds = (F.floor(micros / 1_000_000)).cast("decimal(18,6)")
+    whole = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+    return F.concat(whole.cast("string"), F.lit("."), F.lpad(F.pmod(micros, F.lit(1_000_000)).cast("string"), 6, "0"))
+
+
 def _place_and_text(name: str, kind: DataType) -> tuple[Column, Column]:
     """A number that orders the values as their type does (null for text), and the value as text."""
     value = F.col(f"`{name}`")
@@ -16,7 +24,7 @@ def _place_and_text(name: str, kind: DataType) -> tuple[Column, Column]:
     elif isinstance(kind, DateType):
         number = F.unix_date(value)
     elif isinstance(kind, TimestampType):
-        number, text = F.unix_micros(value), F.date_format(value, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        number, text = F.unix_micros(value), _utc_text(value)
     return number.cast("decimal(38,6)"), text
 
 

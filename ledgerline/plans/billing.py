@@ -68,7 +68,7 @@ def statement_lines_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def statement_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every statement of the billing run rendered as printable text lines."""
+    """Every statement of the billing run as one printable text."""
     txns = inputs.transactions(spark, tables_dir)
     customers = inputs.customers(spark, tables_dir)
     return billing.statement_documents(billing.billing_run(txns, customers),

@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from .versioned import VersionedTable
 
 
-def _point_at(spark: SparkSession, name: str, path: str, df: DataFrame, partitioned: bool) -> None:
-    """Let catalog table ``name`` read the files in ``path``; create it when absent."""
+def _point_at(spark: SparkSession, name: str, path: str, df: DataFrame, partition_by: Sequence[str]) -> None:
+    """Let catalog table ``name`` read the files in ``path``; create it, with the columns of ``df``, when absent."""
+    partitioned = bool(partition_by)
     if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, path=path, source="parquet")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+        parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partitioned else ""
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet{parts} LOCATION '{path}'")
         if partitioned:
             spark.catalog.recoverPartitions(name)
         return
@@ -51,6 +54,6 @@ def publish(spark: SparkSession, namespace: str, tables: Mapping[str, DataFrame]
         store = VersionedTable(spark, f"{location}/{name}")
         store.commit(df, partition_by=parts or None)
         table = f"{namespace}.{name}"
-        _point_at(spark, table, store.version_path(store.versions()[-1]), df, bool(parts))
+        _point_at(spark, table, store.version_path(store.versions()[-1]), df, parts)
         counts[name] = spark.table(table).count()
     return counts

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from ledgerline.operators.billing import assemble_documents
+from ledgerline.operators.billing import write_statement_documents
 from ledgerline.plans import billing, publishing, reports, transactions
 
 
@@ -56,16 +58,19 @@ def test_listing_lines_are_numbered_in_order(spark, sf001):
     assert all(" | Type: " in r["LINE"] and " | Amount: $" in r["LINE"] for r in by_seq)
 
 
-def test_statement_documents_hold_every_statement_and_line(spark, sf0001):
-    docs = billing.statement_documents(spark, sf0001)
-    statements = billing.monthly_statements_all(spark, sf0001)
-    lines = billing.statement_lines_all(spark, sf0001)
-    assert docs.where("PART = 1").count() == lines.count()
-    texts = assemble_documents(docs).collect()
-    assert len(texts) == statements.count()
-    sample = texts[0]["DOCUMENT"].splitlines()
-    assert sample[0].startswith("Statement for ") and sample[2].startswith("Please pay at least $")
-    assert sample[-1].startswith("Balance on ")
+def test_each_statement_is_one_document_with_all_its_lines_in_order(spark, sf0001):
+    statements = {(r["CUST_CC_NO"], r["PERIOD_START"]): r for r in billing.monthly_statements_all(spark, sf0001).collect()}
+    lines = {}
+    for r in billing.statement_lines_all(spark, sf0001).orderBy("TIMEID", "TRANSACTION_ID").collect():
+        lines.setdefault((r["CUST_CC_NO"], r["PERIOD_START"]), []).append(r)
+    docs = billing.statement_documents(spark, sf0001).collect()
+    assert len(docs) == len(statements) and {(r[0], r[1]) for r in docs} == set(statements)
+    for r in docs:
+        text, statement = r["DOCUMENT"].split("\n"), statements[r["CUST_CC_NO"], r["PERIOD_START"]]
+        assert text[0] == f"Statement for {r['PERIOD_START']:%B %Y}" and text[2].startswith(f"Please pay at least ${statement['MIN_PAYMENT']} by ")
+        body = text[5:-1]
+        assert [x[:10].replace("-", "") for x in body] == [x["TIMEID"] for x in lines[r["CUST_CC_NO"], r["PERIOD_START"]]]
+        assert text[-1].startswith("Balance on ") and f": ${statement['NEW_BALANCE']}, " in text[-1]
 
 
 def test_single_card_services_agree_with_billing_run(spark, sf001):
@@ -127,17 +132,49 @@ def test_lookup_gives_at_most_one_row(spark, sf001):
 
 
 def test_statement_documents_print_in_reading_order(spark, sf0001, tmp_path):
-    import glob
-    from ledgerline.operators.billing import write_statement_documents
     docs = billing.statement_documents(spark, sf0001)
-    out = str(tmp_path / "docs")
-    write_statement_documents(docs, out)
-    lines = []
-    for f in sorted(glob.glob(out + "/PERIOD_START=2017-03-01/*.txt")):
-        lines += open(f, encoding="utf-8").read().splitlines()
-    assert lines and lines[0].startswith("Statement for March 2017")
-    starts = [i for i, line in enumerate(lines) if line.startswith("Statement for ")]
-    expected = billing.monthly_statements_all(spark, sf0001).where(
-        F.col("PERIOD_START") == dt.date(2017, 3, 1)).count()
-    assert len(starts) == expected
-    assert spark.read.text(out).count() == docs.count()
+    out = tmp_path / "docs"
+    write_statement_documents(docs, str(out))
+    printed = "".join(f.read_text(encoding="utf-8") for f in sorted(out.glob("PERIOD_START=2017-03-01/*.txt")))
+    march = docs.where(F.col("PERIOD_START") == dt.date(2017, 3, 1)).orderBy("CUST_CC_NO").collect()
+    assert march and printed == "".join(f"{r['DOCUMENT']}\n\n" for r in march)
+
+
+def test_one_cards_statement_reads_few_row_groups(spark, tmp_path):
+    """Published transactions are stored by card within each month, so statistics rule out most files."""
+    target = str(tmp_path / "published")
+    ids = spark.range(60_000, numPartitions=6)
+    card = F.when(F.col("id") % 4 == 0, 0).otherwise(F.col("id") % 1999)
+    raw = {"card_txns": ids.select(
+        F.col("id").alias("TRANSACTION_ID"), F.format_string("42%014d", card.cast("long")).alias("CREDIT_CARD_NO"),
+        F.lit(None).cast("long").alias("CUST_SSN"), F.lit(1).cast("long").alias("BRANCH_CODE"), F.lit("Gas").alias("TRANSACTION_TYPE"),
+        F.lit(1).cast("decimal(18,2)").alias("TRANSACTION_VALUE"), F.lit(2018).cast("long").alias("YEAR"),
+        (F.col("id") % 2 + 1).alias("MONTH"), F.lit(1).cast("long").alias("DAY"), F.current_timestamp().alias("RECEIVED_AT"))}
+    names = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled"]
+    before = [spark.conf.get(n) for n in names]
+    for name, value in zip(names, ("40", "false")):
+        spark.conf.set(name, value)
+    try:
+        publishing.publish_together(spark, target, {"transactions": publishing.cleaning.clean_transactions(raw["card_txns"])})
+    finally:
+        for name, value in zip(names, before):
+            spark.conf.set(name, value)
+    wanted = "4200000000001500"
+    groups = hit = 0
+    for file in Path(target).rglob("transactions/TXN_MONTH=*/*.parquet"):
+        meta = pq.ParquetFile(file).metadata
+        column = meta.schema.names.index("CUST_CC_NO")
+        for i in range(meta.num_row_groups):
+            values = meta.row_group(i).column(column).statistics
+            groups, hit = groups + 1, hit + (values.min <= wanted <= values.max)
+    assert groups >= 40 and hit <= 4
+    found = publishing.published_card(spark, target, wanted)
+    assert "PushedFilters: [IsNotNull(CUST_CC_NO), EqualTo(CUST_CC_NO" in _plan(found)
+    assert found.count() == raw["card_txns"].where(F.col("CREDIT_CARD_NO") == wanted).count() > 0
+
+
+def test_published_statement_equals_the_billing_run(spark, sf0001, tmp_path):
+    target = str(tmp_path / "published")
+    publishing.etl_load_all(spark, sf0001, target)
+    found = publishing.published_statement(spark, target, billing.DEFAULT_CARD, 2018, 11).collect()
+    assert found == billing.monthly_statement(spark, sf0001).collect() and len(found) == 1

@@ -6,12 +6,13 @@ import datetime as dt
 from collections import defaultdict
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import billing, cleaning
 from ledgerline.operators.profile import profile_columns
 from ledgerline.plans import accounts, inputs, merges, quality, transactions
-from ledgerline.schemas import CUSTOMER_COLUMNS
+from ledgerline.schemas import CUSTOMER_COLUMNS, CUSTOMERS
 from ledgerline.sources import tables
 from ledgerline.sources.versioned import PartitionedStore
 
@@ -96,3 +97,23 @@ def test_column_profiles(spark):
         "I": (5, 0, 3, "9", "100", "9", 2), "S": (5, 1, 3, "", "b", "b", 2), "D": (5, 3, 2, "2016-01-02", "2017-01-02", "2016-01-02", 1),
         "M": (5, 2, 2, "-20.00", "1.50", "1.50", 2), "X": (5, 5, 0, None, None, None, 0)}
     assert {tuple(r)[1:] for r in profile_columns(df.limit(0)).collect()} == {(0, 0, 0, None, None, None, 0)}
+
+
+@pytest.fixture
+def new_york(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    yield
+    spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_instants_count_in_utc_in_any_session(spark, new_york):
+    """A row that arrives at 23:59 UTC on the 7th is in time for the statement; one at 00:00 UTC on the 8th is late."""
+    instants = spark.createDataFrame([(1, 1_520_466_300_000_001), (2, 1_520_467_200_000_000)], "ID long, MICROS long").select(
+        "ID", F.timestamp_micros("MICROS").alias("RECEIVED_AT"))
+    profile = {r["COLUMN_NAME"]: r for r in profile_columns(instants).collect()}["RECEIVED_AT"]
+    assert (profile["MIN_VALUE"], profile["MAX_VALUE"]) == ("2018-03-07 23:45:00.000001", "2018-03-08 00:00:00.000000")
+    txns = instants.selectExpr("ID as TRANSACTION_ID", "'42' || ID as CUST_CC_NO", "date'2018-02-05' as TXN_DATE", "201802 as TXN_MONTH",
+                               "cast(5 as decimal(18,2)) as TRANSACTION_VALUE", "RECEIVED_AT")
+    people = spark.createDataFrame([(i, f"42{i}", *[None] * (len(CUSTOMER_COLUMNS) - 2)) for i in (1, 2)], CUSTOMERS)
+    assert [r["CUST_CC_NO"] for r in billing.statement_corrections(txns, people).collect()] == ["422"]
