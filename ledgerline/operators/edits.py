@@ -87,12 +87,12 @@ def latest_per_column(valid: DataFrame) -> DataFrame:
                     F.col("W.NEW_VALUE").alias("NEW_VALUE")))
 
 
-def apply_winners(customers: DataFrame, winners: DataFrame) -> DataFrame:
-    """Apply per-(SSN, column) winning values to the customer rows of that SSN."""
-    per_ssn = winners.groupBy(F.col("SSN").alias("EDIT_SSN")).agg(
+def apply_winners(customers: DataFrame, winners: DataFrame, key: str = "SSN") -> DataFrame:
+    """Apply per-(key, column) winning values to the customer rows of that key; a key that is no customer column stays, too."""
+    per_key = winners.groupBy(F.col(key).alias("EDIT_KEY")).agg(
         F.map_from_entries(F.collect_list(F.struct("COLUMN_NAME", "NEW_VALUE"))).alias("EDITS"))
-    joined = customers.join(per_ssn, customers.SSN == per_ssn.EDIT_SSN, "left")
-    out = []
+    joined = customers.join(per_key, customers[key] == per_key.EDIT_KEY, "left")
+    out = [] if key in COLUMN_TYPES else [F.col(key)]
     for name, dtype in COLUMN_TYPES.items():
         value = F.col("EDITS")[name]
         if isinstance(dtype, LongType):

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import billing
+from ..functions.dates import utc_midnight_micros
+from ..operators import billing, delivery_billing
+from ..session import settled, work_dir
 from . import inputs
 
 DEFAULT_CARD = "4299000000000017"
@@ -88,3 +90,21 @@ def minimum_payment_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
 def statement_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statements to bill again: issued and corrected amounts where late transactions changed them."""
     return billing.statement_corrections(inputs.transactions(spark, tables_dir), inputs.customers(spark, tables_dir))
+
+
+def billing_run_by_delivery(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Bring stored statements up to date, one monthly delivery of transactions after the other.
+
+    ``target`` holds the statements. Deliveries that it already has are not read
+    again, so the job can run after each delivery, or once for many. All new ones
+    are summed in one pass.
+    """
+    store = delivery_billing.statement_store(spark, target or work_dir(spark, "delivered_statements"))
+    last = delivery_billing.last_delivery(store)
+    txns = inputs.transactions(spark, tables_dir)
+    if last is not None:
+        txns = txns.where(F.col("RECEIVED_AT") >= F.timestamp_micros(utc_midnight_micros(F.add_months(F.lit(last), 1))))
+    totals = settled(delivery_billing.delivery_totals(txns))
+    cards = settled(delivery_billing.named_cards(inputs.customers(spark, tables_dir)))
+    delivery_billing.bill_deliveries(store, totals, cards)
+    return delivery_billing.stored_statements(spark, store)

@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators import cleaning, quality
+from ..operators import cleaning, quality, refunds
 from ..session import work_dir
 from ..sources import tables
 from . import inputs
@@ -94,3 +94,8 @@ def unusual_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bought.join(history, ["CUST_CC_NO", "TXN_DATE"]).where(above).select(
         "TRANSACTION_ID", "CUST_CC_NO", "TXN_DATE", "TRANSACTION_VALUE", "HISTORY_COUNT",
         F.col("HISTORY_TOTAL").cast("decimal(18,2)").alias("HISTORY_TOTAL"))
+
+
+def match_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every refund with the purchase it reverses; refunds without one are worth a look."""
+    return refunds.match_refunds(cleaning.clean_transactions(first_arrivals(tables.card_txns(spark, tables_dir))))

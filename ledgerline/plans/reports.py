@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import reports
+from ..operators.forecast import forecast_counts
 from ..sources import tables
 from . import inputs
 
@@ -91,3 +95,11 @@ def self_employed_approval_breakdown(spark: SparkSession, tables_dir: str) -> Da
 def approval_rate_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approval counts and rates for every value of every applicant attribute."""
     return reports.approval_rate_by_segment(tables.loan_apps(spark, tables_dir))
+
+
+def branch_activity_forecast(spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2018, 10, 1)) -> DataFrame:
+    """Expected number of transactions of every branch in each of the three months from ``start`` on."""
+    day = F.col("TXN_DATE")
+    txns = inputs.transactions(spark, tables_dir).where(day < F.lit(start))
+    monthly = txns.groupBy("BRANCH_CODE", (F.year(day) * 12 + F.month(day)).alias("M")).agg(F.count(F.lit(1)).alias("N"))
+    return forecast_counts(monthly, tables.bank_branches(spark, tables_dir), "BRANCH_CODE", start)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType, DateType, DecimalType, IntegerType, LongType, StringType,
+    ArrayType, BooleanType, DateType, DecimalType, IntegerType, LongType, StringType,
     StructField, StructType, TimestampType,
 )
 
@@ -54,6 +54,11 @@ LOAN_FEED = _schema(
     ("BODY", StringType()),
 )
 
+LOAN_FEED_URLS = _schema(
+    ("URL_ID", LongType()), ("URL", StringType()),
+    ("REPLIES", ArrayType(_schema(("STATUS_CODE", IntegerType()), ("BODY", StringType())))),
+)
+
 ACCOUNT_EDITS = _schema(
     ("SSN", LongType()), ("FIELD", StringType()), ("NEW_VALUE", StringType()),
     ("SEQ", LongType()), ("EDITED_AT", TimestampType()),
@@ -73,6 +78,7 @@ RAW = {
     "bank_branches": BANK_BRANCHES,
     "loan_apps": LOAN_APPS,
     "loan_feed": LOAN_FEED,
+    "loan_feed_urls": LOAN_FEED_URLS,
     "account_edits": ACCOUNT_EDITS,
     "account_requests": ACCOUNT_REQUESTS,
 }

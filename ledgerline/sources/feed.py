@@ -13,11 +13,15 @@ from __future__ import annotations
 
 import json
 import logging
+import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.feed import LOAN_COLUMNS, classify_fetches, feed_records
-from ..session import work_dir
+from ..session import settled, work_dir
+from .versioned import attempt_path, is_committed, list_dirs
 
 log = logging.getLogger(__name__)
 
@@ -87,25 +91,80 @@ def fetch_feed(spark: SparkSession, urls: list[str], timeout: float = 30.0,
             .option("timeout", str(timeout)).option("first_fetch_id", str(first_fetch_id)).load())
 
 
-def stored_responses(spark: SparkSession, urls: DataFrame, timeout: float = 30.0) -> DataFrame:
-    """The response of every row of ``urls`` (FETCH_ID, URL), fetched by the tasks that hold them and stored once.
+#: Requests made to one address at most, and seconds before the second; each further pause is twice as long.
+TRIES = 4
+PAUSE = 1.0
+ANSWERS = "URL_ID bigint, REQUESTS int, FETCHED_AT timestamp, STATUS_CODE int, BODY string, OUTCOME string, AGAIN boolean"
 
-    Failed and malformed fetches are logged and stay in the table.
+
+def answers(spark: SparkSession, target: str) -> DataFrame:
+    """All replies stored under ``target``, one row per request."""
+    runs = [f"{target}/{run}" for run in list_dirs(spark, target) if is_committed(spark, f"{target}/{run}")]
+    return spark.read.schema(ANSWERS).parquet(*runs) if runs else spark.createDataFrame([], ANSWERS)
+
+
+def ask_until_usable(spark: SparkSession, addresses: DataFrame, ask: Callable[[DataFrame], DataFrame], target: str,
+                     tries: int = TRIES, pause: float = PAUSE) -> DataFrame:
+    """Request every address (URL_ID, unique) until its reply is usable, and return the last reply of each.
+
+    ``ask`` gets addresses with REQUESTS, the number of this request, and adds
+    STATUS_CODE (null for no response) and BODY. All open addresses are asked side by side,
+    then all those that failed briefly are asked again after a pause. That is no response, status
+    429 or 5xx, or an unusable body; any other status ends an address. Replies are stored
+    under ``target`` as they come, and what is stored is not requested again, also after a restart.
     """
+    repeated = False
+    while True:
+        so_far = answers(spark, target).groupBy("URL_ID").agg(F.max("REQUESTS").alias("N"), F.min("AGAIN").alias("OPEN"))
+        waiting = addresses.join(so_far, "URL_ID", "left").where(F.coalesce(F.col("OPEN") & (F.col("N") < tries), F.lit(True)))
+        waiting = settled(waiting.withColumn("REQUESTS", F.coalesce("N", F.lit(0)) + 1).drop("N", "OPEN"))
+        if waiting.isEmpty():
+            break
+        if repeated:
+            time.sleep(pause)
+            pause *= 2
+        replies = classify_fetches(ask(waiting).withColumn("FETCHED_AT", F.current_timestamp()))
+        status = F.col("STATUS_CODE")
+        brief = status.isNull() | (status == 429) | status.between(500, 599) | (F.col("OUTCOME") == "malformed")
+        replies.select("URL_ID", "REQUESTS", "FETCHED_AT", "STATUS_CODE", "BODY", "OUTCOME", brief.alias("AGAIN")).write.parquet(attempt_path(target))
+        repeated = True
+    last = F.max_by(F.struct("REQUESTS", "FETCHED_AT", "STATUS_CODE", "BODY", "OUTCOME"), "REQUESTS").alias("LAST")
+    return answers(spark, target).groupBy("URL_ID").agg(last).select("URL_ID", "LAST.*")
+
+
+def recorded(addresses: DataFrame) -> DataFrame:
+    """Replies from the addresses' own column REPLIES, which has what each request got when it was recorded."""
+    reply = F.get("REPLIES", F.col("REQUESTS") - 1)
+    return addresses.withColumns({"STATUS_CODE": reply["STATUS_CODE"], "BODY": reply["BODY"]})
+
+
+def live(timeout: float = 30.0) -> Callable[[DataFrame], DataFrame]:
+    """Requests over the network, made by the tasks that hold the addresses."""
     reader = _feed_source_class()({}).reader(None)
     reader.timeout = timeout
 
     def fetch(batches):
         import pandas as pd
         for rows in batches:
-            found = [reader.fetch(None if pd.isna(i) else int(i), url or "") for i, url in zip(rows["FETCH_ID"], rows["URL"])]
-            table = pd.DataFrame(found, columns=["FETCH_ID", "URL", "FETCHED_AT", "STATUS_CODE", "BODY"])
-            yield table.astype({"FETCH_ID": "Int64", "STATUS_CODE": "Int32"})
+            found = [reader.fetch(i, url or "")[3:] for i, url in zip(rows["URL_ID"], rows["URL"])]
+            replies = pd.DataFrame(found, columns=["STATUS_CODE", "BODY"]).astype({"STATUS_CODE": "Int32"})
+            yield pd.concat([rows[["URL_ID", "REQUESTS"]].reset_index(drop=True), replies], axis=1)
 
-    path = work_dir(spark, "loan_feed_responses")
-    spread = urls.select("FETCH_ID", "URL").repartition(spark.sparkContext.defaultParallelism)
-    spread.mapInPandas(fetch, FEED_SCHEMA).write.parquet(path)
-    responses = spark.read.parquet(path)
+    def ask(addresses: DataFrame) -> DataFrame:
+        spread = addresses.select("URL_ID", "REQUESTS", "URL").repartition(addresses.sparkSession.sparkContext.defaultParallelism)
+        return spread.mapInPandas(fetch, "URL_ID bigint, REQUESTS int, STATUS_CODE int, BODY string")
+
+    return ask
+
+
+def stored_responses(spark: SparkSession, urls: DataFrame, timeout: float = 30.0, pause: float = PAUSE) -> DataFrame:
+    """The final response of every row of ``urls`` (FETCH_ID, URL), requested again after brief failures and stored.
+
+    Failed and malformed fetches are logged and stay in the table.
+    """
+    addresses = urls.select(F.col("FETCH_ID").alias("URL_ID"), "URL")
+    last = ask_until_usable(spark, addresses, live(timeout), work_dir(spark, "loan_feed_responses"), pause=pause)
+    responses = last.join(addresses, "URL_ID").select(F.col("URL_ID").alias("FETCH_ID"), "URL", "FETCHED_AT", "STATUS_CODE", "BODY")
     log_outcomes(responses)
     return responses
 

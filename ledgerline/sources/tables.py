@@ -65,6 +65,10 @@ def loan_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_raw(spark, tables_dir, "loan_feed")
 
 
+def loan_feed_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_raw(spark, tables_dir, "loan_feed_urls")
+
+
 def account_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_raw(spark, tables_dir, "account_edits")
 

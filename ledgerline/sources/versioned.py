@@ -3,8 +3,8 @@
 Every write goes to a folder that did not exist before; Spark's output
 committer writes ``_SUCCESS`` only when the whole write has committed, so a
 folder without it (a stopped run) is ignored by readers and left in place.
-Nothing is ever deleted: replacing a table, a batch's output or a month of
-statements means committing a newer folder that readers prefer.
+Replacing a table, a batch's output or a month of statements means committing
+a newer folder that readers prefer; earlier ones stay.
 
 * :class:`VersionedTable` numbers whole-table versions ``v000001``, ``v000002``...
 * :func:`attempt_path` / :func:`latest_attempt` name repeated attempts of the
@@ -55,6 +55,12 @@ def latest_attempt(spark: SparkSession, base: str) -> str | None:
     return None
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all it holds. Only for folders that the same run made."""
+    fs, _, root = _fs(spark, path)
+    fs.delete(root, True)
+
+
 class VersionedTable:
     """A table whose versions are complete, numbered folders under one path."""
 
@@ -101,9 +107,11 @@ class PartitionedStore:
     partitions that a write does not touch keep their files.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
+        """With ``schema`` (the columns and PART) no file has to be opened to find it."""
         self.spark = spark
         self.path = path.rstrip("/")
+        self.schema = schema
 
     def partitions(self) -> dict[int, str]:
         """Partition number to the folder that holds it."""
@@ -117,7 +125,8 @@ class PartitionedStore:
     def read(self, only: list[int] | None = None) -> DataFrame | None:
         """The rows of some or all partitions, or None when there are none yet."""
         found = [path for part, path in self.partitions().items() if only is None or part in only]
-        return self.spark.read.option("basePath", self.path).parquet(*found).drop("attempt") if found else None
+        reader = self.spark.read.option("basePath", self.path)
+        return (reader.schema(self.schema) if self.schema else reader).parquet(*found).drop("attempt") if found else None
 
     def current(self) -> DataFrame | None:
         rows = self.read()
