@@ -42,7 +42,7 @@ def named_cards(customers: DataFrame) -> DataFrame:
 
 
 def statement_store(spark: SparkSession, path: str) -> PartitionedStore:
-    return PartitionedStore(spark, path, STORED)
+    return PartitionedStore(spark, path, STORED, PARTITIONS)
 
 
 def last_delivery(store: PartitionedStore) -> dt.date | None:

@@ -107,19 +107,23 @@ class PartitionedStore:
     partitions that a write does not touch keep their files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
-        """With ``schema`` (the columns and PART) no file has to be opened to find it."""
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None, parts: int | None = None):
+        """With ``schema`` (the columns and PART) no file has to be opened to find it, and with ``parts``,
+        the number of partitions there can be, old folders need not be listed."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.parts = parts
 
     def partitions(self) -> dict[int, str]:
         """Partition number to the folder that holds it."""
-        newest = {}
-        for run in list_dirs(self.spark, self.path):
+        newest: dict[int, str] = {}
+        for run in reversed(list_dirs(self.spark, self.path)):
+            if len(newest) == self.parts:
+                break
             if is_committed(self.spark, f"{self.path}/{run}"):
-                newest |= {int(name[5:]): f"{self.path}/{run}/{name}"
-                           for name in list_dirs(self.spark, f"{self.path}/{run}") if name.startswith("PART=")}
+                newest = {int(name[5:]): f"{self.path}/{run}/{name}"
+                          for name in list_dirs(self.spark, f"{self.path}/{run}") if name.startswith("PART=")} | newest
         return newest
 
     def read(self, only: list[int] | None = None) -> DataFrame | None:
