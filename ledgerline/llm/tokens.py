@@ -22,12 +22,12 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 #: What one Python worker may remember: bytes of words with their ids, and the longest word.
-MEMORY = 64 << 20
+MEMORY = 128 << 20
 MAX_WORD_CHARS = 64
 #: About what Python needs for one remembered word besides its characters and ids.
 ENTRY = 200
 #: Documents handled at a time, which bounds a worker's memory.
-SLICE = 256
+SLICE = 1024
 
 #: White space beside other white space, or at either end of a text.
 _SPACE_RUN = re.compile(r" (?:(?<=\s )|(?<=^ )|\s|$)")
@@ -91,30 +91,31 @@ class Encoder:
         self.used += keep * (ENTRY + len(word) + len(ids))
         return keep
 
-    def _part(self, part: str) -> bytes:
+    def _learn(self, part: str) -> bytes:
         """Ids of plain letters behind a space, or of punctuation behind letters."""
-        found = self.parts.get(part)
-        if found is None:
-            if part[0].isalpha():
-                prepared = part if part.isascii() else part.translate(self.letters)
-                found = array("I", [t.id for t in self.tokenizer.model.tokenize(self.mark + prepared)]).tobytes()
-            else:
-                found = self.whole([part])[0]
-            if self._keep(part, found):
-                self.parts[part] = found
+        if part[0].isalpha():
+            prepared = part if part.isascii() else part.translate(self.letters)
+            found = array("I", [t.id for t in self.tokenizer.model.tokenize(self.mark + prepared)]).tobytes()
+        else:
+            found = self.whole([part])[0]
+        if self._keep(part, found):
+            self.parts[part] = found
         return found
 
     def word_ids(self, new: Iterable[str]) -> dict[str, bytes]:
         """Ids of words as ``words`` cuts them, each behind its space or with its line break."""
         found, others = {}, []
+        cut, known, learn, lower = _PLAIN.fullmatch, self.parts.get, self._learn, self.lower
         for word in new:
-            plain = _PLAIN.fullmatch(word)
-            if plain:
-                letters, marks = plain.groups()
-                ids = self._part(letters.lower() if self.lower else letters)
-                found[word] = ids + self._part(marks) if marks else ids
-            else:
+            plain = cut(word)
+            if plain is None:
                 others.append(word)
+                continue
+            letters, marks = plain.groups()
+            if lower:
+                letters = letters.lower()
+            ids = known(letters) or learn(letters)
+            found[word] = ids + (known(marks) or learn(marks)) if marks else ids
         found.update(zip(others, self.whole([w if w[:1] == "\n" else f" {w}" for w in others])))
         return found
 
@@ -127,7 +128,7 @@ class Encoder:
         known.update(new)
         found = [start + b"".join(map(known.__getitem__, ws)) for start, ws in zip(starts, rest)]
         for word, ids in new.items():
-            if not self._keep(word, ids):
+            if self.used >= MEMORY or not self._keep(word, ids):
                 del known[word]
         return found
 
