@@ -23,6 +23,8 @@ from pyspark.sql import SparkSession
 
 #: What one Python worker may remember: bytes of words with their ids, and the longest word.
 MEMORY = 128 << 20
+#: Later words that are kept for a while, as they often come up again soon.
+PASSING = 100_000
 MAX_WORD_CHARS = 64
 #: About what Python needs for one remembered word besides its characters and ids.
 ENTRY = 200
@@ -61,7 +63,7 @@ class Encoder:
     library does by default, or are ordinary text with ``names_are_text``.
     """
 
-    def __init__(self, tokenizer: bytes, names_are_text: bool = False):
+    def __init__(self, tokenizer: bytes, names_are_text: bool = False, memory: int | None = None):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker per core already
         from tokenizers import Tokenizer
 
@@ -69,7 +71,8 @@ class Encoder:
         self.tokenizer.encode_special_tokens = names_are_text
         self.known: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
-        self.used = 0
+        self.passing: list[str] = []
+        self.used, self.memory = 0, MEMORY if memory is None else memory
         # What the model itself gets for a plain word: a mark for the space before it, or nothing; maybe lower case.
         probe = self._prepared(" Probe")
         self.lower = probe.endswith("probe")
@@ -87,7 +90,7 @@ class Encoder:
 
     def _keep(self, word: str, ids: bytes) -> bool:
         """Whether to remember a word. Frequent ones come early; once the memory is full, new ones are rare."""
-        keep = self.used < MEMORY and len(word) <= MAX_WORD_CHARS
+        keep = self.used < self.memory and len(word) <= MAX_WORD_CHARS
         self.used += keep * (ENTRY + len(word) + len(ids))
         return keep
 
@@ -107,6 +110,10 @@ class Encoder:
         found, others = {}, []
         cut, known, learn, lower = _PLAIN.fullmatch, self.parts.get, self._learn, self.lower
         for word in new:
+            if word.isascii() and word.isalpha():
+                letters = word.lower() if lower else word
+                found[word] = known(letters) or learn(letters)
+                continue
             plain = cut(word)
             if plain is None:
                 others.append(word)
@@ -127,9 +134,11 @@ class Encoder:
         new = self.word_ids(set().union(*rest).difference(known))
         known.update(new)
         found = [start + b"".join(map(known.__getitem__, ws)) for start, ws in zip(starts, rest)]
-        for word, ids in new.items():
-            if self.used >= MEMORY or not self._keep(word, ids):
+        self.passing += new if self.used >= self.memory else [w for w, ids in new.items() if not self._keep(w, ids)]
+        if len(self.passing) > PASSING:
+            for word in self.passing:
                 del known[word]
+            self.passing = []
         return found
 
 
