@@ -32,9 +32,10 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 #: Bytes of aligned words that one Python worker may remember, and about what one needs besides its content.
 MEMORY = 96 << 20
+PARTS_MEMORY = 32 << 20
 ENTRY = 400
 #: Texts aligned at a time: the more, the fewer words come up again.
-SLICE = 1024
+SLICE = 512
 #: Pairs of ids whose counts are sent to every worker (16 bytes each): the most frequent ones. Others are joined.
 FREQUENT = 500_000
 #: A pair of ids as one number: the id of A times this, plus the id of B.
@@ -61,7 +62,7 @@ class Aligner:
     def __init__(self, byte_tokenizer: bytes, piece_model: bytes):
         import sentencepiece
 
-        self.encoder = tokens.Encoder(byte_tokenizer, names_are_text=True)
+        self.encoder = tokens.Encoder(byte_tokenizer, names_are_text=True, memory=PARTS_MEMORY)
         letters = byte_letters()
         vocabulary = self.encoder.tokenizer.get_vocab()
         self.a_bytes = {i: bytes(letters[c] for c in token) for token, i in vocabulary.items() if all(c in letters for c in token)}
