@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_instant
-from ..operators import cleaning, merge
+from ..operators import cleaning, edits, merge
 from ..operators.picking import latest_first, latest_update_first
 from ..schemas import CUSTOMER_COLUMNS, TRANSACTION_COLUMNS
-from ..session import work_dir
+from ..session import settled, work_dir
 from ..sources import tables
 from ..sources.versioned import PartitionedStore
 
@@ -42,6 +42,22 @@ def merge_customers(store: PartitionedStore, incoming_raw: DataFrame) -> DataFra
                                   customer_order(), CUSTOMER_COLUMNS, hash_partition("SSN"))
 
 
+def edit_customers(store: PartitionedStore, raw_edits: DataFrame) -> DataFrame:
+    """Apply field edits to the stored customers, rewriting only the partitions with people that they name.
+
+    Edits count as in ``update_customers``. A person whose SSN is edited moves to the partition of the new one.
+    """
+    changes = settled(edits.latest_per_column(edits.valid_edits(raw_edits)))
+    named = F.when(F.col("COLUMN_NAME") == "SSN", F.trim("NEW_VALUE").try_cast("long"))
+    people = changes.select(F.explode(F.array("SSN", F.coalesce(named, F.col("SSN")))).alias("SSN"))
+    touched = [r[0] for r in people.select(hash_partition("SSN").cast("int")).distinct().collect()]
+    held = store.read(touched) if touched else None
+    if held is not None:
+        edited = edits.apply_winners(held, changes)
+        store.replace(edited.withColumn("PART", F.coalesce(hash_partition("SSN"), F.lit(-1)).cast("int")))
+    return store.current()
+
+
 def merge_transactions(store: PartitionedStore, incoming_raw: DataFrame) -> DataFrame:
     """Clean an incoming transaction batch and merge it into the stored table by TRANSACTION_ID."""
     return merge.merge_into_store(store, cleaning.clean_transactions(incoming_raw), ["TRANSACTION_ID"],

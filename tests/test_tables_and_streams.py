@@ -260,3 +260,18 @@ def test_refresh_leaves_nothing_of_a_stopped_one(spark):
     connection = jdbc._connect(spark, url, driver, {})
     assert {t for t in jdbc._tables(connection) if t.startswith("p")} == {"people", "places"}
     connection.close()
+
+
+def test_ten_edits_leave_most_stored_customers_alone(spark, sf001, tmp_path):
+    from ledgerline.operators import edits
+    store = merges.PartitionedStore(spark, str(tmp_path / "customers"))
+    customers = merges.merge_customers(store, tables.cardholders(spark, sf001)).cache()
+    before, people = store.partitions(), [r[0] for r in customers.select("SSN").distinct().orderBy("SSN").limit(10).collect()]
+    # Made up for the test: nine new cities, and one person whose number was wrong.
+    changes = spark.createDataFrame([(ssn, "cust_city", "Newtown", i) for i, ssn in enumerate(people[1:])] + [(people[0], "SSN", "123", 99)],
+                                    "SSN long, FIELD string, NEW_VALUE string, SEQ long")
+    want = _rows(edits.apply_edits(customers, changes))
+    assert_same_multiset(_rows(merges.edit_customers(store, changes).select(*customers.columns)), want)
+    after = store.partitions()
+    assert before.keys() <= after.keys() and sum(after[p] == path for p, path in before.items()) >= len(before) - 11 > 40
+    customers.unpersist()
