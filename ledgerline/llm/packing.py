@@ -40,17 +40,19 @@ TASK_ROWS = 1_000_000
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = END_ID, capacity: int = TOKENS) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = END_ID, capacity: int = TOKENS,
+                 memory: int | None = None) -> DataFrame:
     """Token ids of each document with ``end_id`` behind them, cut into pieces of at most ``capacity``.
 
     ``docs`` has doc_id and text. ids are little-endian unsigned 32-bit
-    numbers. A document without text gives one piece of the end id alone.
+    numbers. A document without text gives one piece of the end id alone. Each worker
+    remembers up to ``memory`` bytes of words: more is faster.
     """
     end = np.array([end_id], dtype="<u4").tobytes()
     sent = tokens.shared(docs.sparkSession, tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokens.encoder(sent.value).encode
+        encode = tokens.encoder(sent.value, memory).encode
         for batch in tokens.slices(batches):
             rows = [(doc, at // capacity, at, ids[4 * at:4 * (at + capacity)])
                     for doc, ids in zip(batch.column("doc_id").to_pylist(), encode(tokens.texts(batch.column("text"))))
@@ -143,9 +145,10 @@ def pack(pieces: DataFrame, size: str = "length", capacity: int = TOKENS) -> Dat
     return placed.drop("filled")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = END_ID, capacity: int = TOKENS) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = END_ID, capacity: int = TOKENS,
+                   memory: int | None = None) -> DataFrame:
     """Where each piece of each document goes, with a checksum of its ids."""
-    pieces = token_pieces(docs, tokenizer, end_id, capacity)
+    pieces = token_pieces(docs, tokenizer, end_id, capacity, memory)
     return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), capacity=capacity)
 
 

@@ -143,9 +143,9 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(tokenizer: bytes, names_are_text: bool = False) -> Encoder:
+def encoder(tokenizer: bytes, memory: int | None = None) -> Encoder:
     """The encoder that a Python worker is using; another tokenizer takes its place and its memory."""
-    return Encoder(tokenizer, names_are_text)
+    return Encoder(tokenizer, memory=memory)
 
 
 def slices(batches: Iterable[pa.RecordBatch], rows: int = SLICE) -> Iterator[pa.RecordBatch]:
