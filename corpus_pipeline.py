@@ -15,6 +15,10 @@ from ledgerline.llm import (boilerplate, contamination, documents, near_duplicat
 from ledgerline.session import work_dir
 
 
+#: Bytes of words that each worker remembers for packing, beside what the other stages leave in it.
+WORD_MEMORY = 16 << 20
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that the quality model, fitted on the labelled documents, rejects."""
     return quality.without_bad_texts(docs, documents.read(spark, sf_dir, "labels"))
@@ -37,7 +41,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every document in a training sequence."""
-    return packing.pack_documents(docs, tokens.tokenizer_path(packing.TOKENIZER))
+    return packing.pack_documents(docs, tokens.tokenizer_path(packing.TOKENIZER), memory=WORD_MEMORY)
 
 
 STAGES = [
