@@ -109,7 +109,7 @@ class Model:
         return result
 
     def predict(self, texts: list[str]) -> list[tuple[str, float]]:
-        """Most likely language of each text and its probability; ``und`` and 0 for texts without letters."""
+        """Most likely language of each text and its probability; ``und`` and 0 for texts without letters. The first of equally likely languages wins."""
         parts = [words(t) for t in texts]
         if not self.languages or not any(parts):
             return [(UNKNOWN, 0.0)] * len(texts)

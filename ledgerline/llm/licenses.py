@@ -87,7 +87,7 @@ def find(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES, text: str = "te
     found is an array of (notice, start, share, exact): the notice's number,
     the first word of the place (from 0), the share of its word pairs found,
     and the starts of unchanged occurrences. It is empty where nothing is
-    found. A null text has no words.
+    found. A null text has no words. Repeated rows are looked at one by one.
     """
     others = [F.col(f"`{c}`") for c in docs.columns if c != text]
     cut = docs.select(F.monotonically_increasing_id().alias("at"), F.struct(*others).alias("row"), documents.words(F.col(text)).alias("ws"))

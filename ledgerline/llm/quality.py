@@ -95,9 +95,9 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     """Fit on about ``sample`` texts of each quality. ``labels`` has doc_id and quality (1 good, 0 bad).
 
     Two thirds of them build the dictionaries, the rest the curve. Without
-    labels of both kinds every text scores the same.
+    labels of both kinds every text scores the same. A document with both labels counts as bad.
     """
-    labels = labels.select("doc_id", "quality").dropDuplicates(["doc_id"])
+    labels = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
     chosen, counts = documents.sampled(labels, "quality", sample)
     # The chosen ids are few, by the size of the sample.
     rows = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(chosen), "doc_id")
