@@ -248,17 +248,17 @@ def test_edits_applied_twice_give_the_same_table(spark, sf001, tmp_path):
 
 
 def test_refresh_leaves_nothing_of_a_stopped_one(spark):
-    """Tables under the refresh's own names, as a stopped run leaves them, are gone after the next."""
+    """Tables as a stopped refresh leaves them are gone after the next; others with similar names stay."""
     from ledgerline.sources import jdbc
     url, driver = "jdbc:derby:memory:refresh_test;create=true", "org.apache.derby.iapi.jdbc.AutoloadedDriver"
     old, new = (spark.range(n).withColumnRenamed("id", "N") for n in (3, 5))
-    for name in ("people_next", "people_before"):
+    for name in ("people_refresh_0123456789ab_next", "people_refresh_0123456789ab_before", "people_before"):
         jdbc.write_table(old, url, name, driver=driver)
     for rows in (old, new):
         jdbc.refresh_together(spark, {"people": rows, "places": rows}, url, driver)
         assert [jdbc.read_table(spark, url, t, driver=driver).count() for t in ("people", "places")] == [rows.count()] * 2
     connection = jdbc._connect(spark, url, driver, {})
-    assert {t for t in jdbc._tables(connection) if t.startswith("p")} == {"people", "places"}
+    assert {t for t in jdbc._tables(connection) if t.startswith("p")} == {"people", "people_before", "places"}
     connection.close()
 
 
