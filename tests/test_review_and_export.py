@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import billing, cleaning
 from ledgerline.operators.profile import profile_columns
-from ledgerline.plans import accounts, inputs, merges, quality, transactions
+from ledgerline.plans import accounts, inputs, merges, publishing, quality, transactions
 from ledgerline.schemas import CUSTOMER_COLUMNS, CUSTOMERS
 from ledgerline.sources import tables
 from ledgerline.sources.versioned import PartitionedStore
@@ -117,3 +117,17 @@ def test_instants_count_in_utc_in_any_session(spark, new_york):
                                "cast(5 as decimal(18,2)) as TRANSACTION_VALUE", "RECEIVED_AT")
     people = spark.createDataFrame([(i, f"42{i}", *[None] * (len(CUSTOMER_COLUMNS) - 2)) for i in (1, 2)], CUSTOMERS)
     assert [r["CUST_CC_NO"] for r in billing.statement_corrections(txns, people).collect()] == ["422"]
+
+
+def test_comparing_tables_sees_moved_nulls_and_repeats(spark):
+    def table(*rows):
+        return spark.createDataFrame(rows, "A string, B string, N long")
+
+    one, other = ("x", None, 1), ("", "y", None)
+    assert publishing.compare_rows(table(one, other, other), table(other, one, other)) == (3, True)
+    for changed in ([one, other], [one, one, other], [one, other, other, other], [(None, "x", 1), other, other],
+                    [one, other, (None, "y", None)], [one, other, ("", "y", 0)]):
+        assert publishing.compare_rows(table(one, other, other), table(*changed)) == (len(changed), False)
+    # The sums come from one pass, without a shuffle of rows.
+    rows = spark.range(0, 100_000, numPartitions=4).selectExpr("id", "uuid() AS TEXT").localCheckpoint()
+    assert publishing.compare_rows(rows, rows.orderBy("TEXT")) == (100_000, True)
