@@ -47,6 +47,7 @@ def test_tokens_link_rows_only_under_one_secret(spark, sf0001):
     tokens = [{t for t in c.values() if t} for c in cards]
     assert len(tokens[0]) == len([c for c in cards[0] if c]) and not tokens[0] & tokens[2]
     assert len(exports[0]) == tables.card_txns(spark, sf0001).count()
+    assert {len(t) for t in tokens[0]} == {22}  # 128 bits: short, as they fill most of the export
 
 
 def test_customer_versions(spark, sf001, tmp_path):
