@@ -30,9 +30,11 @@ def batch_path(base: str, batch_id: int) -> str:
     return f"{base.rstrip('/')}/batch={batch_id:09d}"
 
 
-def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as a new attempt of that batch."""
-    df.write.mode("errorifexists").parquet(attempt_path(batch_path(base, batch_id)))
+def write_batch(df: DataFrame, base: str, batch_id: int) -> str:
+    """Write one micro-batch's rows as a new attempt of that batch; returns its folder."""
+    path = attempt_path(batch_path(base, batch_id))
+    df.write.mode("errorifexists").parquet(path)
+    return path
 
 
 def committed_batches(spark: SparkSession, base: str, after: int = -1) -> dict[int, str]:

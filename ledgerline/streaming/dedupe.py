@@ -4,15 +4,18 @@ A row is kept unless a kept row with the same TRANSACTION_ID arrived at most
 30 days earlier (or at the same instant). The memory is a state table of
 (TRANSACTION_ID, LAST_KEPT) versioned per micro-batch.
 
-Each micro-batch is cut into consecutive slices spanning less than 30 days
-of RECEIVED_AT (usually the whole batch is one slice). Within such a slice
-at most one row per id can be kept: the first row (by arrival, ties by the
-other columns) that comes more than 30 days after the id's last kept row,
-since every later row of the slice lies within 30 days of it. That first
-row is picked with a partial aggregate, so an id with a very large number of
-copies never gathers them in one task. After each slice the state takes the
-kept rows and forgets ids whose last kept row is more than 30 days before the
-slice's end, so it stays bounded by the 30-day volume.
+Of most ids a micro-batch can keep one row at most: the first row (by arrival,
+ties by the other columns) that comes more than 30 days after the id's last
+kept row, since every later one lies within 30 days of it. That first row is
+picked with a partial aggregate, so an id with a very large number of copies
+never gathers them in one task. Only ids whose copies are further apart can
+have more kept rows. Their rows are cut into consecutive slices spanning less
+than 30 days, each of which keeps one row of an id at most, and the slices are
+taken one after another.
+
+After each batch the state takes the kept rows and forgets ids whose last kept
+row is more than 30 days before the batch's end, so it stays bounded by the
+30-day volume.
 
 Rows must arrive in RECEIVED_AT order across batches, as the source delivers them.
 """
@@ -54,30 +57,45 @@ def next_state(state: DataFrame, kept: DataFrame, newest_micros: int) -> DataFra
     return latest.where(F.unix_micros("LAST_KEPT") >= F.lit(newest_micros - MEMORY_MICROS))
 
 
-def dedupe_batch(rows: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Kept rows of one micro-batch and the state after it."""
-    span = rows.agg(F.min(F.unix_micros("RECEIVED_AT")), F.max(F.unix_micros("RECEIVED_AT"))).first()
-    lo, hi = span[0], span[1]
-    if lo is None:
-        return rows.limit(0), state
+def _arrival_span(rows: DataFrame) -> tuple[int | None, int | None]:
+    """First and last RECEIVED_AT in microseconds."""
+    return tuple(rows.agg(F.min(F.unix_micros("RECEIVED_AT")), F.max(F.unix_micros("RECEIVED_AT"))).first())
+
+
+def far_apart(rows: DataFrame, state: DataFrame) -> DataFrame:
+    """The ids with a row more than 30 days after the one that is kept first, or was kept last."""
+    spans = rows.groupBy("TRANSACTION_ID").agg(F.min(F.unix_micros("RECEIVED_AT")).alias("FIRST"),
+                                               F.max(F.unix_micros("RECEIVED_AT")).alias("LAST"))
+    before = F.unix_micros("LAST_KEPT")
+    kept = F.when(F.col("FIRST") - before <= MEMORY_MICROS, before).otherwise(F.col("FIRST"))
+    return spans.join(state, "TRANSACTION_ID", "left").where(F.col("LAST") - kept > MEMORY_MICROS).select("TRANSACTION_ID")
+
+
+def dedupe_slices(rows: DataFrame, state: DataFrame) -> list[DataFrame]:
+    """Kept rows of each consecutive 30-day slice."""
+    start, newest = _arrival_span(rows)
     kept_parts = []
-    start = lo
-    while start <= hi:
+    while start is not None and start <= newest:
         end = start + MEMORY_MICROS  # slice [start, end) spans less than 30 days
         part = rows.where((F.unix_micros("RECEIVED_AT") >= start) & (F.unix_micros("RECEIVED_AT") < end))
-        kept = dedupe_slice(part, state)
-        state = next_state(state, kept, min(end - 1, hi))
-        if end <= hi:
-            # More slices follow: fix this slice's results so later slices do
-            # not recompute the whole chain.
-            kept = settled(kept)
-            state = settled(state)
-        kept_parts.append(kept)
+        # Fix each slice's results so that later slices do not recompute the whole chain.
+        kept_parts.append(settled(dedupe_slice(part, state)))
+        state = settled(next_state(state, kept_parts[-1], min(end - 1, newest)))
         start = end
-    out = kept_parts[0]
-    for k in kept_parts[1:]:
-        out = out.unionByName(k)
-    return out, state
+    return kept_parts
+
+
+def dedupe_batch(rows: DataFrame, state: DataFrame) -> DataFrame:
+    """Kept rows of one micro-batch, given the state before it."""
+    oldest, newest = _arrival_span(rows)
+    if oldest is None or newest - oldest < MEMORY_MICROS:
+        return dedupe_slice(rows, state)
+    apart = settled(far_apart(rows, state))
+    same_id = rows["TRANSACTION_ID"].eqNullSafe(apart["TRANSACTION_ID"])
+    out = dedupe_slice(rows.join(apart, same_id, "left_anti"), state)
+    for kept in dedupe_slices(settled(rows.join(apart, same_id, "left_semi")), state.join(apart, "TRANSACTION_ID", "left_semi")):
+        out = out.unionByName(kept)
+    return out
 
 
 def start_dedupe(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
@@ -86,11 +104,11 @@ def start_dedupe(spark: SparkSession, source_dir: str, out_dir: str, checkpoint:
     memory = BatchState(spark, f"{out_dir}/state", STATE)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
-        kept, state = dedupe_batch(rows, memory.before(batch_id))
-        write_batch(kept, f"{out_dir}/kept", batch_id)
-        memory.write(batch_id, state)
-        rows.unpersist()
+        before = memory.before(batch_id)
+        written = write_batch(dedupe_batch(batch, before), f"{out_dir}/kept", batch_id)
+        kept = spark.read.schema(CARD_TXNS).parquet(written)
+        newest = _arrival_span(batch)[1]
+        memory.write(batch_id, before if newest is None else next_state(before, kept, newest))
 
     stream = file_stream(spark, source_dir, CARD_TXNS, files_per_batch)
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)

@@ -188,6 +188,18 @@ def test_stream_dedupe_restart_keeps_memory(spark, tmp_path):
     assert got == [(1, "2018-01-01 00:00:00"), (1, "2018-02-15 00:00:00"), (2, "2018-01-12 00:00:00")]
 
 
+def test_stream_dedupe_cuts_up_only_ids_with_distant_copies(spark):
+    # Made-up deliveries, as days after 2018-01-01. Ids 3 and 4 were kept on day -10 before.
+    days = {1: [0, 29, 30], 2: [0, 31, 60, 70], 3: [1, 20], 4: [5, 25, 50, 60], 5: [95]}
+    rows = spark.createDataFrame([(i, d) for i, ds in days.items() for d in ds], "TRANSACTION_ID long, D int")
+    arrived = "timestamp_micros(unix_micros(timestamp'2018-01-01 00:00:00') + {} * 86400000000L)"
+    rows = tables.conform(rows.selectExpr("TRANSACTION_ID", "D AS DAY", arrived.format("D") + " AS RECEIVED_AT"), tables.schemas.CARD_TXNS)
+    state = spark.createDataFrame([(3,), (4,)], "TRANSACTION_ID long").selectExpr("TRANSACTION_ID", arrived.format("-10") + " AS LAST_KEPT")
+    assert {r[0] for r in dedupe.far_apart(rows, state).collect()} == {2, 4}
+    kept = dedupe.dedupe_batch(rows, state).select("TRANSACTION_ID", "DAY").collect()
+    assert sorted(map(tuple, kept)) == [(1, 0), (2, 0), (2, 31), (2, 70), (4, 25), (4, 60), (5, 95)]
+
+
 def test_quarantines_hold_exactly_the_rejected_rows(spark, sf001, tmp_path):
     from ledgerline.plans import quality, requests
     raw = tables.card_txns(spark, sf001)
