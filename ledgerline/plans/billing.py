@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import utc_midnight_micros
 from ..operators import billing, delivery_billing
-from ..session import settled, work_dir
+from ..session import work_dir
 from . import inputs
 
 DEFAULT_CARD = "4299000000000017"
@@ -99,12 +99,11 @@ def billing_run_by_delivery(spark: SparkSession, tables_dir: str, target: str |
     again, so the job can run after each delivery, or once for many. All new ones
     are summed in one pass.
     """
-    store = delivery_billing.statement_store(spark, target or work_dir(spark, "delivered_statements"))
-    last = delivery_billing.last_delivery(store)
+    store = delivery_billing.StatementStore(spark, target or work_dir(spark, "delivered_statements"))
+    last = store.last_delivery()
     txns = inputs.transactions(spark, tables_dir)
     if last is not None:
         txns = txns.where(F.col("RECEIVED_AT") >= F.timestamp_micros(utc_midnight_micros(F.add_months(F.lit(last), 1))))
-    totals = settled(delivery_billing.delivery_totals(txns))
-    cards = settled(delivery_billing.named_cards(inputs.customers(spark, tables_dir)))
-    delivery_billing.bill_deliveries(store, totals, cards)
-    return delivery_billing.stored_statements(spark, store)
+    cards = delivery_billing.named_cards(inputs.customers(spark, tables_dir))
+    delivery_billing.bill_deliveries(store, delivery_billing.delivery_totals(txns), cards)
+    return delivery_billing.stored_statements(store)

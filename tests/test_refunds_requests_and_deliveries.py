@@ -161,3 +161,6 @@ def test_statements_by_delivery(spark, sf0001, tmp_path):
                 state[card, month] = (now, old[1], day, old[3] + 1)
     got = {(r["CUST_CC_NO"], r["PERIOD_START"].year * 100 + r["PERIOD_START"].month): (r["FIRST_BILLED"], r["LAST_CHANGED"], r["REVISIONS"]) for r in found.collect()}
     assert got == {k: v[1:] for k, v in state.items()} and any(v[2] for v in got.values())
+    # Deliveries store only new and changed statements, so there is one more version for each revision.
+    versions = delivery_billing.StatementStore(spark, target).versions()
+    assert versions.count() == len(got) + sum(v[2] for v in got.values())
