@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from ledgerline.operators.billing import write_statement_documents
-from ledgerline.plans import billing, publishing, reports, transactions
+from ledgerline.plans import billing, publishing, reports, requests, transactions
 
 
 def _plan(df) -> str:
@@ -125,6 +125,13 @@ def test_published_transactions_prune_months(spark, sf0001, tmp_path):
         F.col("TXN_MONTH") == 201703).count()
 
 
+def test_listings_are_repeated_for_their_requests_last(spark, sf0001):
+    answers = requests.serve_zip_month_requests(spark, sf0001)
+    above, repeated, below = _plan(answers).partition("Generate inline")
+    assert repeated and "Join" in below
+    assert not any(step in above for step in ("Join", "Exchange", "Sort"))
+
+
 def test_lookup_gives_at_most_one_row(spark, sf001):
     from ledgerline.plans import accounts
     assert accounts.customer_lookup(spark, sf001).count() == 1
