profile_published_tables: count short values and sort none of them

Symptom: Profiling the published tables spills to disk once a task reads a few million transactions.
Evidence: Over 21 million transactions, 8 tasks at a time in 6.5 GB, it spilled 7,512 MB from memory (693 MB on disk): every value was held with its text and a wide decimal, and Spark sorted all distinct values by column before summing them up.
Fix: Numbers, money, days and instants are counted as whole numbers and written as text only in the result; the counts are summed up without a grouping, so nothing is sorted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2170 -> 1508 s, shuffle 4.99 -> 3.48 GB, spill 2.02 -> 0.73 GB, read 3.46 -> 3.46 GB, longest task 132 -> 54 s, peak JVM execution memory of a task 1107 -> 839 MB; at 6 GB of input CPU 11829 -> 6544 s, shuffle 30.71 -> 21.41 GB, spill 13.44 -> 5.42 GB, read 20.59 -> 20.59 GB, longest task 154 -> 46 s, peak JVM execution memory of a task 1040 -> 1309 MB; with hot keys, at 1 GB of input CPU 1947 -> 1335 s, shuffle 4.97 -> 3.48 GB, spill 1.99 -> 0.66 GB, read 3.44 -> 3.44 GB, longest task 107 -> 43 s, peak JVM execution memory of a task 1141 -> 839 MB.

@@ -4,28 +4,59 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, NumericType, TimestampType
+from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, NumericType, TimestampType
 
 
-def _utc_text(value: Column) -> Column:
-    """A timestamp as text in UTC with six decimals, whatever the session's time zone."""
-    micros = F.unix_micros(value)
+def _utc_text(micros: Column) -> Column:
+    """An instant as text in UTC with six decimals, whatever the session's time zone."""
     seconds = (F.floor(micros / 1_000_000)).cast("decimal(18,6)")
     whole = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
     return F.concat(whole.cast("string"), F.lit("."), F.lpad(F.pmod(micros, F.lit(1_000_000)).cast("string"), 6, "0"))
 
 
-def _place_and_text(name: str, kind: DataType) -> tuple[Column, Column]:
-    """A number that orders the values as their type does (null for text), and the value as text."""
-    value = F.col(f"`{name}`")
-    number, text = F.lit(None), value.cast("string")
-    if isinstance(kind, NumericType):
-        number = value
-    elif isinstance(kind, DateType):
-        number = F.unix_date(value)
-    elif isinstance(kind, TimestampType):
-        number, text = F.unix_micros(value), _utc_text(value)
-    return number.cast("decimal(38,6)"), text
+def _is_short_decimal(kind: DataType) -> bool:
+    return isinstance(kind, DecimalType) and kind.precision <= 18
+
+
+def _whole_number(value: Column, kind: DataType) -> Column | None:
+    """A whole number for each value, in the order of the values; None for types that do not have one."""
+    if isinstance(kind, IntegralType):
+        return value.cast("long")
+    if isinstance(kind, DateType):
+        return F.unix_date(value).cast("long")
+    if isinstance(kind, TimestampType):
+        return F.unix_micros(value)
+    if _is_short_decimal(kind):
+        return (value * F.lit(10 ** kind.scale)).cast("long")
+    return None
+
+
+def _text(value: Column, kind: DataType) -> Column:
+    """The text of a counted value of a column of type ``kind``."""
+    if isinstance(kind, DateType):
+        return F.date_from_unix_date(value.cast("int")).cast("string")
+    if isinstance(kind, TimestampType):
+        return _utc_text(value)
+    if _is_short_decimal(kind):
+        return (value.cast("decimal(19,0)") / F.lit(10 ** kind.scale)).cast(kind).cast("string")
+    if isinstance(kind, NumericType) and not isinstance(kind, IntegralType):
+        return value["TEXT"]
+    return value.cast("string")
+
+
+def _profile(place: int, name: str, kind: DataType, is_whole: bool) -> Column:
+    """The profile of one column, summed up from the counted values (PLACE, NUMBER, TEXT, N) of all columns."""
+    n, here = F.col("N"), F.col("PLACE") == place
+    value = F.col("NUMBER" if is_whole else "TEXT")
+    known = here & value.isNotNull()
+    if not is_whole and isinstance(kind, NumericType):
+        value = F.struct(value.cast("decimal(38,6)").alias("ORDER"), "TEXT")
+    top = F.min(F.when(known, F.struct((-n).alias("LESS"), value.alias("VALUE"))))
+    return F.struct(
+        F.lit(name).alias("COLUMN_NAME"), F.coalesce(F.sum(F.when(here, n)), F.lit(0)).alias("ROW_COUNT"),
+        F.coalesce(F.sum(F.when(here & ~known, n)), F.lit(0)).alias("NULL_COUNT"), F.count_if(known).alias("DISTINCT_COUNT"),
+        _text(F.min(F.when(known, value)), kind).alias("MIN_VALUE"), _text(F.max(F.when(known, value)), kind).alias("MAX_VALUE"),
+        _text(top["VALUE"], kind).alias("TOP_VALUE"), F.coalesce(-top["LESS"], F.lit(0)).alias("TOP_COUNT"))
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
@@ -34,21 +65,18 @@ def profile_columns(df: DataFrame) -> DataFrame:
     All columns are counted in one pass. Equal values are added up in each task
     before the shuffle, so a very common value is one row per task. Ties for
     the most common value go to the smallest.
+
+    A task holds every distinct value it meets. So numbers, days and instants stay
+    whole numbers until the result is written as text, and the counted values are summed
+    up without a grouping by column, for which Spark would have to sort them all.
     """
-    fields = []
-    for f in df.schema.fields:
-        number, text = _place_and_text(f.name, f.dataType)
-        fields.append(F.struct(F.lit(f.name).alias("COLUMN_NAME"), number.alias("NUMBER"), text.alias("TEXT")))
-    values = df.select(F.inline(F.array(*fields))).groupBy("COLUMN_NAME", "NUMBER", "TEXT").agg(F.count(F.lit(1)).alias("N"))
-    # A column of a table without rows gets its row, too.
-    none = df.sparkSession.createDataFrame([(c,) for c in df.columns], "COLUMN_NAME string").select(
-        "COLUMN_NAME", F.lit(None).cast("decimal(38,6)").alias("NUMBER"), F.lit(None).cast("string").alias("TEXT"),
-        F.lit(0).cast("long").alias("N"))
-    values = values.unionByName(none)
-    known, value = F.col("TEXT").isNotNull(), F.struct("NUMBER", "TEXT")
-    top = F.min(F.when(known, F.struct((-F.col("N")).alias("LESS"), "NUMBER", "TEXT")))
-    return values.groupBy("COLUMN_NAME").agg(
-        F.sum("N").alias("ROW_COUNT"), F.coalesce(F.sum(F.when(~known, F.col("N"))), F.lit(0)).cast("long").alias("NULL_COUNT"),
-        F.count_if(known).alias("DISTINCT_COUNT"), F.min(F.when(known, value))["TEXT"].alias("MIN_VALUE"),
-        F.max(F.when(known, value))["TEXT"].alias("MAX_VALUE"), top["TEXT"].alias("TOP_VALUE"),
-        F.coalesce(-top["LESS"], F.lit(0)).cast("long").alias("TOP_COUNT"))
+    values, profiles = [], []
+    for place, f in enumerate(df.schema.fields):
+        value = F.col(f"`{f.name}`")
+        number = _whole_number(value, f.dataType)
+        is_whole = number is not None
+        values.append(F.struct(F.lit(place).alias("PLACE"), (number if is_whole else F.lit(None).cast("long")).alias("NUMBER"),
+                               (F.lit(None) if is_whole else value).cast("string").alias("TEXT")))
+        profiles.append(_profile(place, f.name, f.dataType, is_whole))
+    counted = df.select(F.inline(F.array(*values))).groupBy("PLACE", "NUMBER", "TEXT").agg(F.count(F.lit(1)).alias("N"))
+    return counted.agg(F.array(*profiles).alias("PROFILES")).select(F.inline("PROFILES"))

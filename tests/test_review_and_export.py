@@ -100,6 +100,21 @@ def test_column_profiles(spark):
     assert {tuple(r)[1:] for r in profile_columns(df.limit(0)).collect()} == {(0, 0, 0, None, None, None, 0)}
 
 
+def test_column_profiles_keep_types_and_sort_nothing(spark):
+    most = 2 ** 63 - 1
+    rows = [(most, 9.5, Decimal("9" * 16 + ".99"), Decimal("-0.05"), True), (-most - 1, 10.25, Decimal("-" + "9" * 16 + ".99"), Decimal("10"), False),
+            (0, None, Decimal("0.05"), Decimal("9"), None)]
+    df = spark.createDataFrame(rows, "L long, F double, M decimal(18,2), W decimal(30,4), B boolean")
+    profiles = profile_columns(df)
+    assert {r["COLUMN_NAME"]: tuple(r)[1:] for r in profiles.collect()} == {
+        "L": (3, 0, 3, str(-most - 1), str(most), str(-most - 1), 1), "F": (3, 1, 2, "9.5", "10.25", "9.5", 1),
+        "M": (3, 0, 3, "-" + "9" * 16 + ".99", "9" * 16 + ".99", "-" + "9" * 16 + ".99", 1),
+        "W": (3, 0, 3, "-0.0500", "10.0000", "-0.0500", 1), "B": (3, 1, 2, "false", "true", "false", 1)}
+    # A sort would hold all distinct values of a task at once.
+    plan = profiles._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Sort [" not in plan
+
+
 @pytest.fixture
 def new_york(spark):
     before = spark.conf.get("spark.sql.session.timeZone")
