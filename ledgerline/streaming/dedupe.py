@@ -85,9 +85,9 @@ def dedupe_slices(rows: DataFrame, state: DataFrame) -> list[DataFrame]:
     return kept_parts
 
 
-def dedupe_batch(rows: DataFrame, state: DataFrame) -> DataFrame:
-    """Kept rows of one micro-batch, given the state before it."""
-    oldest, newest = _arrival_span(rows)
+def dedupe_batch(rows: DataFrame, state: DataFrame, span: tuple[int | None, int | None] | None = None) -> DataFrame:
+    """Kept rows of one micro-batch, given the state before it and, where it is known, the span of its arrivals."""
+    oldest, newest = span or _arrival_span(rows)
     if oldest is None or newest - oldest < MEMORY_MICROS:
         return dedupe_slice(rows, state)
     apart = settled(far_apart(rows, state))
@@ -105,9 +105,10 @@ def start_dedupe(spark: SparkSession, source_dir: str, out_dir: str, checkpoint:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         before = memory.before(batch_id)
-        written = write_batch(dedupe_batch(batch, before), f"{out_dir}/kept", batch_id)
+        span = _arrival_span(batch)
+        written = write_batch(dedupe_batch(batch, before, span), f"{out_dir}/kept", batch_id)
         kept = spark.read.schema(CARD_TXNS).parquet(written)
-        newest = _arrival_span(batch)[1]
+        newest = span[1]
         memory.write(batch_id, before if newest is None else next_state(before, kept, newest))
 
     stream = file_stream(spark, source_dir, CARD_TXNS, files_per_batch)

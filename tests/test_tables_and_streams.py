@@ -188,6 +188,20 @@ def test_stream_dedupe_restart_keeps_memory(spark, tmp_path):
     assert got == [(1, "2018-01-01 00:00:00"), (1, "2018-02-15 00:00:00"), (2, "2018-01-12 00:00:00")]
 
 
+def test_stream_dedupe_reads_arrival_times_once(spark, sf0001, tmp_path, monkeypatch):
+    spans, measure = [], dedupe._arrival_span
+    monkeypatch.setattr(dedupe, "_arrival_span", lambda rows: spans.append(measure(rows)) or spans[-1])
+    arrived = F.unix_micros("RECEIVED_AT")
+    raw = tables.card_txns(spark, sf0001)
+    first = raw.agg(F.min(arrived)).first()[0]
+    # Less than 30 days of arrivals, each delivered twice.
+    rows = raw.where(arrived - first < 20 * 86_400_000_000)
+    rows.unionByName(rows).coalesce(1).write.parquet(str(tmp_path / "src"))
+    kept = dedupe.run_dedupe(spark, *(str(tmp_path / p) for p in ("src", "out", "ck")))
+    assert kept.count() == rows.select("TRANSACTION_ID").distinct().count() > 0
+    assert len(spans) == 1 and spans[0][0] == first
+
+
 def test_stream_dedupe_cuts_up_only_ids_with_distant_copies(spark):
     # Made-up deliveries, as days after 2018-01-01. Ids 3 and 4 were kept on day -10 before.
     days = {1: [0, 29, 30], 2: [0, 31, 60, 70], 3: [1, 20], 4: [5, 25, 50, 60], 5: [95]}
